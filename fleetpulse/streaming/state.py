@@ -1,0 +1,138 @@
+"""Incremental trajectory state for streams.
+
+Streams cannot use ``lag`` or running window frames, so the ordered pass is
+carried per vehicle in Structured Streaming state with
+``applyInPandasWithState``.  The state holds the vehicle's last ping (its
+ordering key, time and position), the count and sum of its valid speeds and
+its total distance: a constant amount per vehicle, whatever its history.
+
+Each micro-batch hands a vehicle's new rows to :func:`advance` as pandas
+frames; they are sorted by the ordering key, rows at or before the stored key
+(replays of processed reports) are dropped, and the legs are computed with
+NumPy against the stored last ping.  The rules are those of
+:func:`fleetpulse.operators.trajectory.trajectory`.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+from fleetpulse.config import DEFAULT, FleetConfig
+
+STATE_SCHEMA = (
+    "k0 long, k1 long, k2 long, last_ts_us long, last_longitude double, last_latitude double, "
+    "speed_samples long, speed_sum double, total_km double"
+)
+
+TRAJECTORY_FIELDS = (
+    "ts timestamp_ntz, longitude double, latitude double, elapsed_s long, leg_km double, "
+    "raw_speed_kmh double, leg_status string, speed_kmh double, avg_speed_kmh double, "
+    "speed_samples long, speed_sum double, total_km double, center_km double, zone string"
+)
+
+
+def _haversine(lat1, lon1, lat2, lon2, radius_km):
+    phi1 = np.radians(lat1)
+    phi2 = np.radians(lat2)
+    half_dphi = np.radians(lat2 - lat1) / 2.0
+    half_dlam = np.radians(lon2 - lon1) / 2.0
+    s1 = np.sin(half_dphi)
+    s2 = np.sin(half_dlam)
+    a = s1 * s1 + np.cos(phi1) * np.cos(phi2) * (s2 * s2)
+    a = np.where(a > 1.0, 1.0, a)
+    return 2.0 * radius_km * np.arctan2(np.sqrt(a), np.sqrt(1.0 - a))
+
+
+def _micros(ts: pd.Series) -> np.ndarray:
+    return ts.to_numpy(dtype="datetime64[us]").astype("int64")
+
+
+def make_advance(key_cols: list[str], passthrough: list[str], cfg: FleetConfig = DEFAULT):
+    """Build the state function for a stream ordered by ``key_cols`` (up to three long columns).
+
+    Output rows carry ``taxi_id``, the key columns, ``passthrough`` columns
+    and the trajectory fields.
+    """
+    assert 1 <= len(key_cols) <= 3
+
+    def advance(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(frames), ignore_index=True)
+        pdf = pdf.sort_values(key_cols, kind="mergesort").drop_duplicates(key_cols, keep="first")
+        prior = state.get if state.exists else None
+        if prior is not None:
+            stored = tuple(prior[: len(key_cols)])
+            keys = list(zip(*[pdf[c].to_numpy() for c in key_cols]))
+            newer = np.fromiter((k > stored for k in keys), dtype=bool, count=len(keys))
+            pdf = pdf[newer]
+        if pdf.empty:
+            return
+        ts_us = _micros(pdf["ts"])
+        lon = pdf["longitude"].to_numpy(dtype="float64")
+        lat = pdf["latitude"].to_numpy(dtype="float64")
+        n = len(pdf)
+        if prior is not None:
+            p_ts = np.concatenate([[prior[3]], ts_us[:-1]])
+            p_lon = np.concatenate([[prior[4]], lon[:-1]])
+            p_lat = np.concatenate([[prior[5]], lat[:-1]])
+            has_prev = np.ones(n, dtype=bool)
+            samples0, sum0, km0 = int(prior[6]), float(prior[7]), float(prior[8])
+        else:
+            p_ts = np.concatenate([[0], ts_us[:-1]])
+            p_lon = np.concatenate([[0.0], lon[:-1]])
+            p_lat = np.concatenate([[0.0], lat[:-1]])
+            has_prev = np.arange(n) > 0
+            samples0, sum0, km0 = 0, 0.0, 0.0
+        diff = ts_us - p_ts
+        elapsed = np.sign(diff) * (np.abs(diff) // 1_000_000)
+        leg = np.where(has_prev, _haversine(p_lat, p_lon, lat, lon, cfg.earth_radius_km), np.nan)
+        forward = has_prev & (elapsed > 0)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            raw = np.where(forward, leg / (elapsed / 3600.0), np.nan)
+        plausible = forward & (raw >= 0.0) & (raw <= cfg.max_speed_kmh)
+        status = np.where(
+            ~has_prev,
+            "first",
+            np.where(elapsed <= 0, "non_increasing_time", np.where(plausible, "ok", "implausible_speed")),
+        )
+        speed = np.where(plausible, raw, np.nan)
+        km_terms = np.where(has_prev, leg, 0.0)
+        km_terms[0] = km_terms[0] + km0
+        total = np.cumsum(km_terms)
+        n_terms = plausible.astype("int64")
+        n_terms[0] += samples0
+        samples = np.cumsum(n_terms)
+        s_terms = np.where(plausible, raw, 0.0)
+        s_terms[0] = s_terms[0] + sum0
+        sums = np.cumsum(s_terms)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            avg = np.where(plausible, sums / samples, np.nan)
+        center = _haversine(np.full(n, cfg.center_lat), np.full(n, cfg.center_lon), lat, lon, cfg.earth_radius_km)
+        zone = np.where(center > cfg.outer_km, "violation", np.where(center > cfg.inner_km, "warning", "inside"))
+        out = pd.DataFrame({"taxi_id": key[0]}, index=range(n))
+        for c in key_cols + passthrough:
+            out[c] = pdf[c].to_numpy()
+        out["ts"] = pdf["ts"].to_numpy()
+        out["longitude"] = lon
+        out["latitude"] = lat
+        out["elapsed_s"] = pd.array(np.where(has_prev, elapsed, 0), dtype="Int64")
+        out.loc[~has_prev, "elapsed_s"] = pd.NA
+        out["leg_km"] = leg
+        out["raw_speed_kmh"] = raw
+        out["leg_status"] = status
+        out["speed_kmh"] = speed
+        out["avg_speed_kmh"] = avg
+        out["speed_samples"] = samples
+        out["speed_sum"] = sums
+        out["total_km"] = total
+        out["center_km"] = center
+        out["zone"] = zone
+        last_key = [int(pdf[c].iloc[-1]) for c in key_cols] + [0] * (3 - len(key_cols))
+        state.update(
+            (*last_key, int(ts_us[-1]), float(lon[-1]), float(lat[-1]), int(samples[-1]), float(sums[-1]), float(total[-1]))
+        )
+        yield out
+
+    return advance
