@@ -49,20 +49,24 @@ def leg_columns(
         haversine_km(prev_lat, prev_lon, F.col("latitude"), F.col("longitude"), cfg.earth_radius_km),
     )
     raw = F.when(elapsed > 0, leg_km / (elapsed / F.lit(3600.0)))
-    status = (
-        F.when(prev_seq.isNull(), F.lit(FIRST))
-        .when(elapsed <= 0, F.lit(NON_INCREASING))
-        .when(~raw.between(F.lit(0.0), F.lit(cfg.max_speed_kmh)), F.lit(IMPLAUSIBLE))
-        .otherwise(F.lit(OK))
-    )
     return {
         "elapsed_s": elapsed,
         "leg_km": leg_km,
         "raw_speed_kmh": raw,
-        "leg_status": status,
+        "leg_status": leg_status_of(prev_seq, elapsed, raw, cfg),
     }
 
 
+def leg_status_of(prev_seq: Column, elapsed_s: Column, raw_speed: Column, cfg: FleetConfig = DEFAULT) -> Column:
+    """'first', 'non_increasing_time', 'implausible_speed' or 'ok'; both ends of 0..cap are ok."""
+    return (
+        F.when(prev_seq.isNull(), F.lit(FIRST))
+        .when(elapsed_s <= 0, F.lit(NON_INCREASING))
+        .when(~raw_speed.between(F.lit(0.0), F.lit(cfg.max_speed_kmh)), F.lit(IMPLAUSIBLE))
+        .otherwise(F.lit(OK))
+    )
+
+
 def _with_legs(df: DataFrame, prev: dict[str, Column], cfg: FleetConfig) -> DataFrame:
     cols = leg_columns(prev["seq"], prev["ts"], prev["longitude"], prev["latitude"], cfg)
     out = df.withColumns(cols)
@@ -220,10 +224,16 @@ def with_zone(df: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
     Exactly ``inner_km`` is inside and exactly ``outer_km`` is a warning.
     """
     d = center_km(F.col("latitude"), F.col("longitude"), cfg)
-    zone = F.when(F.col("center_km") > cfg.outer_km, F.lit("violation")).when(
-        F.col("center_km") > cfg.inner_km, F.lit("warning")
-    ).otherwise(F.lit("inside"))
-    return df.withColumn("center_km", d).withColumn("zone", zone)
+    return df.withColumn("center_km", d).withColumn("zone", zone_of(F.col("center_km"), cfg))
+
+
+def zone_of(distance_km: Column, cfg: FleetConfig = DEFAULT) -> Column:
+    """'violation' beyond the outer radius, 'warning' beyond the inner one, else 'inside'."""
+    return (
+        F.when(distance_km > cfg.outer_km, F.lit("violation"))
+        .when(distance_km > cfg.inner_km, F.lit("warning"))
+        .otherwise(F.lit("inside"))
+    )
 
 
 def enriched(pings: DataFrame, cfg: FleetConfig = DEFAULT, state: DataFrame | None = None) -> DataFrame:
