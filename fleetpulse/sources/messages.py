@@ -36,42 +36,47 @@ def _string_field(j: Column, name: str) -> Column:
     return F.when(_field_type(j, name) == "STRING", F.try_variant_get(j, f"$.{name}", "string"))
 
 
+def _once(df: DataFrame, value: Column, name: str) -> DataFrame:
+    """Evaluate ``value`` exactly once per row and expose it as column ``name``.
+
+    A one-element ``explode`` is a generator, and Catalyst neither inlines a
+    generator's output into later filters nor pushes filters below it, so an
+    expensive expression (parsing a payload) is not repeated for every
+    predicate that reads it.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Bind every message to the location schema.
 
     Output: the log columns (``key, value, topic, partition, offset,
     log_time``) plus ``accepted, taxi_id, ts, longitude, latitude``; the
-    payload columns are null unless the message is accepted.
+    payload columns are null unless the message is accepted.  Each payload
+    is parsed once, and its fields are extracted once.
     """
     text = F.col("value").cast("string")
     utf8 = F.coalesce(F.is_valid_utf8(text), F.lit(False))
-    parsed = messages.withColumn("_j", F.when(utf8, F.try_parse_json(text)))
+    parsed = _once(messages, F.when(utf8, F.try_parse_json(text)), "_j")
     j = F.col("_j")
-    fields = parsed.select(
-        "key",
-        "value",
-        "topic",
-        "partition",
-        "offset",
-        F.col("timestamp").alias("log_time"),
-        _string_field(j, "taxi_id").alias("_id"),
-        strict_timestamp(_string_field(j, "timestamp")).alias("_ts"),
-        _finite_number(j, "longitude").alias("_lon"),
-        _finite_number(j, "latitude").alias("_lat"),
+    typed = F.struct(
+        _string_field(j, "taxi_id").alias("taxi_id"),
+        strict_timestamp(_string_field(j, "timestamp")).alias("ts"),
+        _finite_number(j, "longitude").alias("longitude"),
+        _finite_number(j, "latitude").alias("latitude"),
     )
-    ok = F.col("_id").isNotNull() & F.col("_ts").isNotNull() & F.col("_lon").isNotNull() & F.col("_lat").isNotNull()
+    fields = _once(parsed, typed, "_f")
+    f = F.col("_f")
+    ok = f["taxi_id"].isNotNull() & f["ts"].isNotNull() & f["longitude"].isNotNull() & f["latitude"].isNotNull()
     return fields.select(
         "key",
         "value",
         "topic",
         "partition",
         "offset",
-        "log_time",
+        F.col("timestamp").alias("log_time"),
         ok.alias("accepted"),
-        F.when(ok, F.col("_id")).alias("taxi_id"),
-        F.when(ok, F.col("_ts")).alias("ts"),
-        F.when(ok, F.col("_lon")).alias("longitude"),
-        F.when(ok, F.col("_lat")).alias("latitude"),
+        *[F.when(ok, f[c]).alias(c) for c in ("taxi_id", "ts", "longitude", "latitude")],
     )
 
 
