@@ -34,6 +34,9 @@ class FleetConfig:
     chunk_rows: int = 2_000_000
     # Largest row count of a key table that is shipped to every executor.
     max_broadcast_rows: int = 1_000_000
+    # Up to this many hot keys are tested by a hash-set membership inside the
+    # plan instead of a join (keeps the plan join-free so its shuffle is reused).
+    max_inline_keys: int = 10_000
 
 
 DEFAULT = FleetConfig()

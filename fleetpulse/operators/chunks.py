@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.config import DEFAULT, FleetConfig
+from fleetpulse.storage import new_run_dir
 
 CHUNK = "_chunk"
 HOT = "_hot"
@@ -46,6 +47,8 @@ class ChunkPlan:
     limit: int
     global_lo: int | None = None
     global_span: int | None = None
+    inline_ids: list | None = None
+    fixed_span: int | None = None
 
     @property
     def split(self) -> bool:
@@ -64,22 +67,36 @@ class ChunkPlan:
         if not self.keys:
             chunk = F.floor((self.position - F.lit(self.global_lo)) / F.lit(self.global_span)).cast("long")
             return df.withColumn(CHUNK, chunk).withColumn(HOT, F.lit(True))
+        if self.inline_ids is not None:
+            hot = F.col(self.keys[0]).isin(self.inline_ids)
+            chunk = F.when(hot, F.floor(self.position / F.lit(self.fixed_span))).otherwise(F.lit(0))
+            return df.withColumn(HOT, hot).withColumn(CHUNK, chunk.cast("long"))
         hot = F.broadcast(self.hot) if self.broadcast_hot else self.hot
-        joined = df.join(hot, self.keys, "left")
+        renamed = [f"_k{i}" for i in range(len(self.keys))]
+        cond = [df[k] == hot[r] for k, r in zip(self.keys, renamed)]
+        joined = df.join(hot, cond, "left")
         chunk = F.floor((self.position - F.col("_lo")) / F.col("_span")).cast("long")
         return (
             joined.withColumn(CHUNK, F.coalesce(chunk, F.lit(0).cast("long")))
             .withColumn(HOT, F.col("_span").isNotNull())
-            .drop("_lo", "_span")
+            .drop("_lo", "_span", *renamed)
         )
 
 
-def plan_chunks(df: DataFrame, keys: list[str], position: Column, cfg: FleetConfig = DEFAULT) -> ChunkPlan:
+def plan_chunks(
+    df: DataFrame, keys: list[str], position: Column, cfg: FleetConfig = DEFAULT, unique_position: bool = False
+) -> ChunkPlan:
     """Find the keys of ``df`` with more than ``cfg.chunk_rows`` rows and size their chunks.
 
     ``position`` must be a numeric (long) expression over ``df`` that is the
     leading ordering column of the pass; chunks are ranges of it, so every
-    row of chunk ``c`` precedes every row of chunk ``c + 1``.  Runs one small
+    row of chunk ``c`` precedes every row of chunk ``c + 1``.
+
+    With ``unique_position`` (the position never repeats within a key, as
+    ``seq`` within a vehicle) and a single key column, a small set of hot
+    keys is tested by hash-set membership and split into fixed ranges of
+    ``chunk_rows`` positions, which holds at most ``chunk_rows`` rows each;
+    the plan then needs no join to assign chunks.  Runs one small
     aggregate job to learn how many keys are hot.
     """
     target = cfg.chunk_rows
@@ -95,16 +112,32 @@ def plan_chunks(df: DataFrame, keys: list[str], position: Column, cfg: FleetConf
         return ChunkPlan(
             keys, position, None, 1, int(row["_c"]), False, cfg.max_broadcast_rows, int(row["_lo"]), int(row["_span"])
         )
+    # The hot-key table is tiny (at most rows / chunk_rows entries).  Writing
+    # it once to the shared folder computes the statistics a single time, and
+    # later plans read it back instead of rescanning the input; as a file
+    # scan it also lets Spark reuse one shuffle wherever the plan needs it.
+    renamed = [F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]
+    path = new_run_dir(df.sparkSession, "hot-keys")
+    hot.select(*renamed, "_lo", "_span", "_hi").write.parquet(path)
+    hot = df.sparkSession.read.parquet(path)
     summary = hot.agg(
         F.count(F.lit(1)).alias("hot_keys"),
         F.sum(F.floor((F.col("_hi") - F.col("_lo")) / F.col("_span")) + 1).alias("chunks"),
     ).first()
     hot_keys = int(summary["hot_keys"] or 0)
     chunks = int(summary["chunks"] or 0)
+    if unique_position and len(keys) == 1 and 0 < hot_keys <= cfg.max_inline_keys:
+        fixed = F.floor(F.col("_hi") / target) - F.floor(F.col("_lo") / target) + 1
+        bound = hot.agg(F.sum(fixed)).first()[0]
+        # At most max_inline_keys IDs: a bounded list of keys, not data rows.
+        ids = [r["_k0"] for r in hot.select("_k0").collect()]
+        return ChunkPlan(
+            keys, position, None, hot_keys, int(bound), False, cfg.max_broadcast_rows, inline_ids=ids, fixed_span=target
+        )
     return ChunkPlan(
         keys,
         position,
-        hot.select(*keys, "_lo", "_span") if hot_keys else None,
+        hot.select(*[f"_k{i}" for i in range(len(keys))], "_lo", "_span") if hot_keys else None,
         hot_keys,
         chunks,
         hot_keys <= cfg.max_broadcast_rows,

@@ -23,6 +23,11 @@ from fleetpulse.functions.time import seconds_between
 from fleetpulse.operators.chunks import CHUNK, HOT, plan_chunks
 from fleetpulse.schemas import ENRICHED_COLUMNS, PING_COLUMNS
 
+# Running sums are accumulated as exact decimals: decimal addition is
+# associative, so a vehicle split into chunks gets exactly the totals of a
+# single pass, and a running distance never decreases.
+EXACT = "decimal(38,18)"
+
 FIRST = "first"
 NON_INCREASING = "non_increasing_time"
 IMPLAUSIBLE = "implausible_speed"
@@ -73,6 +78,10 @@ def _with_legs(df: DataFrame, prev: dict[str, Column], cfg: FleetConfig) -> Data
     return out.withColumn("speed_kmh", F.when(F.col("leg_status") == OK, F.col("raw_speed_kmh")))
 
 
+def _exact(c: Column) -> Column:
+    return c.cast(EXACT)
+
+
 def _carry(summary: DataFrame, cfg: FleetConfig) -> DataFrame:
     """Per-(vehicle, chunk) values carried in from all earlier chunks.
 
@@ -92,17 +101,18 @@ def _carry(summary: DataFrame, cfg: FleetConfig) -> DataFrame:
     b_el = seconds_between(prev["ts"], first["ts"])
     b_speed = F.when(has_leg & (b_el > 0), b_km / (b_el / F.lit(3600.0)))
     b_ok = F.coalesce(b_speed.between(F.lit(0.0), F.lit(cfg.max_speed_kmh)), F.lit(False))
-    chunk_km = F.coalesce(F.col("_km"), F.lit(0.0)) + F.coalesce(b_km, F.lit(0.0))
+    zero = _exact(F.lit(0))
+    chunk_km = F.coalesce(F.col("_km"), zero) + F.coalesce(_exact(b_km), zero)
     chunk_n = F.coalesce(F.col("_n"), F.lit(0)) + F.when(b_ok, 1).otherwise(0)
-    chunk_sum = F.coalesce(F.col("_sum"), F.lit(0.0)) + F.when(b_ok, b_speed).otherwise(F.lit(0.0))
+    chunk_sum = F.coalesce(F.col("_sum"), zero) + F.when(b_ok, _exact(b_speed)).otherwise(zero)
     before = wc.rowsBetween(Window.unboundedPreceding, -1)
     return s.select(
         "taxi_id",
         CHUNK,
         F.col("_prev"),
-        F.coalesce(F.sum(chunk_km).over(before), F.lit(0.0)).alias("_base_km"),
+        _exact(F.coalesce(F.sum(chunk_km).over(before), zero)).alias("_base_km"),
         F.coalesce(F.sum(chunk_n).over(before), F.lit(0)).cast("long").alias("_base_n"),
-        F.coalesce(F.sum(chunk_sum).over(before), F.lit(0.0)).alias("_base_sum"),
+        _exact(F.coalesce(F.sum(chunk_sum).over(before), zero)).alias("_base_sum"),
     ).filter(F.col(CHUNK) >= 0)
 
 
@@ -110,7 +120,8 @@ def trajectory(pings: DataFrame, cfg: FleetConfig = DEFAULT, state: DataFrame |
     """The full per-ping trajectory table.
 
     Input: ``taxi_id, seq, ts, longitude, latitude``; copies of a report
-    (equal ``taxi_id`` and ``seq``) are collapsed.  ``state``, when given, is
+    (equal ``taxi_id`` and ``seq``) are collapsed and reports without a
+    vehicle ID are left out.  ``state``, when given, is
     a ``TRAJECTORY_STATE`` table of what earlier rounds left per vehicle; all
     pings must then be newer than the state's ``last_seq``.
 
@@ -119,8 +130,9 @@ def trajectory(pings: DataFrame, cfg: FleetConfig = DEFAULT, state: DataFrame |
     raw_speed_kmh, leg_status, speed_kmh, avg_speed_kmh, speed_samples,
     speed_sum, total_km, center_km, zone``.
     """
-    base = pings.select(*PING_COLUMNS)
-    plan = plan_chunks(base, ["taxi_id"], F.col("seq"), cfg)
+    # A report without a vehicle ID cannot form legs.
+    base = pings.select(*PING_COLUMNS).filter(F.col("taxi_id").isNotNull())
+    plan = plan_chunks(base, ["taxi_id"], F.col("seq"), cfg, unique_position=True)
     chunked = plan.apply(base)
     w = Window.partitionBy("taxi_id", CHUNK).orderBy("seq")
     lagged = chunked.select(
@@ -132,7 +144,7 @@ def trajectory(pings: DataFrame, cfg: FleetConfig = DEFAULT, state: DataFrame |
 
     if not plan.split and state is None:
         rows = distinct.withColumns(
-            {"_base_km": F.lit(0.0), "_base_n": F.lit(0).cast("long"), "_base_sum": F.lit(0.0)}
+            {"_base_km": _exact(F.lit(0)), "_base_n": F.lit(0).cast("long"), "_base_sum": _exact(F.lit(0))}
         )
         prev = local_prev
     else:
@@ -142,9 +154,9 @@ def trajectory(pings: DataFrame, cfg: FleetConfig = DEFAULT, state: DataFrame |
         summary = inner.groupBy("taxi_id", CHUNK).agg(
             F.min_by(F.struct("seq", "ts", "longitude", "latitude"), F.col("seq")).alias("_first"),
             F.max_by(F.struct("seq", "ts", "longitude", "latitude"), F.col("seq")).alias("_last"),
-            F.sum("leg_km").alias("_km"),
+            _exact(F.sum(_exact(F.col("leg_km")))).alias("_km"),
             F.count("speed_kmh").alias("_n"),
-            F.sum("speed_kmh").alias("_sum"),
+            _exact(F.sum(_exact(F.col("speed_kmh")))).alias("_sum"),
         )
         if state is not None:
             point = "struct<seq:bigint,ts:timestamp_ntz,longitude:double,latitude:double>"
@@ -159,16 +171,24 @@ def trajectory(pings: DataFrame, cfg: FleetConfig = DEFAULT, state: DataFrame |
                         F.col("last_longitude").alias("longitude"),
                         F.col("last_latitude").alias("latitude"),
                     ).alias("_last"),
-                    F.col("total_km").alias("_km"),
+                    _exact(F.col("total_km")).alias("_km"),
                     F.col("speed_samples").alias("_n"),
-                    F.col("speed_sum").alias("_sum"),
+                    _exact(F.col("speed_sum")).alias("_sum"),
                 )
             )
         carry = _carry(summary, cfg)
         if state is None and plan.broadcast_carry:
             carry = F.broadcast(carry)
         rows = distinct.join(carry, ["taxi_id", CHUNK], "left")
-        prev = {c: F.coalesce(F.col("_p_" + c), F.col("_prev")[c]) for c in ("seq", "ts", "longitude", "latitude")}
+        # Only rows of split vehicles (or with carried state) take a previous
+        # ping from the carry table.  Reading ``_hot`` here also keeps this
+        # branch's shuffle identical to the summary branch's, so Spark runs
+        # that shuffle once and reuses it.
+        carried = F.col(HOT) | F.lit(state is not None)
+        prev = {
+            c: F.when(carried, F.coalesce(F.col("_p_" + c), F.col("_prev")[c])).otherwise(F.col("_p_" + c))
+            for c in ("seq", "ts", "longitude", "latitude")
+        }
 
     legs = _with_legs(rows, prev, cfg).withColumns(
         {
@@ -183,16 +203,18 @@ def trajectory(pings: DataFrame, cfg: FleetConfig = DEFAULT, state: DataFrame |
     chunk_first = F.col("_p_seq").isNull()
     ok = F.col("leg_status") == OK
     run = Window.partitionBy("taxi_id", CHUNK).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    km_term = F.coalesce(F.col("leg_km"), F.lit(0.0)) + F.when(chunk_first, F.coalesce(F.col("_base_km"), F.lit(0.0))).otherwise(0.0)
+    zero = _exact(F.lit(0))
+    km_term = _exact(F.coalesce(_exact(F.col("leg_km")), zero) + F.when(chunk_first, F.coalesce(F.col("_base_km"), zero)).otherwise(zero))
     n_term = F.when(ok, 1).otherwise(0) + F.when(chunk_first, F.coalesce(F.col("_base_n"), F.lit(0))).otherwise(0)
-    sum_term = F.when(ok, F.col("speed_kmh")).otherwise(F.lit(0.0)) + F.when(
-        chunk_first, F.coalesce(F.col("_base_sum"), F.lit(0.0))
-    ).otherwise(0.0)
+    sum_term = _exact(
+        F.when(ok, _exact(F.col("speed_kmh"))).otherwise(zero)
+        + F.when(chunk_first, F.coalesce(F.col("_base_sum"), zero)).otherwise(zero)
+    )
     out = legs.withColumns(
         {
-            "total_km": F.sum(km_term).over(run),
+            "total_km": F.sum(km_term).over(run).cast("double"),
             "speed_samples": F.sum(n_term).over(run).cast("long"),
-            "speed_sum": F.sum(sum_term).over(run),
+            "speed_sum": F.sum(sum_term).over(run).cast("double"),
         }
     )
     return _finish(out, ok, cfg)
