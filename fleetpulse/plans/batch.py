@@ -49,6 +49,21 @@ def _zoned(spark: SparkSession, tables: str, cfg: FleetConfig = DEFAULT) -> Data
     return with_zone(_dedupe(pings_of(spark, tables)), cfg)
 
 
+def _in_zone(spark: SparkSession, tables: str, zone: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Distinct pings of one zone.
+
+    Copies of a report are identical, so the zone filter runs before copies
+    are collapsed and only that zone's rows are shuffled.
+    """
+    zoned = with_zone(pings_of(spark, tables), cfg).filter(F.col("zone") == zone)
+    return zoned.dropDuplicates(["taxi_id", "seq"])
+
+
+def _any_zone(spark: SparkSession, tables: str, zone: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Pings of one zone, copies included, for queries that are insensitive to copies."""
+    return with_zone(pings_of(spark, tables), cfg).filter(F.col("zone") == zone)
+
+
 # --- pings: dedupe, geofence and trajectory -------------------------------------------
 
 
@@ -116,11 +131,11 @@ def speeding_events(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def area_warnings(spark: SparkSession, tables: str) -> DataFrame:
-    return alerts.area_warnings(_zoned(spark, tables))
+    return alerts.area_warnings(_in_zone(spark, tables, "warning"))
 
 
 def area_violations(spark: SparkSession, tables: str) -> DataFrame:
-    return alerts.area_violations(_zoned(spark, tables))
+    return alerts.area_violations(_in_zone(spark, tables, "violation"))
 
 
 def alert_messages(spark: SparkSession, tables: str) -> DataFrame:
@@ -128,7 +143,7 @@ def alert_messages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def violation_messages(spark: SparkSession, tables: str) -> DataFrame:
-    return alerts.violation_messages(_zoned(spark, tables))
+    return alerts.violation_messages(_any_zone(spark, tables, "violation"))
 
 
 def notification_feed(spark: SparkSession, tables: str) -> DataFrame:
@@ -187,19 +202,19 @@ def speeding_count(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def violating_taxis(spark: SparkSession, tables: str) -> DataFrame:
-    return views.zone_taxis(_zoned(spark, tables), "violation")
+    return views.zone_taxis(_any_zone(spark, tables, "violation"), "violation")
 
 
 def violation_count(spark: SparkSession, tables: str) -> DataFrame:
-    return views.zone_count(_zoned(spark, tables), "violation")
+    return views.zone_count(_in_zone(spark, tables, "violation"), "violation")
 
 
 def warned_taxis(spark: SparkSession, tables: str) -> DataFrame:
-    return views.zone_taxis(_zoned(spark, tables), "warning")
+    return views.zone_taxis(_any_zone(spark, tables, "warning"), "warning")
 
 
 def warning_count(spark: SparkSession, tables: str) -> DataFrame:
-    return views.zone_count(_zoned(spark, tables), "warning")
+    return views.zone_count(_in_zone(spark, tables, "warning"), "warning")
 
 
 def zone_counts(spark: SparkSession, tables: str) -> DataFrame:
