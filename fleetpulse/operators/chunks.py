@@ -112,20 +112,22 @@ def plan_chunks(
         return ChunkPlan(
             keys, position, None, 1, int(row["_c"]), False, cfg.max_broadcast_rows, int(row["_lo"]), int(row["_span"])
         )
-    # The hot-key table is tiny (at most rows / chunk_rows entries).  Writing
-    # it once to the shared folder computes the statistics a single time, and
-    # later plans read it back instead of rescanning the input; as a file
-    # scan it also lets Spark reuse one shuffle wherever the plan needs it.
-    renamed = [F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]
-    path = new_run_dir(df.sparkSession, "hot-keys")
-    hot.select(*renamed, "_lo", "_span", "_hi").write.parquet(path)
-    hot = df.sparkSession.read.parquet(path)
     summary = hot.agg(
         F.count(F.lit(1)).alias("hot_keys"),
         F.sum(F.floor((F.col("_hi") - F.col("_lo")) / F.col("_span")) + 1).alias("chunks"),
     ).first()
     hot_keys = int(summary["hot_keys"] or 0)
     chunks = int(summary["chunks"] or 0)
+    if hot_keys == 0:
+        return ChunkPlan(keys, position, None, 0, 0, False, cfg.max_broadcast_rows)
+    # The hot-key table is tiny (at most rows / chunk_rows entries).  Writing
+    # it to the shared folder lets later plans read it instead of rescanning
+    # the input, and as a file scan it lets Spark reuse one shuffle wherever
+    # the plan needs it.
+    renamed = [F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]
+    path = new_run_dir(df.sparkSession, "hot-keys")
+    hot.select(*renamed, "_lo", "_span", "_hi").write.parquet(path)
+    hot = df.sparkSession.read.parquet(path)
     if unique_position and len(keys) == 1 and 0 < hot_keys <= cfg.max_inline_keys:
         fixed = F.floor(F.col("_hi") / target) - F.floor(F.col("_lo") / target) + 1
         bound = hot.agg(F.sum(fixed)).first()[0]

@@ -44,22 +44,23 @@ def dedupe_pings(pings: DataFrame) -> DataFrame:
     return pings.select(*PING_COLUMNS).dropDuplicates(["taxi_id", "seq"])
 
 
-def leg_columns(
-    prev_seq: Column, prev_ts: Column, prev_lon: Column, prev_lat: Column, cfg: FleetConfig = DEFAULT
-) -> dict[str, Column]:
-    """Leg measures of the current row against the given previous ping."""
-    elapsed = seconds_between(prev_ts, F.col("ts"))
+def with_legs(df: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Add the leg measures of each row against ``prev_seq, prev_ts, prev_longitude, prev_latitude``.
+
+    Each measure is its own column and the next one reads it by name, so
+    every value (the haversine above all) is computed once per row.
+    """
+    elapsed = seconds_between(F.col("prev_ts"), F.col("ts"))
     leg_km = F.when(
-        prev_seq.isNotNull(),
-        haversine_km(prev_lat, prev_lon, F.col("latitude"), F.col("longitude"), cfg.earth_radius_km),
+        F.col("prev_seq").isNotNull(),
+        haversine_km(F.col("prev_latitude"), F.col("prev_longitude"), F.col("latitude"), F.col("longitude"), cfg.earth_radius_km),
     )
-    raw = F.when(elapsed > 0, leg_km / (elapsed / F.lit(3600.0)))
-    return {
-        "elapsed_s": elapsed,
-        "leg_km": leg_km,
-        "raw_speed_kmh": raw,
-        "leg_status": leg_status_of(prev_seq, elapsed, raw, cfg),
-    }
+    out = df.withColumns({"elapsed_s": elapsed, "leg_km": leg_km})
+    out = out.withColumn("raw_speed_kmh", F.when(F.col("elapsed_s") > 0, F.col("leg_km") / (F.col("elapsed_s") / F.lit(3600.0))))
+    out = out.withColumn(
+        "leg_status", leg_status_of(F.col("prev_seq"), F.col("elapsed_s"), F.col("raw_speed_kmh"), cfg)
+    )
+    return out.withColumn("speed_kmh", F.when(F.col("leg_status") == OK, F.col("raw_speed_kmh")))
 
 
 def leg_status_of(prev_seq: Column, elapsed_s: Column, raw_speed: Column, cfg: FleetConfig = DEFAULT) -> Column:
@@ -72,12 +73,6 @@ def leg_status_of(prev_seq: Column, elapsed_s: Column, raw_speed: Column, cfg: F
     )
 
 
-def _with_legs(df: DataFrame, prev: dict[str, Column], cfg: FleetConfig) -> DataFrame:
-    cols = leg_columns(prev["seq"], prev["ts"], prev["longitude"], prev["latitude"], cfg)
-    out = df.withColumns(cols)
-    return out.withColumn("speed_kmh", F.when(F.col("leg_status") == OK, F.col("raw_speed_kmh")))
-
-
 def _exact(c: Column) -> Column:
     return c.cast(EXACT)
 
@@ -94,13 +89,18 @@ def _carry(summary: DataFrame, cfg: FleetConfig) -> DataFrame:
     s = summary.withColumn("_prev", F.lag("_last").over(wc))
     prev, first = F.col("_prev"), F.col("_first")
     has_leg = prev.isNotNull() & first.isNotNull()
-    b_km = F.when(
-        has_leg,
-        haversine_km(prev["latitude"], prev["longitude"], first["latitude"], first["longitude"], cfg.earth_radius_km),
+    s = s.withColumns(
+        {
+            "_b_km": F.when(
+                has_leg,
+                haversine_km(prev["latitude"], prev["longitude"], first["latitude"], first["longitude"], cfg.earth_radius_km),
+            ),
+            "_b_el": F.when(has_leg, seconds_between(prev["ts"], first["ts"])),
+        }
     )
-    b_el = seconds_between(prev["ts"], first["ts"])
-    b_speed = F.when(has_leg & (b_el > 0), b_km / (b_el / F.lit(3600.0)))
-    b_ok = F.coalesce(b_speed.between(F.lit(0.0), F.lit(cfg.max_speed_kmh)), F.lit(False))
+    s = s.withColumn("_b_speed", F.when(F.col("_b_el") > 0, F.col("_b_km") / (F.col("_b_el") / F.lit(3600.0))))
+    s = s.withColumn("_b_ok", F.coalesce(F.col("_b_speed").between(F.lit(0.0), F.lit(cfg.max_speed_kmh)), F.lit(False)))
+    b_km, b_speed, b_ok = F.col("_b_km"), F.col("_b_speed"), F.col("_b_ok")
     zero = _exact(F.lit(0))
     chunk_km = F.coalesce(F.col("_km"), zero) + F.coalesce(_exact(b_km), zero)
     chunk_n = F.coalesce(F.col("_n"), F.lit(0)) + F.when(b_ok, 1).otherwise(0)
@@ -140,15 +140,14 @@ def trajectory(pings: DataFrame, cfg: FleetConfig = DEFAULT, state: DataFrame |
     )
     # Copies of a report sort next to each other; keep the first of each run.
     distinct = lagged.filter(F.col("_p_seq").isNull() | (F.col("_p_seq") != F.col("seq")))
-    local_prev = {c: F.col("_p_" + c) for c in ("seq", "ts", "longitude", "latitude")}
 
+    named_prev = {"prev_" + c: F.col("_p_" + c) for c in ("seq", "ts", "longitude", "latitude")}
     if not plan.split and state is None:
         rows = distinct.withColumns(
-            {"_base_km": _exact(F.lit(0)), "_base_n": F.lit(0).cast("long"), "_base_sum": _exact(F.lit(0))}
+            {"_base_km": _exact(F.lit(0)), "_base_n": F.lit(0).cast("long"), "_base_sum": _exact(F.lit(0)), **named_prev}
         )
-        prev = local_prev
     else:
-        inner = _with_legs(distinct, local_prev, cfg)
+        inner = with_legs(distinct.withColumns(named_prev), cfg)
         if state is None:
             inner = inner.filter(F.col(HOT))
         summary = inner.groupBy("taxi_id", CHUNK).agg(
@@ -185,19 +184,14 @@ def trajectory(pings: DataFrame, cfg: FleetConfig = DEFAULT, state: DataFrame |
         # branch's shuffle identical to the summary branch's, so Spark runs
         # that shuffle once and reuses it.
         carried = F.col(HOT) | F.lit(state is not None)
-        prev = {
-            c: F.when(carried, F.coalesce(F.col("_p_" + c), F.col("_prev")[c])).otherwise(F.col("_p_" + c))
-            for c in ("seq", "ts", "longitude", "latitude")
-        }
+        rows = rows.withColumns(
+            {
+                "prev_" + c: F.when(carried, F.coalesce(F.col("_p_" + c), F.col("_prev")[c])).otherwise(F.col("_p_" + c))
+                for c in ("seq", "ts", "longitude", "latitude")
+            }
+        )
 
-    legs = _with_legs(rows, prev, cfg).withColumns(
-        {
-            "prev_seq": prev["seq"],
-            "prev_ts": prev["ts"],
-            "prev_longitude": prev["longitude"],
-            "prev_latitude": prev["latitude"],
-        }
-    )
+    legs = with_legs(rows, cfg)
     # The carried totals enter as the first addend of each chunk, so a running
     # sum over a chunk continues exactly where the previous chunk stopped.
     chunk_first = F.col("_p_seq").isNull()
