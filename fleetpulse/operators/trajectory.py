@@ -146,6 +146,26 @@ def trajectory(pings: DataFrame, cfg: FleetConfig = DEFAULT, state: DataFrame |
         rows = distinct.withColumns(
             {"_base_km": _exact(F.lit(0)), "_base_n": F.lit(0).cast("long"), "_base_sum": _exact(F.lit(0)), **named_prev}
         )
+    elif not plan.split:
+        # Every vehicle is one chunk, so what it carries in is its stored
+        # state.  Joining on (taxi_id, chunk 0) keeps the pings' shuffle
+        # layout; only the per-vehicle state table moves.
+        carry = state.select(
+            "taxi_id",
+            F.lit(0).cast("long").alias(CHUNK),
+            F.struct(
+                F.col("last_seq").alias("seq"),
+                F.col("last_ts").alias("ts"),
+                F.col("last_longitude").alias("longitude"),
+                F.col("last_latitude").alias("latitude"),
+            ).alias("_prev"),
+            _exact(F.col("total_km")).alias("_base_km"),
+            F.col("speed_samples").cast("long").alias("_base_n"),
+            _exact(F.col("speed_sum")).alias("_base_sum"),
+        )
+        rows = distinct.join(carry, ["taxi_id", CHUNK], "left").withColumns(
+            {"prev_" + c: F.coalesce(F.col("_p_" + c), F.col("_prev")[c]) for c in ("seq", "ts", "longitude", "latitude")}
+        )
     else:
         inner = with_legs(distinct.withColumns(named_prev), cfg)
         if state is None:
