@@ -50,6 +50,17 @@ def _micros(ts: pd.Series) -> np.ndarray:
     return ts.to_numpy(dtype="datetime64[us]").astype("int64")
 
 
+def _after(pdf: pd.DataFrame, key_cols: list[str], stored) -> np.ndarray:
+    """Rows whose ordering key is strictly greater than ``stored`` (lexicographic, vectorised)."""
+    newer = np.zeros(len(pdf), dtype=bool)
+    tie = np.ones(len(pdf), dtype=bool)
+    for c, bound in zip(key_cols, stored):
+        values = pdf[c].to_numpy(dtype="int64")
+        newer |= tie & (values > bound)
+        tie &= values == bound
+    return newer
+
+
 def make_advance(key_cols: list[str], passthrough: list[str], cfg: FleetConfig = DEFAULT):
     """Build the state function for a stream ordered by ``key_cols`` (up to three long columns).
 
@@ -59,14 +70,12 @@ def make_advance(key_cols: list[str], passthrough: list[str], cfg: FleetConfig =
     assert 1 <= len(key_cols) <= 3
 
     def advance(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(frames), ignore_index=True)
+        chunks = list(frames)
+        pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
         pdf = pdf.sort_values(key_cols, kind="mergesort").drop_duplicates(key_cols, keep="first")
         prior = state.get if state.exists else None
         if prior is not None:
-            stored = tuple(prior[: len(key_cols)])
-            keys = list(zip(*[pdf[c].to_numpy() for c in key_cols]))
-            newer = np.fromiter((k > stored for k in keys), dtype=bool, count=len(keys))
-            pdf = pdf[newer]
+            pdf = pdf[_after(pdf, key_cols, prior[: len(key_cols)])]
         if pdf.empty:
             return
         ts_us = _micros(pdf["ts"])
