@@ -56,6 +56,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder (a table of part files) rather than a single file."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def complete_versions(spark: SparkSession, folder: str, prefix: str = "v=") -> list[int]:
     """Numbers of the versions below ``folder`` whose ``_SUCCESS`` marker is written."""
     fs, p = _fs(spark, folder)

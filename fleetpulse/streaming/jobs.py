@@ -21,7 +21,7 @@ from fleetpulse.operators.chunks import ranked
 from fleetpulse.schemas import ENRICHED_COLUMNS, MESSAGES, PINGS, TRACK_FILES
 from fleetpulse.sources import messages as msg
 from fleetpulse.sources import tracks
-from fleetpulse.storage import complete_versions, new_run_dir, version_path
+from fleetpulse.storage import complete_versions, is_dir, new_run_dir, version_path
 from fleetpulse.streaming.state import STATE_SCHEMA, TRAJECTORY_FIELDS, make_advance
 
 # --- sources --------------------------------------------------------------------------
@@ -35,6 +35,14 @@ def table_stream(spark: SparkSession, folder: str, name: str, schema, max_files:
     return reader.parquet(folder)
 
 
+def stored_table_stream(spark: SparkSession, tables: str, name: str, schema, max_files: int | None = None) -> DataFrame:
+    """Stream the stored table ``name`` of a tables folder, whether it is one file or a folder of parts."""
+    path = f"{tables}/{name}"
+    if is_dir(spark, path):
+        return table_stream(spark, path, "*.parquet", schema, max_files)
+    return table_stream(spark, tables, name, schema, max_files)
+
+
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str = DEFAULT.topic, max_offsets: int | None = None) -> DataFrame:
     """Subscribe to the location log from the earliest offset of every partition."""
     reader = (
@@ -357,7 +365,7 @@ def ingest_track_drops(stream: DataFrame, out: str, checkpoint: str, cfg: FleetC
 
 def _ping_monitor_run(spark: SparkSession, tables: str, name: str) -> str:
     out = new_run_dir(spark, name)
-    _run(monitor_pings(table_stream(spark, tables, "pings.parquet", PINGS), f"{out}/views", f"{out}/checkpoint"))
+    _run(monitor_pings(stored_table_stream(spark, tables, "pings.parquet", PINGS), f"{out}/views", f"{out}/checkpoint"))
     return f"{out}/views"
 
 
@@ -405,7 +413,7 @@ def stream_dashboard(spark: SparkSession, tables: str) -> DataFrame:
 def stream_source(spark: SparkSession, tables: str) -> DataFrame:
     """Copy the whole log, every message as text, into a checkpointed table."""
     out = new_run_dir(spark, "stream_source")
-    raw = raw_messages(table_stream(spark, tables, "location_messages.parquet", MESSAGES))
+    raw = raw_messages(stored_table_stream(spark, tables, "location_messages.parquet", MESSAGES))
     q = (
         raw.writeStream.format("parquet")
         .option("path", f"{out}/raw")
@@ -424,14 +432,14 @@ LOCATION_SCHEMA = (
 
 def stream_ingest_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     out = new_run_dir(spark, "stream_ingest_quarantine")
-    stream = table_stream(spark, tables, "location_messages.parquet", MESSAGES)
+    stream = stored_table_stream(spark, tables, "location_messages.parquet", MESSAGES)
     _run(ingest_messages(stream, f"{out}/tables", f"{out}/checkpoint"))
     return read_batches(spark, f"{out}/tables/locations", spark.createDataFrame([], LOCATION_SCHEMA).schema)
 
 
 def stream_monitor(spark: SparkSession, tables: str) -> DataFrame:
     out = new_run_dir(spark, "stream_monitor")
-    stream = table_stream(spark, tables, "location_messages.parquet", MESSAGES)
+    stream = stored_table_stream(spark, tables, "location_messages.parquet", MESSAGES)
     for q in monitor_messages(stream, f"{out}/views", f"{out}/checkpoint"):
         _run(q)
     return summary_view(read_latest(spark, f"{out}/views/summary", SUMMARY_STATE), "last_offset")
@@ -444,6 +452,6 @@ TRACK_PINGS_SCHEMA = (
 
 def stream_track_drops(spark: SparkSession, tables: str) -> DataFrame:
     out = new_run_dir(spark, "stream_track_drops")
-    stream = table_stream(spark, tables, "track_files.parquet", TRACK_FILES)
+    stream = stored_table_stream(spark, tables, "track_files.parquet", TRACK_FILES)
     _run(ingest_track_drops(stream, f"{out}/tables", f"{out}/checkpoint"))
     return read_batches(spark, f"{out}/tables/pings", spark.createDataFrame([], TRACK_PINGS_SCHEMA).schema)
