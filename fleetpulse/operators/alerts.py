@@ -81,9 +81,14 @@ def alert_messages(traj: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
 
 def alert_log(traj: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
     """Labelled log lines: speeding and warning texts; violations are not logged."""
-    alerts = alert_messages(traj, cfg).filter(F.col("kind") != "violation")
+    return labelled(alert_messages(traj, cfg))
+
+
+def labelled(alerts: DataFrame) -> DataFrame:
+    """Log lines of an alert table: ``label, taxi_id, seq, message``, violations left out."""
+    kept = alerts.filter(F.col("kind") != "violation")
     label = F.when(F.col("kind") == "speeding", F.lit(SPEEDING_LABEL)).otherwise(F.lit(LEAVING_AREA_LABEL))
-    return alerts.select(label.alias("label"), "taxi_id", "seq", "message")
+    return kept.select(label.alias("label"), "taxi_id", "seq", "message")
 
 
 def violation_messages(zoned: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,9 @@ def read_track_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Uploaded track files straight from a folder tree, as ``path, modified_at, content``.
 
     Only names ending in ``.txt`` are read; ``path`` is relative to ``folder``.
+    Spark's file sources plan no read for zero-byte files, so empty uploads
+    (which hold no lines) do not appear here; the per-file report lists them
+    only when files arrive as rows.
     """
     raw = (
         spark.read.format("binaryFile")
@@ -42,17 +47,15 @@ def read_track_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def files_from_binary(raw: DataFrame, folder: str) -> DataFrame:
-    """Turn ``binaryFile`` rows into track-file rows with paths relative to ``folder``."""
-    root = folder.rstrip("/") + "/"
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + _escape(root.split(":", 1)[-1].lstrip("/")), "")
+    """Turn ``binaryFile`` rows into track-file rows with paths relative to ``folder``.
+
+    ``binaryFile`` reports fully qualified paths (``file:/...``, ``hdfs://...``);
+    everything up to and including the folder's own path is cut off.
+    """
+    tail = folder.rstrip("/").split(":", 1)[-1].lstrip("/")
+    rel = F.regexp_replace(F.col("path"), "^.*?/" + re.escape(tail) + "/", "")
     return raw.select(
         rel.alias("path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").cast("string").alias("content"),
     )
-
-
-def _escape(text: str) -> str:
-    import re
-
-    return re.escape(text)

@@ -238,7 +238,8 @@ class ServingWriter:
     """``foreachBatch`` writer that keeps the enriched rows, alerts and summary views current.
 
     Per micro-batch ``N``: the enriched rows replace ``enriched/batch_id=N``;
-    alerts derived from the stored rows replace ``alerts/batch_id=N``; and
+    alerts derived from the stored rows replace ``alerts/batch_id=N`` and
+    their labelled log lines ``alert_log/batch_id=N``; and
     summary version ``summary/v=N`` is the newest complete version before
     ``N`` merged with this batch.  Rerunning batch ``N`` rewrites the same
     folders with the same contents.
@@ -250,7 +251,8 @@ class ServingWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = _replace(batch, f"{self.out}/enriched/batch_id={batch_id}")
-        _replace(alerts.alert_messages(rows, self.cfg), f"{self.out}/alerts/batch_id={batch_id}")
+        batch_alerts = _replace(alerts.alert_messages(rows, self.cfg), f"{self.out}/alerts/batch_id={batch_id}")
+        _replace(alerts.labelled(batch_alerts), f"{self.out}/alert_log/batch_id={batch_id}")
         prev = _latest_before(spark, f"{self.out}/summary", batch_id, SUMMARY_STATE)
         merged = merge_summary(prev, _batch_summary(rows, self.key_cols, self.id_col, self.cfg))
         merged.write.mode("overwrite").parquet(version_path(f"{self.out}/summary", batch_id))

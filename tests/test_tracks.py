@@ -110,3 +110,21 @@ def test_load_replaces_on_rerun(spark, scratch):
         pings = load_tracks(files(spark), f"{scratch}/pings", f"{scratch}/rejects")
     assert pings.count() == 6
     assert spark.read.parquet(f"{scratch}/rejects").count() == 8
+
+
+def test_read_track_folder_reads_only_txt_files(spark, scratch):
+    import os
+
+    from fleetpulse.sources.tables import read_track_folder
+
+    for path, _, content in FILES:
+        full = os.path.join(scratch, "uploads", path)
+        os.makedirs(os.path.dirname(full), exist_ok=True)
+        with open(full, "w", newline="") as f:
+            f.write(content)
+    files = read_track_folder(spark, os.path.join(scratch, "uploads"))
+    # Zero-byte files get no read split from Spark's file sources, so they are absent here.
+    assert sorted(r.path for r in files.collect()) == sorted(p for p, _, c in FILES if p.endswith(".txt") and c)
+    got = {(r.path, r.line_no): r.accepted for r in tracks.scan_tolerant(files).collect()}
+    want = {(r.path, r.line_no): r.accepted for r in tracks.scan_tolerant(spark.createDataFrame(FILES, TRACK_FILES)).collect()}
+    assert got == want
