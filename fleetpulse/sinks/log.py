@@ -37,14 +37,16 @@ def assign_offsets(messages: DataFrame, partitions: int, dense_seq: bool = False
     for busy vehicles.  ``dense_seq`` says that ``seq`` already runs 1..n.
     """
     parted = messages.withColumn("partition", log_partition("taxi_id", partitions))
+    # Per-vehicle message counts do not depend on the ranks, so they come
+    # straight from the messages (a partial aggregate).
+    counts = parted.groupBy("partition", "taxi_id").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("partition").orderBy("taxi_id").rowsBetween(Window.unboundedPreceding, -1)
+    bases = counts.select("taxi_id", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
+    vehicles = counts.count()
     if dense_seq:
         parted = parted.withColumn("_r", F.col("seq"))
     else:
         parted = ranked(parted, ["taxi_id"], F.col("seq"), [F.col("seq")], name="_r", cfg=cfg)
-    counts = parted.groupBy("partition", "taxi_id").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("partition").orderBy("taxi_id").rowsBetween(Window.unboundedPreceding, -1)
-    bases = counts.select("taxi_id", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
-    vehicles = bases.count()
     if vehicles <= cfg.max_broadcast_rows:
         bases = F.broadcast(bases)
     out = parted.join(bases, "taxi_id")
