@@ -18,7 +18,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from fleetpulse.config import DEFAULT, FleetConfig
 from fleetpulse.operators import alerts, views
 from fleetpulse.operators.chunks import ranked
-from fleetpulse.schemas import ENRICHED_COLUMNS, MESSAGES, PINGS, TRACK_FILES
+from fleetpulse.operators.trajectory import next_state, trajectory
+from fleetpulse.schemas import ENRICHED_COLUMNS, MESSAGES, PING_COLUMNS, PINGS, TRACK_FILES, TRAJECTORY_STATE
 from fleetpulse.sources import messages as msg
 from fleetpulse.sources import tracks
 from fleetpulse.storage import complete_versions, is_dir, new_run_dir, version_path
@@ -258,10 +259,42 @@ class ServingWriter:
         merged.write.mode("overwrite").parquet(version_path(f"{self.out}/summary", batch_id))
 
 
+class PingMonitorWriter:
+    """``foreachBatch`` writer that runs the trajectory pass on each micro-batch of pings.
+
+    Each vehicle's carried state (last ping, count and sum of valid speeds,
+    total distance) is a versioned table: batch ``N`` reads the newest
+    complete state before ``N``, drops reports it has already processed, runs
+    :func:`fleetpulse.operators.trajectory.trajectory` with that state (the
+    same code and exact sums as a batch run, with busy vehicles split into
+    chunks), and writes state version ``N``.  The enriched rows then feed
+    :class:`ServingWriter`.  A rerun of batch ``N`` reads the same inputs and
+    rewrites the same outputs.
+    """
+
+    def __init__(self, out: str, cfg: FleetConfig = DEFAULT):
+        self.out, self.cfg = out, cfg
+        self.serving = ServingWriter(out, ["seq"], "seq", cfg)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        pings = batch.select(*PING_COLUMNS).filter(F.col("taxi_id").isNotNull())
+        state = _latest_before(spark, f"{self.out}/state", batch_id, TRAJECTORY_STATE)
+        if state is not None:
+            done = state.select("taxi_id", F.col("last_seq").alias("_done"))
+            if state.count() <= self.cfg.max_broadcast_rows:
+                done = F.broadcast(done)
+            pings = pings.join(done, "taxi_id", "left").filter(
+                F.col("_done").isNull() | (F.col("seq") > F.col("_done"))
+            ).drop("_done")
+        rows = _replace(trajectory(pings, self.cfg, state), f"{self.out}/trajectory/batch_id={batch_id}")
+        next_state(rows, state).write.mode("overwrite").parquet(version_path(f"{self.out}/state", batch_id))
+        self.serving(rows.select("taxi_id", "seq", *[c for c in ENRICHED_COLUMNS if c not in ("taxi_id", "seq")], "speed_samples", "speed_sum"), batch_id)
+
+
 def monitor_pings(stream: DataFrame, out: str, checkpoint: str, cfg: FleetConfig = DEFAULT, available_now: bool = True) -> StreamingQuery:
     """Start the live monitor over a stream of typed pings."""
-    enriched = enrich_stream(stream, ["seq"], [], cfg)
-    writer = enriched.writeStream.foreachBatch(ServingWriter(out, ["seq"], "seq", cfg)).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(PingMonitorWriter(out, cfg)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

@@ -1,8 +1,10 @@
-"""Incremental trajectory state for streams.
+"""Incremental trajectory state kept in Structured Streaming state.
 
-Streams cannot use ``lag`` or running window frames, so the ordered pass is
-carried per vehicle in Structured Streaming state with
-``applyInPandasWithState``.  The state holds the vehicle's last ping (its
+The live monitor over the location log orders each vehicle's messages by
+``(log_time, partition, offset)``, a three-part key, and carries the ordered
+pass in streaming state with ``applyInPandasWithState``.  (The monitor over
+typed pings instead runs the batch pass on each micro-batch with a versioned
+state table; see :class:`fleetpulse.streaming.jobs.PingMonitorWriter`.)  The state holds the vehicle's last ping (its
 ordering key, time and position), the count and sum of its valid speeds and
 its total distance: a constant amount per vehicle, whatever its history.
 
