@@ -101,15 +101,20 @@ def violation_messages(zoned: DataFrame) -> DataFrame:
     )
 
 
-def notification_feed(traj: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
+def notification_feed(traj: DataFrame, cfg: FleetConfig = DEFAULT, staging: str | None = None) -> DataFrame:
     """The speeding feed, newest first, numbered from 1 and never trimmed.
 
     Ordered by ``ts`` descending, then ``taxi_id`` ascending (byte order),
     then ``seq`` descending.  The numbering is a global rank computed in time
     chunks (see :func:`fleetpulse.operators.chunks.ranked`), so the feed is
-    never funnelled through one task.
+    never funnelled through one task.  Ranking reads its input twice (once
+    to size the chunks); with ``staging`` the speeding events are written
+    there first, so the trajectory behind them is computed once.
     """
     events = speeding_events(traj, cfg).withColumn("message", speeding_message(F.col("taxi_id"), F.col("speed_kmh")))
+    if staging is not None:
+        events.write.mode("overwrite").parquet(staging)
+        events = traj.sparkSession.read.schema(events.schema).parquet(staging)
     newest_first = -epoch_seconds_ntz(F.col("ts"))
     out = ranked(
         events.withColumn("_pos", newest_first),

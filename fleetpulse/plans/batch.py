@@ -147,7 +147,8 @@ def violation_messages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def notification_feed(spark: SparkSession, tables: str) -> DataFrame:
-    return alerts.notification_feed(_traj(spark, tables))
+    staging = new_run_dir(spark, "notification_feed")
+    return alerts.notification_feed(_traj(spark, tables), staging=f"{staging}/speeding")
 
 
 def alert_log_sink(spark: SparkSession, tables: str) -> DataFrame:
@@ -260,7 +261,7 @@ def serving_store_export(spark: SparkSession, tables: str) -> DataFrame:
     out = new_run_dir(spark, "serving_store")
     traj = overwrite(_traj(spark, tables), f"{out}/trajectory")
     summary = views.taxi_summary(traj)
-    feed = alerts.notification_feed(traj)
+    feed = alerts.notification_feed(traj, staging=f"{out}/speeding")
     return overwrite(store_entries(summary, feed), f"{out}/entries")
 
 
@@ -308,7 +309,8 @@ def merge_tracks(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def order_by_time(spark: SparkSession, tables: str) -> DataFrame:
-    return tracks.order_by_time(track_files_of(spark, tables))
+    out = new_run_dir(spark, "order_by_time")
+    return tracks.order_by_time(track_files_of(spark, tables), staging=f"{out}/lines")
 
 
 def track_rejects(spark: SparkSession, tables: str) -> DataFrame:

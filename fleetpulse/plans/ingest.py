@@ -17,12 +17,14 @@ from fleetpulse.storage import new_run_dir, overwrite
 def load_tracks(files: DataFrame, pings_path: str, rejects_path: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
     """Load track files into the canonical pings table, quarantining malformed lines.
 
+    The files are parsed once into a staging table next to ``pings_path``.
     Rejected lines go to ``rejects_path`` with their path, line number and
     text; accepted rows get a per-vehicle ``seq`` by time, path and line, and
     replace the table at ``pings_path``.  A rerun replaces both tables.
     """
-    overwrite(tracks.track_rejects(files), rejects_path)
-    ordered = tracks.order_by_time(files, cfg).select("taxi_id", "seq", "ts", "longitude", "latitude")
+    lines = overwrite(tracks.parse_lines(files), f"{pings_path}_lines")
+    overwrite(lines.filter(~F.col("accepted")).select("path", "line_no", "line"), rejects_path)
+    ordered = tracks.rank_accepted(lines, cfg).select("taxi_id", "seq", "ts", "longitude", "latitude")
     return overwrite(ordered, pings_path)
 
 
@@ -60,7 +62,8 @@ def replay_tracks_to_log(spark: SparkSession, tables: str, partitions: int = 8)
     """Load track files, order each vehicle's rows by time and publish every row."""
     out = new_run_dir(spark, "replay_tracks_to_log")
     files = track_files_of(spark, tables)
-    overwrite(tracks.track_rejects(files), f"{out}/track_rejects")
-    ordered = overwrite(tracks.order_by_time(files), f"{out}/ordered")
+    lines = overwrite(tracks.parse_lines(files), f"{out}/lines")
+    overwrite(lines.filter(~F.col("accepted")).select("path", "line_no", "line"), f"{out}/track_rejects")
+    ordered = overwrite(tracks.rank_accepted(lines), f"{out}/ordered")
     encoded = msg.encode_messages(ordered)
     return TableLog(f"{out}/log", partitions=partitions).publish(encoded, dense_seq=True)

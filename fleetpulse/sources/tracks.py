@@ -143,14 +143,20 @@ def track_rejects(files: DataFrame) -> DataFrame:
     return parse_lines(files).filter(~F.col("accepted")).select("path", "line_no", "line")
 
 
-def order_by_time(files: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
+def order_by_time(files: DataFrame, cfg: FleetConfig = DEFAULT, staging: str | None = None) -> DataFrame:
     """Accepted rows with ``seq``, each vehicle's 1-based rank by ``ts``, path and line.
 
     The rank is computed per vehicle in time chunks (see
     :func:`fleetpulse.operators.chunks.ranked`), so a vehicle with a very
-    large history is not sorted by a single task.
+    large history is not sorted by a single task.  Ranking reads its input
+    twice; with ``staging`` the accepted rows are written there first, so
+    the files are parsed once.
     """
-    merged = merge_tracks(files).withColumn("_pos", epoch_seconds_ntz(F.col("ts")))
+    merged = merge_tracks(files)
+    if staging is not None:
+        merged.write.mode("overwrite").parquet(staging)
+        merged = files.sparkSession.read.schema(merged.schema).parquet(staging)
+    merged = merged.withColumn("_pos", epoch_seconds_ntz(F.col("ts")))
     out = ranked(
         merged,
         ["taxi_id"],
@@ -162,6 +168,20 @@ def order_by_time(files: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
     return out.select("taxi_id", "seq", "ts", "longitude", "latitude", "path", "line_no")
 
 
+def rank_accepted(lines: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Rank the accepted rows of parsed lines (see :func:`parse_lines`) like :func:`order_by_time`."""
+    accepted = lines.filter(F.col("accepted")).withColumn("_pos", epoch_seconds_ntz(F.col("ts")))
+    out = ranked(
+        accepted,
+        ["taxi_id"],
+        F.col("_pos"),
+        [F.col("_pos"), F.col("path"), F.col("line_no")],
+        name="seq",
+        cfg=cfg,
+    )
+    return out.select("taxi_id", "seq", "ts", "longitude", "latitude", "path", "line_no")
+
+
 def track_file_report(files: DataFrame) -> DataFrame:
     """One row per ``.txt`` file: line counts and the time range of accepted rows.
 
