@@ -30,5 +30,10 @@ def epoch_seconds_ntz(ts: Column) -> Column:
 
 
 def format_ts(ts: Column) -> Column:
-    """Render a zoneless timestamp as ``yyyy-MM-dd HH:mm:ss``."""
-    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
+    """Render a zoneless timestamp as ``yyyy-MM-dd HH:mm:ss`` (fractions of a second dropped).
+
+    The text comes from the zoneless cast rather than ``date_format``, which
+    would pass through the session time zone and move wall-clock times that
+    do not exist in that zone (a spring-forward hour).
+    """
+    return F.substring(ts.cast("timestamp_ntz").cast("string"), 1, 19)
