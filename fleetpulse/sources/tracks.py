@@ -149,23 +149,14 @@ def order_by_time(files: DataFrame, cfg: FleetConfig = DEFAULT, staging: str | N
     The rank is computed per vehicle in time chunks (see
     :func:`fleetpulse.operators.chunks.ranked`), so a vehicle with a very
     large history is not sorted by a single task.  Ranking reads its input
-    twice; with ``staging`` the accepted rows are written there first, so
+    twice; with ``staging`` the parsed lines are written there first, so
     the files are parsed once.
     """
-    merged = merge_tracks(files)
+    lines = parse_lines(files)
     if staging is not None:
-        merged.write.mode("overwrite").parquet(staging)
-        merged = files.sparkSession.read.schema(merged.schema).parquet(staging)
-    merged = merged.withColumn("_pos", epoch_seconds_ntz(F.col("ts")))
-    out = ranked(
-        merged,
-        ["taxi_id"],
-        F.col("_pos"),
-        [F.col("_pos"), F.col("path"), F.col("line_no")],
-        name="seq",
-        cfg=cfg,
-    )
-    return out.select("taxi_id", "seq", "ts", "longitude", "latitude", "path", "line_no")
+        lines.write.mode("overwrite").parquet(staging)
+        lines = files.sparkSession.read.schema(lines.schema).parquet(staging)
+    return rank_accepted(lines, cfg)
 
 
 def rank_accepted(lines: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
