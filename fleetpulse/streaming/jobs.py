@@ -249,9 +249,10 @@ class ServingWriter:
     def __init__(self, out: str, key_cols: list[str], id_col: str = "seq", cfg: FleetConfig = DEFAULT):
         self.out, self.key_cols, self.id_col, self.cfg = out, key_cols, id_col, cfg
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def __call__(self, batch: DataFrame, batch_id: int, stored: bool = False) -> None:
+        """``stored`` says that ``batch`` is already the stored ``enriched/batch_id=N`` table."""
         spark = batch.sparkSession
-        rows = _replace(batch, f"{self.out}/enriched/batch_id={batch_id}")
+        rows = batch if stored else _replace(batch, f"{self.out}/enriched/batch_id={batch_id}")
         batch_alerts = _replace(alerts.alert_messages(rows, self.cfg), f"{self.out}/alerts/batch_id={batch_id}")
         _replace(alerts.labelled(batch_alerts), f"{self.out}/alert_log/batch_id={batch_id}")
         prev = _latest_before(spark, f"{self.out}/summary", batch_id, SUMMARY_STATE)
@@ -287,9 +288,9 @@ class PingMonitorWriter:
             pings = pings.join(done, "taxi_id", "left").filter(
                 F.col("_done").isNull() | (F.col("seq") > F.col("_done"))
             ).drop("_done")
-        rows = _replace(trajectory(pings, self.cfg, state), f"{self.out}/trajectory/batch_id={batch_id}")
+        rows = _replace(trajectory(pings, self.cfg, state), f"{self.out}/enriched/batch_id={batch_id}")
         next_state(rows, state).write.mode("overwrite").parquet(version_path(f"{self.out}/state", batch_id))
-        self.serving(rows.select("taxi_id", "seq", *[c for c in ENRICHED_COLUMNS if c not in ("taxi_id", "seq")], "speed_samples", "speed_sum"), batch_id)
+        self.serving(rows, batch_id, stored=True)
 
 
 def monitor_pings(stream: DataFrame, out: str, checkpoint: str, cfg: FleetConfig = DEFAULT, available_now: bool = True) -> StreamingQuery:
