@@ -159,6 +159,12 @@ def ranked(
 
     ``order`` must start with ``position`` (ascending) and break every tie,
     so that the numbering is deterministic and survives task retries.
+
+    A hot key's chunks are ranges of ``position`` sized for about
+    ``chunk_rows`` rows at the key's average rate.  When the position is
+    unique per key (a sequence number) that is also an upper bound; for a
+    position that repeats (a time in seconds), a burst far above the key's
+    average rate lands in one chunk.
     """
     plan = plan_chunks(df, keys, position, cfg)
     chunked = plan.apply(df)
