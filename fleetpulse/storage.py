@@ -77,6 +77,33 @@ def complete_versions(spark: SparkSession, folder: str, prefix: str = "v=") -> l
     return sorted(out)
 
 
+def delete_tree(spark: SparkSession, path: str) -> None:
+    """Remove a folder this process wrote earlier in the same run."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
+class VersionRetention:
+    """Keeps the newest ``keep`` versions that this writer itself wrote in this run.
+
+    Versions written by earlier runs are never touched; readers use the
+    newest complete version, and a rerun of batch ``N`` needs only versions
+    below ``N`` that are still kept.
+    """
+
+    def __init__(self, keep: int = 3):
+        self.keep = keep
+        self.written: list[str] = []
+
+    def wrote(self, spark: SparkSession, path: str) -> None:
+        if path in self.written:
+            return
+        self.written.append(path)
+        while len(self.written) > self.keep:
+            delete_tree(spark, self.written.pop(0))
+
+
 def version_path(folder: str, version: int, prefix: str = "v=") -> str:
     """Folder of one version of a versioned table."""
     return f"{folder}/{prefix}{version:012d}"

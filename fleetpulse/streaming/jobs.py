@@ -22,7 +22,7 @@ from fleetpulse.operators.trajectory import next_state, trajectory
 from fleetpulse.schemas import ENRICHED_COLUMNS, MESSAGES, PING_COLUMNS, PINGS, TRACK_FILES, TRAJECTORY_STATE
 from fleetpulse.sources import messages as msg
 from fleetpulse.sources import tracks
-from fleetpulse.storage import complete_versions, is_dir, new_run_dir, version_path
+from fleetpulse.storage import VersionRetention, complete_versions, is_dir, new_run_dir, version_path
 from fleetpulse.streaming.state import STATE_SCHEMA, TRAJECTORY_FIELDS, make_advance
 
 # --- sources --------------------------------------------------------------------------
@@ -248,6 +248,7 @@ class ServingWriter:
 
     def __init__(self, out: str, key_cols: list[str], id_col: str = "seq", cfg: FleetConfig = DEFAULT):
         self.out, self.key_cols, self.id_col, self.cfg = out, key_cols, id_col, cfg
+        self.retention = VersionRetention()
 
     def __call__(self, batch: DataFrame, batch_id: int, stored: bool = False) -> None:
         """``stored`` says that ``batch`` is already the stored ``enriched/batch_id=N`` table."""
@@ -257,7 +258,9 @@ class ServingWriter:
         _replace(alerts.labelled(batch_alerts), f"{self.out}/alert_log/batch_id={batch_id}")
         prev = _latest_before(spark, f"{self.out}/summary", batch_id, SUMMARY_STATE)
         merged = merge_summary(prev, _batch_summary(rows, self.key_cols, self.id_col, self.cfg))
-        merged.write.mode("overwrite").parquet(version_path(f"{self.out}/summary", batch_id))
+        target = version_path(f"{self.out}/summary", batch_id)
+        merged.write.mode("overwrite").parquet(target)
+        self.retention.wrote(spark, target)
 
 
 class PingMonitorWriter:
@@ -276,6 +279,7 @@ class PingMonitorWriter:
     def __init__(self, out: str, cfg: FleetConfig = DEFAULT):
         self.out, self.cfg = out, cfg
         self.serving = ServingWriter(out, ["seq"], "seq", cfg)
+        self.retention = VersionRetention()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -289,7 +293,9 @@ class PingMonitorWriter:
                 F.col("_done").isNull() | (F.col("seq") > F.col("_done"))
             ).drop("_done")
         rows = _replace(trajectory(pings, self.cfg, state), f"{self.out}/enriched/batch_id={batch_id}")
-        next_state(rows, state).write.mode("overwrite").parquet(version_path(f"{self.out}/state", batch_id))
+        target = version_path(f"{self.out}/state", batch_id)
+        next_state(rows, state).write.mode("overwrite").parquet(target)
+        self.retention.wrote(spark, target)
         self.serving(rows, batch_id, stored=True)
 
 

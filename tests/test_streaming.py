@@ -137,3 +137,18 @@ def test_track_drops_stream_equals_batch(spark, odd, scratch):
     merged = tracks.merge_tracks(files).join(files.select("path", "modified_at"), "path").withColumn("_pos", F.unix_micros("modified_at"))
     exp = ranked(merged, ["taxi_id"], F.col("_pos"), [F.col("_pos"), F.col("path"), F.col("line_no")], "seq")
     assert_same(got, exp.select(*got.columns).toPandas(), ["taxi_id", "seq"])
+
+
+def test_writer_keeps_only_its_newest_versions(spark, odd, scratch):
+    from fleetpulse.storage import complete_versions
+
+    pings = read_pings(spark, f"{odd}/pings.parquet")
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    _drop_files(pings, landing, 5, "seq")
+    out = f"{scratch}/views"
+    jobs._run(jobs.monitor_pings(_ping_stream(spark, landing), out, f"{scratch}/ckpt"))
+    assert complete_versions(spark, f"{out}/summary") == [2, 3, 4]
+    assert complete_versions(spark, f"{out}/state") == [2, 3, 4]
+    summary = jobs.summary_view(jobs.read_latest(spark, f"{out}/summary", jobs.SUMMARY_STATE))
+    assert_same(summary, views.taxi_summary(trajectory(pings)).toPandas(), ["taxi_id"])
