@@ -106,3 +106,11 @@ def test_batch_core_has_one_exchange_and_no_python(spark, sf001):
     plan = trajectory(read_pings(spark, f"{sf001}/pings.parquet"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
     assert plan.count("Exchange") == 1, plan
+
+
+def test_split_vehicles_reuse_the_data_shuffle(spark, sf001):
+    traj = trajectory(read_pings(spark, f"{sf001}/pings.parquet"), FleetConfig(chunk_rows=2000))
+    traj.collect()
+    plan = traj._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final, final
