@@ -114,3 +114,24 @@ def test_split_vehicles_reuse_the_data_shuffle(spark, sf001):
     plan = traj._jdf.queryExecution().executedPlan().toString()
     final = plan.split("== Initial Plan ==")[0]
     assert "ReusedExchange" in final, final
+
+
+def test_fleet_views_on_empty_input(spark):
+    import json
+
+    empty = spark.createDataFrame([], PINGS)
+    traj = trajectory(empty)
+    assert views.approx_fleet_size(empty).first().taxis_estimate == 0.0
+    assert views.fleet_distance(traj).first().total_distance == 0.0
+    assert views.speeding_count(traj).first().incidents == 0
+    assert views.zone_count(traj, "violation").first().incidents == 0
+    assert tuple(views.clean_fleet_distance(traj).first()) == (0.0, 0.0, 0.0)
+    assert alerts.notification_feed(traj).count() == 0
+    payload = json.loads(views.dashboard_payload(views.dashboard_from_summary(views.taxi_summary(traj))).first().payload)
+    assert payload == {
+        "currently_driving": 0,
+        "total_distance": 0.0,
+        "area_violations": [],
+        "speeding_incidents": [],
+        "leaving_area_warnings": [],
+    }
