@@ -1,0 +1 @@
+"""DataFrame operators: the ordered per-vehicle pass, alerts, serving views and skew-safe ranking."""
