@@ -20,4 +20,12 @@ def held_out(doc_id: Column) -> Column:
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written below the shared checkpoint folder and read back, so that later steps never recompute it."""
-    return overwrite(df, f"{new_run_dir(df.sparkSession, name)}")
+    return overwrite(df, new_run_dir(df.sparkSession, name))
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -153,6 +153,12 @@ def pack(
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInPandas(packed, PIECES)
 
 
+def tokenizer_text(file: str) -> str:
+    """The JSON text of a tokenizer file, which is sent to the tasks, so that only the Spark driver needs the file."""
+    with open(file, encoding="utf-8") as f:
+        return f.read()
+
+
 def pack_documents(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Where every piece of every document lies, with a checksum of its token IDs.
 
@@ -163,6 +169,5 @@ def pack_documents(spark: SparkSession, tables_dir: str, tokenizer_file: str | N
 
 def placed(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """:func:`pack` with the IDs of each piece summed up as ``ids_crc32``."""
-    with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
-        pieces = pack(docs, f.read())
+    pieces = pack(docs, tokenizer_text(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
