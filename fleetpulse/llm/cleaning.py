@@ -41,7 +41,7 @@ def bad_line(line: Column) -> Column:
     ``|`` for every third word, or one or two words without an end mark.  Boilerplate: a known notice in a line of up
     to 30 words.
     """
-    n = F.size(words(line))
+    n = _count(line, " ") + 1
     return (
         (10 * _count(line, SYMBOLS) > F.length(_without(line, SPACE)))
         | ((F.regexp_count(line, F.lit("[!?]{2,}")) >= 2) & (3 * F.regexp_count(line, F.lit("[!?]{2,}")) >= n))

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.common import stored, table
+from fleetpulse.llm.common import small_batches, stored, table
 
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 SENTENCE = re.compile(r"[^.!?\n]*\w[^.!?\n]*")
@@ -30,7 +30,7 @@ class Features(dict):
     Case and punctuation around a word don't count.  Spellings seen before are kept, ``most`` of them.
     """
 
-    def __init__(self, vocabulary: dict[str, int], most: int = 500_000):
+    def __init__(self, vocabulary: dict[str, int], most: int = 200_000):
         super().__init__()
         self.vocabulary, self.most = vocabulary, most
 
@@ -217,7 +217,7 @@ def _search(docs: DataFrame, block: list[tuple], least_cosine: float, least_over
     bench = index(docs, pd.DataFrame(block, columns=["item_id", "text", "answer"]), vocabulary)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small_batches(batches):
             numbers = [np.frombuffer(w, np.int32) for w in batch["words"]]
             best: dict[tuple[int, int], tuple] = {}
             for d, i, at, cosine in candidates(numbers, bench, step, least_cosine):

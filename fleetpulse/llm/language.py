@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.common import held_out, table
+from fleetpulse.llm.common import held_out, small_batches, table
 
 #: The language of texts without letters.
 UNDETERMINED = "und"
@@ -67,7 +67,7 @@ def learn(docs: DataFrame, text: str = "text", lang: str = "lang", size: int = 4
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small_batches(batches):
             for name, texts in batch.groupby("lang")["text"]:
                 grams, n = gram_counts("\n".join(texts))
                 yield pd.DataFrame({"lang": name, "gram": grams, "n": n})

@@ -13,6 +13,7 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,23 +32,45 @@ PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id lon
 class WordEncoder(dict):
     """Token IDs of words as little-endian 32-bit bytes, kept for words seen before, ``most`` of them.
 
-    The tokenizer never joins text across white space, so a text's IDs are those of its words.
+    The tokenizer never joins text across white space, so a text's IDs are those of its words.  New words are encoded
+    many to a text, with a private character between them that marks where each one's IDs end.
     """
 
-    def __init__(self, tokenizer: str, most: int = 400_000):
+    MARK = "\ue000"
+
+    def __init__(self, tokenizer: str, most: int = 300_000):
         super().__init__()
         self.tokenizer, self.most = Tokenizer.from_str(tokenizer), most
+        self.mark = np.array(self.tokenizer.encode(self.MARK, add_special_tokens=False).ids, np.uint32)
 
     def texts(self, texts: list[str | None]) -> Iterator[bytes]:
-        for text in texts:
-            words = (text or "").split(" ") if SEPARATORS.search(text or "") else (text or "").split()
-            if new := list({w for w in words if w not in self}):
-                if len(self) + len(new) > self.most:
-                    self.clear()
-                    new = list(set(words))
-                for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    self[word] = np.array(found.ids, "<u4").tobytes()
-            yield b"".join(map(self.__getitem__, words))
+        for at in range(0, len(texts), 256):
+            split = [(t or "").split(" ") if SEPARATORS.search(t or "") else (t or "").split() for t in texts[at : at + 256]]
+            if len(self) > self.most:
+                self.clear()
+            self._learn(list({w for words in split for w in words if w not in self}))
+            yield from (b"".join(map(self.__getitem__, words)) for words in split)
+
+    def _learn(self, words: list[str]) -> None:
+        plain = [w for w in words if self.MARK not in w] if len(self.mark) else []
+        lines = [plain[i : i + 64] for i in range(0, len(plain), 64)]
+        joined = [f" {self.MARK} ".join([*line, ""]) for line in lines]
+        for line, found in zip(lines, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+            ids, n = np.array(found.ids, "<u4"), len(self.mark)
+            here = np.flatnonzero(ids[: len(ids) - n + 1] == self.mark[0])
+            ends = here[(ids[here[:, None] + np.arange(n)] == self.mark).all(1)].tolist()
+            raw, start = ids.tobytes(), 0
+            for word, end in zip(line, ends, strict=True):
+                self[word] = raw[4 * start : 4 * end]
+                start = end + n
+        for word in words if not plain else [w for w in words if self.MARK in w]:
+            self[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+
+@lru_cache(maxsize=1)
+def encoder(tokenizer: str) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs."""
+    return WordEncoder(tokenizer)
 
 
 def combinations(counts: np.ndarray, window: int, common: int = 8) -> np.ndarray:
@@ -120,10 +143,8 @@ def pack(
     document; null and empty texts are that one token.  ``ids`` holds unsigned 32-bit integers, little-endian.  Each
     row is packed, repeated ones too.  ``buffer_tokens`` bounds the tokens that a task holds, plus one document.
     """
-    encoder = []
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder.append(WordEncoder(tokenizer))
         end, held, names, size = np.array([end_id], "<u4").tobytes(), [], [], 0
         number = TaskContext.get().partitionId() << 40
 
@@ -140,7 +161,7 @@ def pack(
             return pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]).astype({"doc_id": "Int64"})
 
         for batch in batches:
-            for name, ids in zip(batch["doc_id"], encoder[-1].texts(batch["text"])):
+            for name, ids in zip(batch["doc_id"], encoder(tokenizer).texts(batch["text"].tolist())):
                 held.append(ids + end)
                 names.append(None if pd.isna(name) else int(name))
                 size += len(held[-1]) // 4

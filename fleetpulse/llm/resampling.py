@@ -22,7 +22,7 @@ from fleetpulse.llm.language_models import target_sample
 class Buckets(dict):
     """64-bit hash of each word, kept for words seen before, ``most`` of them."""
 
-    def __init__(self, size: int, most: int = 500_000):
+    def __init__(self, size: int, most: int = 200_000):
         super().__init__()
         self.size, self.most = np.uint64(size), most
 

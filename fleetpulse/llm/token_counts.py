@@ -33,7 +33,7 @@ def vocabulary(model_file: str) -> list[tuple[str, float]]:
 class WordCounter(dict):
     """Number of pieces of each word, its leading space mark included; ``most`` words are kept."""
 
-    def __init__(self, pieces: list[tuple[str, float]], most: int = 1_000_000):
+    def __init__(self, pieces: list[tuple[str, float]], most: int = 300_000):
         super().__init__()
         self.automaton, self.most = ahocorasick.Automaton(), most
         for piece, score in pieces:

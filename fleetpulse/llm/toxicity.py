@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.common import held_out, stored, table
+from fleetpulse.llm.common import held_out, small_batches, stored, table
 
 #: Opens both dictionaries and every window.  A block that barely shrinks is stored raw; this shared run of bytes
 #: keeps all blocks compressed, so that each single match shows in the length.
@@ -104,7 +104,7 @@ def learn(
         return ToxicityModel(b"", b"", (0.0,) * 9, (1.0,) * 9, (_logit(share), *(0.0,) * 9), window_words)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small_batches(batches):
             seen = {0: Counter(), 1: Counter()}
             for t, y in zip(batch["text"], batch["toxic"], strict=True):
                 seen[y].update(set(words(t)))
