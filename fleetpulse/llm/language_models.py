@@ -67,7 +67,7 @@ def cross_entropy_difference(
     listed = stored(_most_frequent(words, vocabulary_size), "model-vocabulary")
     totals = words.agg(*(F.sum(m).alias(m) for m in MODELS)).first().asDict()
     known = listed.agg(*(F.sum(m).alias(m) for m in MODELS)).first().asDict()
-    size = vocabulary_size + 1
+    size = listed.count() + 1
     totals, known = ({m: float(x[m] or 0) for m in MODELS} for x in (totals, known))
     beneath = lambda m: "background" + m[-2:]
 
