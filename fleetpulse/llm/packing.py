@@ -26,31 +26,42 @@ from fleetpulse.llm.common import table
 
 #: str.split takes these for white space, the tokenizer doesn't.
 SEPARATORS = re.compile("[\x1c-\x1f]")
+#: Texts without these have the same IDs in lower case: marks that join letters, the sigma of word ends, special tokens.
+CASED = re.compile("[\u0300-\u036f\u1ab0-\u1aff\u1dc0-\u1dff\u20d0-\u20ff\ufe20-\ufe2f\u03a3]|<\\|")
+#: Full stops and commas at a word's end are tokens of their own.
+END_MARKS = re.compile(r"(?<=[^\W_])([.,]+)(?=\s|$)")
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
 class WordEncoder(dict):
     """Token IDs of words as little-endian 32-bit bytes, kept for words seen before, ``most`` of them.
 
-    The tokenizer never joins text across white space, so a text's IDs are those of its words.  New words are encoded
-    many to a text, with a private character between them that marks where each one's IDs end.
+    The tokenizer ignores case and never joins text across white space, so a text's IDs are those of its words.  New
+    words are encoded many to a text, with a private character between them that marks where each one's IDs end.
     """
 
     MARK = "\ue000"
 
-    def __init__(self, tokenizer: str, most: int = 300_000):
+    def __init__(self, tokenizer: str, most: int = 600_000):
         super().__init__()
         self.tokenizer, self.most = Tokenizer.from_str(tokenizer), most
         self.mark = np.array(self.tokenizer.encode(self.MARK, add_special_tokens=False).ids, np.uint32)
 
     def texts(self, texts: list[str | None]) -> Iterator[bytes]:
         for at in range(0, len(texts), 256):
-            split = [(t or "").split(" ") if SEPARATORS.search(t or "") else (t or "").split() for t in texts[at : at + 256]]
+            split = [self.words(t or "") for t in texts[at : at + 256]]
             if len(self) > self.most:
                 self.clear()
             self._learn(list({w for words in split for w in words if w not in self}))
             yield from (b"".join(map(self.__getitem__, words)) for words in split)
 
+    @staticmethod
+    def words(text: str) -> list[str]:
+        """Parts of a text whose IDs, one after the other, are the text's."""
+        if SEPARATORS.search(text):
+            return text.split(" ")
+        return text.split() if CASED.search(text) else END_MARKS.sub(r" \1", text.lower()).split()
+
     def _learn(self, words: list[str]) -> None:
         plain = [w for w in words if self.MARK not in w] if len(self.mark) else []
         lines = [plain[i : i + 64] for i in range(0, len(plain), 64)]
