@@ -57,7 +57,13 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     text = F.col("value").cast("string")
     utf8 = F.coalesce(F.is_valid_utf8(text), F.lit(False))
-    parsed = _once(messages, F.when(utf8, F.try_parse_json(text)), "_j")
+    # The parser stops after the first value.  As the first of two elements, the payload must end where it should:
+    # whatever follows the object breaks the array or moves the checksum away from the second place.
+    checksum = F.md5("value")
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), checksum, F.lit('"]')))
+    parsed = _once(messages, F.when(utf8, pair), "_p")
+    whole = F.try_variant_get("_p", "$[1]", "string") == checksum
+    parsed = _once(parsed, F.when(whole, F.try_variant_get("_p", "$[0]", "variant")), "_j")
     j = F.col("_j")
     typed = F.struct(
         _string_field(j, "taxi_id").alias("taxi_id"),

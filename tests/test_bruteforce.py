@@ -9,8 +9,8 @@ import pyarrow.parquet as pq
 
 from fleetpulse.plans import batch, ingest
 
-TIME = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
-PLAIN = re.compile(r"^[+-]?[0-9]+(\.[0-9]+)?$")
+TIME = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\Z")
+PLAIN = re.compile(r"^[+-]?[0-9]+(\.[0-9]+)?\Z")
 
 
 def _time(text):
