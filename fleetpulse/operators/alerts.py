@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from fleetpulse.config import DEFAULT, FleetConfig
 from fleetpulse.functions.text import speeding_message, violation_message, warning_message
-from fleetpulse.functions.time import epoch_seconds_ntz
 from fleetpulse.operators.chunks import ranked
+from fleetpulse.storage import overwrite
 
 SPEEDING_LABEL = "Speeding Notification"
 LEAVING_AREA_LABEL = "Leaving Area Notification"
@@ -104,24 +104,21 @@ def violation_messages(zoned: DataFrame) -> DataFrame:
 def notification_feed(traj: DataFrame, cfg: FleetConfig = DEFAULT, staging: str | None = None) -> DataFrame:
     """The speeding feed, newest first, numbered from 1 and never trimmed.
 
-    Ordered by ``ts`` descending, then ``taxi_id`` ascending (byte order),
-    then ``seq`` descending.  The numbering is a global rank computed in time
-    chunks (see :func:`fleetpulse.operators.chunks.ranked`), so the feed is
-    never funnelled through one task.  Ranking reads its input twice (once
-    to size the chunks); with ``staging`` the speeding events are written
-    there first, so the trajectory behind them is computed once.
+    See :func:`number_feed`.  With ``staging`` the speeding events are written
+    there first, so that numbering doesn't compute the trajectory twice.
     """
-    events = speeding_events(traj, cfg).withColumn("message", speeding_message(F.col("taxi_id"), F.col("speed_kmh")))
+    events = speeding_events(traj, cfg)
     if staging is not None:
-        events.write.mode("overwrite").parquet(staging)
-        events = traj.sparkSession.read.schema(events.schema).parquet(staging)
-    newest_first = -epoch_seconds_ntz(F.col("ts"))
-    out = ranked(
-        events.withColumn("_pos", newest_first),
-        [],
-        F.col("_pos"),
-        [F.col("_pos"), F.col("ts").desc(), F.col("taxi_id").asc(), F.col("seq").desc()],
-        name="position",
-        cfg=cfg,
-    )
-    return out.select("position", "taxi_id", "seq", "ts", "speed_kmh", "message")
+        events = overwrite(events, staging)
+    return number_feed(events, cfg)
+
+
+def number_feed(events: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Speeding events with their text, numbered from 1.
+
+    Ordered by ``ts`` descending, then ``taxi_id`` ascending (byte order),
+    then ``seq`` descending; a long feed is never funnelled through one task.
+    """
+    out = ranked(events, [], [F.col("ts").desc(), F.col("taxi_id").asc(), F.col("seq").desc()], name="position", cfg=cfg)
+    message = speeding_message(F.col("taxi_id"), F.col("speed_kmh")).alias("message")
+    return out.select("position", "taxi_id", "seq", "ts", "speed_kmh", message)

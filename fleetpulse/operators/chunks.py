@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.config import DEFAULT, FleetConfig
-from fleetpulse.storage import new_run_dir
+from fleetpulse.storage import new_run_dir, overwrite
 
 CHUNK = "_chunk"
 HOT = "_hot"
@@ -45,8 +45,6 @@ class ChunkPlan:
     max_chunks: int
     broadcast_hot: bool
     limit: int
-    global_lo: int | None = None
-    global_span: int | None = None
     inline_ids: list | None = None
     fixed_span: int | None = None
 
@@ -64,9 +62,6 @@ class ChunkPlan:
         """Add ``_chunk`` (0 for keys that are not split) and ``_hot`` to ``df``."""
         if not self.split:
             return df.withColumn(CHUNK, F.lit(0).cast("long")).withColumn(HOT, F.lit(False))
-        if not self.keys:
-            chunk = F.floor((self.position - F.lit(self.global_lo)) / F.lit(self.global_span)).cast("long")
-            return df.withColumn(CHUNK, chunk).withColumn(HOT, F.lit(True))
         if self.inline_ids is not None:
             hot = F.col(self.keys[0]).isin(self.inline_ids)
             chunk = F.when(hot, F.floor(self.position / F.lit(self.fixed_span))).otherwise(F.lit(0))
@@ -105,13 +100,6 @@ def plan_chunks(
     )
     span = F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(target) / F.col("_n"))).cast("long")
     hot = stats.filter(F.col("_n") > target).withColumn("_span", span)
-    if not keys:
-        row = hot.select("_lo", "_span", (F.floor((F.col("_hi") - F.col("_lo")) / F.col("_span")) + 1).alias("_c")).first()
-        if row is None:
-            return ChunkPlan(keys, position, None, 0, 0, False, cfg.max_broadcast_rows)
-        return ChunkPlan(
-            keys, position, None, 1, int(row["_c"]), False, cfg.max_broadcast_rows, int(row["_lo"]), int(row["_span"])
-        )
     summary = hot.agg(
         F.count(F.lit(1)).alias("hot_keys"),
         F.sum(F.floor((F.col("_hi") - F.col("_lo")) / F.col("_span")) + 1).alias("chunks"),
@@ -147,37 +135,46 @@ def plan_chunks(
     )
 
 
-def ranked(
-    df: DataFrame,
-    keys: list[str],
-    position: Column,
-    order: list[Column],
-    name: str = "rank",
-    cfg: FleetConfig = DEFAULT,
-) -> DataFrame:
+def ranked(df: DataFrame, keys: list[str], order: list[Column], name: str = "rank", cfg: FleetConfig = DEFAULT) -> DataFrame:
     """``row_number()`` over ``partitionBy(keys).orderBy(order)`` without hot-key tasks.
 
-    ``order`` must start with ``position`` (ascending) and break every tie,
-    so that the numbering is deterministic and survives task retries.
-
-    A hot key's chunks are ranges of ``position`` sized for about
-    ``chunk_rows`` rows at the key's average rate.  When the position is
-    unique per key (a sequence number) that is also an upper bound; for a
-    position that repeats (a time in seconds), a burst far above the key's
-    average rate lands in one chunk.
+    ``order`` must break every tie, so that the numbering survives task
+    retries.  When a key has more than ``chunk_rows`` rows, all rows are range
+    partitioned by key and order, about ``chunk_rows`` to a range however the
+    values are spread, and stored with their range's number; each range then
+    continues the count of the ranges before it.
     """
-    plan = plan_chunks(df, keys, position, cfg)
-    chunked = plan.apply(df)
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n").alias("most"), F.sum("n").alias("all")).first()
+    if (sizes["most"] or 0) <= cfg.chunk_rows:
+        return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long"))
+    ranges = -(-sizes["all"] // cfg.chunk_rows)
+    ranged = df.repartitionByRange(ranges, *keys, *order).withColumn(CHUNK, F.spark_partition_id())
+    ranged = overwrite(ranged, new_run_dir(df.sparkSession, "ranges"))
     within = F.row_number().over(Window.partitionBy(*keys, CHUNK).orderBy(*order))
-    numbered = chunked.withColumn("_rn", within)
-    if not plan.split:
-        return numbered.withColumn(name, F.col("_rn").cast("long")).drop("_rn", CHUNK, HOT)
-    counts = chunked.filter(F.col(HOT)).groupBy(*keys, CHUNK).agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = counts.select(*keys, CHUNK, F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_before"))
-    if plan.broadcast_carry:
-        carry = F.broadcast(carry)
-    out = numbered.join(carry, [*keys, CHUNK], "left")
-    return out.withColumn(name, (F.col("_rn") + F.coalesce(F.col("_before"), F.lit(0))).cast("long")).drop(
-        "_rn", "_before", CHUNK, HOT
-    )
+    counts = ranged.groupBy(*keys, CHUNK).agg(F.count(F.lit(1)).alias("_n"))
+    starts = counts.select(*keys, CHUNK, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    out = ranged.withColumn("_rn", within).join(starts, [*keys, CHUNK])
+    return out.withColumn(name, F.col("_rn") + F.col("_before")).drop("_rn", "_before", CHUNK)
+
+
+def greatest_before(
+    df: DataFrame, keys: list[str], position: str, value: Column, name: str, cfg: FleetConfig = DEFAULT
+) -> DataFrame:
+    """``df`` with column ``name``: the greatest ``value`` of the key's rows at smaller positions, null if none.
+
+    ``position`` (a long column) never repeats within a key.  Hot keys are
+    split, and each chunk takes over the greatest value of the chunks before.
+    """
+    plan = plan_chunks(df, keys, F.col(position), cfg, unique_position=True)
+    chunked = plan.apply(df).withColumn("_value", value)
+    before = Window.partitionBy(*keys, CHUNK).orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
+    out = chunked.withColumn(name, F.max("_value").over(before))
+    if plan.split:
+        tops = chunked.filter(F.col(HOT)).groupBy(*keys, CHUNK).agg(F.max("_value").alias("_top"))
+        earlier = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+        carry = tops.select(*keys, CHUNK, F.max("_top").over(earlier).alias("_carried"))
+        if plan.broadcast_carry:
+            carry = F.broadcast(carry)
+        out = out.join(carry, [*keys, CHUNK], "left").withColumn(name, F.greatest(name, "_carried")).drop("_carried")
+    return out.drop("_value", CHUNK, HOT)

@@ -25,8 +25,9 @@ from fleetpulse.schemas import ENRICHED_COLUMNS, PING_COLUMNS
 
 # Running sums are accumulated as exact decimals: decimal addition is
 # associative, so a vehicle split into chunks gets exactly the totals of a
-# single pass, and a running distance never decreases.
-EXACT = "decimal(38,18)"
+# single pass, and a running distance never decreases.  The width leaves room
+# for sums, so that Spark never trims digits of one.
+EXACT = "decimal(30,15)"
 
 FIRST = "first"
 NON_INCREASING = "non_increasing_time"
@@ -81,7 +82,7 @@ def _carry(summary: DataFrame, cfg: FleetConfig) -> DataFrame:
     """Per-(vehicle, chunk) values carried in from all earlier chunks.
 
     ``summary`` has one row per chunk with its first and last ping and the
-    sums over the legs inside the chunk; a state row (chunk -1) stands for
+    sums over the legs inside the chunk; a state row (chunk null) stands for
     everything processed before.  The leg that crosses into a chunk is
     computed here from the previous chunk's last ping.
     """
@@ -113,26 +114,30 @@ def _carry(summary: DataFrame, cfg: FleetConfig) -> DataFrame:
         _exact(F.coalesce(F.sum(chunk_km).over(before), zero)).alias("_base_km"),
         F.coalesce(F.sum(chunk_n).over(before), F.lit(0)).cast("long").alias("_base_n"),
         _exact(F.coalesce(F.sum(chunk_sum).over(before), zero)).alias("_base_sum"),
-    ).filter(F.col(CHUNK) >= 0)
+    ).filter(F.col(CHUNK).isNotNull())
 
 
-def trajectory(pings: DataFrame, cfg: FleetConfig = DEFAULT, state: DataFrame | None = None) -> DataFrame:
+def trajectory(
+    pings: DataFrame, cfg: FleetConfig = DEFAULT, state: DataFrame | None = None, position: str | None = None
+) -> DataFrame:
     """The full per-ping trajectory table.
 
     Input: ``taxi_id, seq, ts, longitude, latitude``; copies of a report
     (equal ``taxi_id`` and ``seq``) are collapsed and reports without a
-    vehicle ID are left out.  ``state``, when given, is
-    a ``TRAJECTORY_STATE`` table of what earlier rounds left per vehicle; all
-    pings must then be newer than the state's ``last_seq``.
+    vehicle ID are left out.  ``state``, when given, is what earlier rounds
+    left per vehicle (see :func:`totals`); all pings must then be newer than
+    the state's ``last_seq``.  ``seq`` may be a struct, compared field by
+    field; ``position`` then names its leading field, a long.
 
     Output, one row per distinct ``(taxi_id, seq)``: the ping, ``prev_seq,
     prev_ts, prev_longitude, prev_latitude, elapsed_s, leg_km,
     raw_speed_kmh, leg_status, speed_kmh, avg_speed_kmh, speed_samples,
-    speed_sum, total_km, center_km, zone``.
+    speed_sum, exact_km, total_km, center_km, zone``.  ``speed_sum`` and
+    ``exact_km`` are the exact running sums that a later round continues.
     """
     # A report without a vehicle ID cannot form legs.
     base = pings.select(*PING_COLUMNS).filter(F.col("taxi_id").isNotNull())
-    plan = plan_chunks(base, ["taxi_id"], F.col("seq"), cfg, unique_position=True)
+    plan = plan_chunks(base, ["taxi_id"], F.col(position or "seq"), cfg, unique_position=position is None)
     chunked = plan.apply(base)
     w = Window.partitionBy("taxi_id", CHUNK).orderBy("seq")
     lagged = chunked.select(
@@ -178,11 +183,11 @@ def trajectory(pings: DataFrame, cfg: FleetConfig = DEFAULT, state: DataFrame |
             _exact(F.sum(_exact(F.col("speed_kmh")))).alias("_sum"),
         )
         if state is not None:
-            point = "struct<seq:bigint,ts:timestamp_ntz,longitude:double,latitude:double>"
+            point = summary.schema["_first"].dataType
             summary = summary.unionByName(
                 state.select(
                     "taxi_id",
-                    F.lit(-1).cast("long").alias(CHUNK),
+                    F.lit(None).cast("long").alias(CHUNK),
                     F.lit(None).cast(point).alias("_first"),
                     F.struct(
                         F.col("last_seq").alias("seq"),
@@ -226,9 +231,9 @@ def trajectory(pings: DataFrame, cfg: FleetConfig = DEFAULT, state: DataFrame |
     )
     out = legs.withColumns(
         {
-            "total_km": F.sum(km_term).over(run).cast("double"),
+            "exact_km": _exact(F.sum(km_term).over(run)),
             "speed_samples": F.sum(n_term).over(run).cast("long"),
-            "speed_sum": F.sum(sum_term).over(run).cast("double"),
+            "speed_sum": _exact(F.sum(sum_term).over(run)),
         }
     )
     return _finish(out, ok, cfg)
@@ -246,10 +251,11 @@ def _finish(out: DataFrame, ok: Column, cfg: FleetConfig) -> DataFrame:
         "raw_speed_kmh",
         "leg_status",
         "speed_kmh",
-        F.when(ok, F.col("speed_sum") / F.col("speed_samples")).alias("avg_speed_kmh"),
+        F.when(ok, F.col("speed_sum").cast("double") / F.col("speed_samples")).alias("avg_speed_kmh"),
         "speed_samples",
         "speed_sum",
-        "total_km",
+        "exact_km",
+        F.col("exact_km").cast("double").alias("total_km"),
     ]
     return with_zone(out.select(*cols), cfg)
 
@@ -277,28 +283,44 @@ def enriched(pings: DataFrame, cfg: FleetConfig = DEFAULT, state: DataFrame | No
     return trajectory(pings, cfg, state).select(*ENRICHED_COLUMNS)
 
 
-def next_state(trajectory_rows: DataFrame, state: DataFrame | None = None) -> DataFrame:
-    """Per-vehicle state after ``trajectory_rows``: the last ping and running totals.
+def totals(rows: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """What ``rows`` of a trajectory leave per vehicle: its last ping, running sums and alert counts.
 
-    Vehicles of ``state`` that have no new rows keep their old state.  The
-    aggregate is partial-then-final, so a busy vehicle is never one task.
+    The aggregate is partial-then-final, so a busy vehicle is never one task.
     """
-    last = trajectory_rows.groupBy("taxi_id").agg(
-        F.max_by(
-            F.struct(
-                F.col("seq").alias("last_seq"),
-                F.col("ts").alias("last_ts"),
-                F.col("longitude").alias("last_longitude"),
-                F.col("latitude").alias("last_latitude"),
-                "speed_samples",
-                "speed_sum",
-                "total_km",
-            ),
-            F.col("seq"),
-        ).alias("s")
+    ok = F.col("leg_status") == OK
+    last = {
+        "seq": "last_seq", "ts": "last_ts", "longitude": "last_longitude", "latitude": "last_latitude",
+        "speed_samples": "speed_samples", "speed_sum": "speed_sum", "exact_km": "total_km",
+    }
+    found = rows.groupBy("taxi_id").agg(
+        *(F.max_by(c, F.col("seq")).alias(name) for c, name in last.items()),
+        F.max_by("speed_kmh", F.when(ok, F.col("seq"))).alias("latest_speed_kmh"),
+        F.count(F.lit(1)).alias("pings"),
+        F.count_if(F.col("speed_kmh") > F.lit(cfg.speed_limit_kmh)).alias("speeding_legs"),
+        F.count_if(F.col("zone") == "warning").alias("warning_pings"),
+        F.count_if(F.col("zone") == "violation").alias("violation_pings"),
     )
-    new = last.select("taxi_id", "s.*")
+    return found.select("taxi_id", *last.values(), "latest_speed_kmh", *COUNTS)
+
+
+COUNTS = ("pings", "speeding_legs", "warning_pings", "violation_pings")
+
+
+def next_state(rows: DataFrame, state: DataFrame | None = None, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Per-vehicle state after ``rows``, which all come later than ``state``: counts add up, the rest is the newest."""
+    new = totals(rows, cfg)
     if state is None:
         return new
-    kept = state.join(new.select("taxi_id"), "taxi_id", "left_anti")
-    return new.unionByName(kept.select(*new.columns))
+    old, new = state.alias("old"), new.alias("new")
+    has_new = F.col("new.last_seq").isNotNull()
+
+    def merged(c: str) -> Column:
+        before, after = F.col(f"old.{c}"), F.col(f"new.{c}")
+        if c in COUNTS:
+            return (F.coalesce(before, F.lit(0)) + F.coalesce(after, F.lit(0))).alias(c)
+        if c == "latest_speed_kmh":
+            return F.coalesce(after, before).alias(c)
+        return F.when(has_new, after).otherwise(before).alias(c)
+
+    return old.join(new, "taxi_id", "full_outer").select("taxi_id", *(merged(c) for c in state.columns if c != "taxi_id"))

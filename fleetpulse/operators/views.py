@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 
 from fleetpulse.config import DEFAULT, FleetConfig
 from fleetpulse.operators.alerts import speeding_events
+from fleetpulse.operators.chunks import greatest_before
 from fleetpulse.operators.trajectory import OK
+from fleetpulse.schemas import SUMMARY_COLUMNS
 
 ZONES = ("inside", "warning", "violation")
 
 
 def latest_location(pings: DataFrame) -> DataFrame:
     """Each vehicle's last ping by arrival (greatest ``seq``), even a late or bad one."""
-    last = pings.groupBy("taxi_id").agg(
-        F.max_by(F.struct("seq", "ts", "latitude", "longitude"), F.col("seq")).alias("p")
-    )
-    return last.select("taxi_id", "p.seq", "p.ts", "p.latitude", "p.longitude")
+    last = (F.max_by(c, F.col("seq")).alias(c) for c in ("ts", "latitude", "longitude"))
+    return pings.groupBy("taxi_id").agg(F.max("seq").alias("seq"), *last)
 
 
 def seen_taxis(pings: DataFrame) -> DataFrame:
@@ -43,8 +43,7 @@ def approx_fleet_size(pings: DataFrame, rsd: float = 0.01) -> DataFrame:
 def latest_speed(traj: DataFrame) -> DataFrame:
     """Each vehicle's valid speed with the greatest ``seq``."""
     speeds = traj.filter(F.col("leg_status") == OK)
-    last = speeds.groupBy("taxi_id").agg(F.max_by(F.struct("seq", "speed_kmh"), F.col("seq")).alias("s"))
-    return last.select("taxi_id", "s.seq", "s.speed_kmh")
+    return speeds.groupBy("taxi_id").agg(F.max("seq").alias("seq"), F.max_by("speed_kmh", F.col("seq")).alias("speed_kmh"))
 
 
 def latest_avg_speed(traj: DataFrame) -> DataFrame:
@@ -133,29 +132,58 @@ def approx_speed_percentiles(traj: DataFrame, accuracy: int = 10000) -> DataFram
 def taxi_summary(traj: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
     """The per-vehicle serving summary in one aggregate over the trajectory table."""
     ok = F.col("leg_status") == OK
-    agg = traj.groupBy("taxi_id").agg(
+    last = {"ts": "last_ts", "latitude": "last_latitude", "longitude": "last_longitude"}
+    return traj.groupBy("taxi_id").agg(
         F.count(F.lit(1)).alias("pings"),
-        F.max_by(F.struct("seq", "ts", "latitude", "longitude", "total_km"), F.col("seq")).alias("last"),
+        F.max("seq").alias("last_seq"),
+        *(F.max_by(c, F.col("seq")).alias(name) for c, name in last.items()),
         F.max_by("speed_kmh", F.when(ok, F.col("seq"))).alias("latest_speed_kmh"),
         F.avg(F.when(ok, F.col("speed_kmh"))).alias("avg_speed_kmh"),
+        F.max_by("total_km", F.col("seq")).alias("total_km"),
+        F.count_if(F.col("speed_kmh") > F.lit(cfg.speed_limit_kmh)).alias("speeding_legs"),
+        F.count_if(F.col("zone") == "warning").alias("warning_pings"),
+        F.count_if(F.col("zone") == "violation").alias("violation_pings"),
+    ).select(*SUMMARY_COLUMNS)
+
+
+def hourly_activity(traj: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Vehicles, pings, distance and alerts of each clock hour that has a ping.
+
+    A ping counts, with the leg that ends at it, in the hour of its own
+    ``ts``.  Rows are first combined per vehicle and hour, so that vehicles
+    are counted without a distinct over pings.
+    """
+    hour = F.window("ts", "1 hour").getField("start").alias("hour")
+    sums = ("pings", "speeding_legs", "warning_pings", "violation_pings")
+    each = traj.groupBy(hour, "taxi_id").agg(
+        F.count(F.lit(1)).alias("pings"),
+        F.coalesce(F.sum("leg_km"), F.lit(0.0)).alias("km"),
         F.count_if(F.col("speed_kmh") > F.lit(cfg.speed_limit_kmh)).alias("speeding_legs"),
         F.count_if(F.col("zone") == "warning").alias("warning_pings"),
         F.count_if(F.col("zone") == "violation").alias("violation_pings"),
     )
-    return agg.select(
-        "taxi_id",
-        "pings",
-        F.col("last.seq").alias("last_seq"),
-        F.col("last.ts").alias("last_ts"),
-        F.col("last.latitude").alias("last_latitude"),
-        F.col("last.longitude").alias("last_longitude"),
-        "latest_speed_kmh",
-        "avg_speed_kmh",
-        F.col("last.total_km").alias("total_km"),
-        "speeding_legs",
-        "warning_pings",
-        "violation_pings",
+    found = each.groupBy("hour").agg(F.count(F.lit(1)).alias("taxis"), F.sum("km").alias("km"), *(F.sum(c).alias(c) for c in sums))
+    return found.select("hour", "taxis", "pings", "km", *sums[1:])
+
+
+def area_excursions(zoned: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Each unbroken run of a vehicle's pings beyond the outer radius, and whether the vehicle has a ping after it.
+
+    ``zoned`` holds distinct pings.  Pings of one run share the last ping
+    before it that was not a violation, which tells the runs apart.
+    """
+    outside = F.col("zone") == "violation"
+    marked = greatest_before(zoned, ["taxi_id"], "seq", F.when(~outside, F.col("seq")), "since", cfg)
+    runs = marked.filter(outside).groupBy("taxi_id", "since").agg(
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
+        F.count(F.lit(1)).alias("pings"),
+        F.min_by("ts", F.col("seq")).alias("first_ts"),
+        F.max_by("ts", F.col("seq")).alias("last_ts"),
+        F.max("center_km").alias("max_center_km"),
     )
+    ends = zoned.groupBy("taxi_id").agg(F.max("seq").alias("_end"))
+    return runs.join(ends, "taxi_id").withColumn("returned", F.col("_end") > F.col("last_seq")).drop("since", "_end")
 
 
 def dashboard_from_summary(summary: DataFrame) -> DataFrame:

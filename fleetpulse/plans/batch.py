@@ -265,6 +265,14 @@ def serving_store_export(spark: SparkSession, tables: str) -> DataFrame:
     return overwrite(store_entries(summary, feed), f"{out}/entries")
 
 
+def fleet_activity_hourly(spark: SparkSession, tables: str) -> DataFrame:
+    return views.hourly_activity(_traj(spark, tables))
+
+
+def area_excursions(spark: SparkSession, tables: str) -> DataFrame:
+    return views.area_excursions(_zoned(spark, tables))
+
+
 # --- location log ---------------------------------------------------------------------
 
 

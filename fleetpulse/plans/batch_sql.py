@@ -171,3 +171,23 @@ VISIBLE_LOCATIONS_SQL = TRAJECTORY_CTE + """
 SELECT taxi_id, last_latitude AS latitude, last_longitude AS longitude, last_ts AS ts
 FROM summary WHERE violation_pings = 0
 """
+
+FLEET_ACTIVITY_HOURLY_SQL = TRAJECTORY_CTE + """
+SELECT date_trunc('hour', ts) AS hour, count(DISTINCT taxi_id) AS taxis, count(*) AS pings,
+       coalesce(sum(leg_km), 0.0) AS km,
+       count(*) FILTER (WHERE speed_kmh > 50) AS speeding_legs,
+       count(*) FILTER (WHERE zone = 'warning') AS warning_pings,
+       count(*) FILTER (WHERE zone = 'violation') AS violation_pings
+FROM traj GROUP BY 1
+"""
+
+AREA_EXCURSIONS_SQL = TRAJECTORY_CTE + """
+, r AS (
+    SELECT *, count(*) FILTER (WHERE zone <> 'violation') OVER (PARTITION BY taxi_id ORDER BY seq) AS run,
+           max(seq) OVER (PARTITION BY taxi_id) AS end_seq
+    FROM traj
+)
+SELECT taxi_id, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS pings, arg_min(ts, seq) AS first_ts,
+       arg_max(ts, seq) AS last_ts, max(center_km) AS max_center_km, any_value(end_seq) > max(seq) AS returned
+FROM r WHERE zone = 'violation' GROUP BY taxi_id, run
+"""

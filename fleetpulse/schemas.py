@@ -16,6 +16,9 @@ PINGS = T.StructType(
 )
 PING_COLUMNS = [f.name for f in PINGS.fields]
 
+# The same reports in the order a stream consumer gets them, late and repeated ones included.
+PING_DELIVERIES = T.StructType([T.StructField("delivery_id", T.LongType()), *PINGS.fields])
+
 # The location log as a consumer receives it (the columns of Spark's Kafka source).
 MESSAGES = T.StructType(
     [
@@ -38,20 +41,6 @@ TRACK_FILES = T.StructType(
     ]
 )
 
-# Per-vehicle state carried between rounds of the ordered pass.
-TRAJECTORY_STATE = T.StructType(
-    [
-        T.StructField("taxi_id", T.StringType()),
-        T.StructField("last_seq", T.LongType()),
-        T.StructField("last_ts", T.TimestampNTZType()),
-        T.StructField("last_longitude", T.DoubleType()),
-        T.StructField("last_latitude", T.DoubleType()),
-        T.StructField("speed_samples", T.LongType()),
-        T.StructField("speed_sum", T.DoubleType()),
-        T.StructField("total_km", T.DoubleType()),
-    ]
-)
-
 # Columns of the per-ping trajectory table.
 ENRICHED_COLUMNS = [
     "taxi_id",

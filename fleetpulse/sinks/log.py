@@ -46,7 +46,7 @@ def assign_offsets(messages: DataFrame, partitions: int, dense_seq: bool = False
     if dense_seq:
         parted = parted.withColumn("_r", F.col("seq"))
     else:
-        parted = ranked(parted, ["taxi_id"], F.col("seq"), [F.col("seq")], name="_r", cfg=cfg)
+        parted = ranked(parted, ["taxi_id"], [F.col("seq")], name="_r", cfg=cfg)
     if vehicles <= cfg.max_broadcast_rows:
         bases = F.broadcast(bases)
     out = parted.join(bases, "taxi_id")

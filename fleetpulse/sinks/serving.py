@@ -71,28 +71,22 @@ def store_entries(summary: DataFrame, feed: DataFrame) -> DataFrame:
     return vehicle_rows.unionByName(counters).unionByName(notes)
 
 
-def export_entries(entries: DataFrame, client_factory: Callable[[], object], batch_id: int | None = None) -> None:
+def export_entries(entries: DataFrame, client_factory: Callable[[], object]) -> None:
     """Write entries to a key-value store from the executors.
 
     ``client_factory`` builds a client on each executor with the methods
-    ``hset(key, field, value)``, ``sadd(key, member)``, ``set(key, value)``,
-    ``list_set(key, position, value)`` and ``setnx(key, value)``.  Every write
-    is an absolute value; the notification list is written by position and
-    guarded by a per-batch marker so that a replayed batch is skipped.
+    ``hset(key, field, value)``, ``sadd(key, member)``, ``set(key, value)``
+    and ``list_set(key, position, value)``.  Every write is an absolute
+    value, notifications by position, so a retried task or a replayed batch
+    completes what an earlier attempt left half-written.
     """
 
     def write_partition(rows):
-        from pyspark import TaskContext
-
         client = client_factory()
-        part = TaskContext.get().partitionId()
-        guard = f"{NOTIFICATIONS}:batch:{batch_id}:{part}"
-        skip_feed = batch_id is not None and not client.setnx(guard, "1")
         for r in rows:
             key, field, value = r["store_key"], r["field"], r["value"]
             if key == NOTIFICATIONS:
-                if not skip_feed:
-                    client.list_set(key, int(field), value)
+                client.list_set(key, int(field), value)
             elif field is None:
                 client.set(key, value)
             elif value is None:

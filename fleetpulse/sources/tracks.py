@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.config import DEFAULT, FleetConfig
 from fleetpulse.functions.text import is_plain_decimal
-from fleetpulse.functions.time import epoch_seconds_ntz, strict_timestamp
+from fleetpulse.functions.time import strict_timestamp
 from fleetpulse.operators.chunks import ranked
 
 _BLANK = r"^\s*\z"
@@ -146,7 +146,7 @@ def track_rejects(files: DataFrame) -> DataFrame:
 def order_by_time(files: DataFrame, cfg: FleetConfig = DEFAULT, staging: str | None = None) -> DataFrame:
     """Accepted rows with ``seq``, each vehicle's 1-based rank by ``ts``, path and line.
 
-    The rank is computed per vehicle in time chunks (see
+    The rank is computed in balanced ranges (see
     :func:`fleetpulse.operators.chunks.ranked`), so a vehicle with a very
     large history is not sorted by a single task.  Ranking reads its input
     twice; with ``staging`` the parsed lines are written there first, so
@@ -161,15 +161,8 @@ def order_by_time(files: DataFrame, cfg: FleetConfig = DEFAULT, staging: str | N
 
 def rank_accepted(lines: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
     """Rank the accepted rows of parsed lines (see :func:`parse_lines`) like :func:`order_by_time`."""
-    accepted = lines.filter(F.col("accepted")).withColumn("_pos", epoch_seconds_ntz(F.col("ts")))
-    out = ranked(
-        accepted,
-        ["taxi_id"],
-        F.col("_pos"),
-        [F.col("_pos"), F.col("path"), F.col("line_no")],
-        name="seq",
-        cfg=cfg,
-    )
+    order = [F.col("ts"), F.col("path"), F.col("line_no")]
+    out = ranked(lines.filter(F.col("accepted")), ["taxi_id"], order, name="seq", cfg=cfg)
     return out.select("taxi_id", "seq", "ts", "longitude", "latitude", "path", "line_no")
 
 

@@ -1,29 +1,28 @@
 """Structured Streaming jobs of the live monitor.
 
-Every job checkpoints its progress and writes idempotently: micro-batch
-``N`` always lands in ``batch_id=N`` folders (replaced on a rerun of that
-batch), and per-vehicle views are written as absolute versions ``v=N``
-derived only from version ``< N``.  A version counts once its ``_SUCCESS``
-marker exists, so readers never see one half written and a replayed batch
-writes the same version again.
+Every job checkpoints its progress and writes idempotently: micro-batch ``N``
+always lands in ``batch_id=N`` folders, replaced on a rerun of that batch.
+The trajectory and the serving views behind it are kept by
+:class:`fleetpulse.streaming.live.LiveTrajectory`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fleetpulse.config import DEFAULT, FleetConfig
 from fleetpulse.operators import alerts, views
-from fleetpulse.operators.chunks import ranked
-from fleetpulse.operators.trajectory import next_state, trajectory
-from fleetpulse.schemas import ENRICHED_COLUMNS, MESSAGES, PING_COLUMNS, PINGS, TRACK_FILES, TRAJECTORY_STATE
+from fleetpulse.operators.chunks import greatest_before, ranked
+from fleetpulse.schemas import ENRICHED_COLUMNS, MESSAGES, PING_DELIVERIES, PINGS, TRACK_FILES
+from fleetpulse.sinks.serving import export_entries, store_entries
 from fleetpulse.sources import messages as msg
 from fleetpulse.sources import tracks
-from fleetpulse.storage import VersionRetention, complete_versions, is_dir, new_run_dir, version_path
-from fleetpulse.streaming.state import STATE_SCHEMA, TRAJECTORY_FIELDS, make_advance
+from fleetpulse.storage import complete_versions, exists, is_dir, new_run_dir, overwrite, version_path
+from fleetpulse.streaming.live import LOG_ORDER, LiveTrajectory
 
 # --- sources --------------------------------------------------------------------------
 
@@ -71,11 +70,6 @@ def raw_messages(messages: DataFrame) -> DataFrame:
 # --- shared helpers -------------------------------------------------------------------
 
 
-def _replace(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _latest_before(spark: SparkSession, folder: str, batch_id: int, schema) -> DataFrame | None:
     versions = [v for v in complete_versions(spark, folder) if v < batch_id]
     if not versions:
@@ -83,21 +77,16 @@ def _latest_before(spark: SparkSession, folder: str, batch_id: int, schema) -> D
     return spark.read.schema(schema).parquet(version_path(folder, versions[-1]))
 
 
-def read_latest(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """The newest complete version of a versioned table (empty when none is complete)."""
-    versions = complete_versions(spark, folder)
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(folder, versions[-1]))
-
-
 def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
     """All ``batch_id=N`` folders of an append-only table, without the batch column."""
-    cols = [f.name for f in schema.fields]
-    try:
-        return spark.read.schema(schema).parquet(folder).select(*cols)
-    except Exception:
+    if not exists(spark, folder):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder).select(*[f.name for f in schema.fields])
+
+
+def _start(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def _run(query: StreamingQuery) -> None:
@@ -106,251 +95,92 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-# --- trajectory state and serving views ------------------------------------------------
-
-
-def enrich_stream(
-    stream: DataFrame,
-    key_cols: list[str] | None = None,
-    passthrough: list[str] | None = None,
-    cfg: FleetConfig = DEFAULT,
-) -> DataFrame:
-    """Enrich a stream of pings with legs, speeds, running average, distance and zone.
-
-    Each vehicle's last ping, speed count and sum and total distance live in
-    streaming state.  ``key_cols`` (long columns, ``seq`` by default) order a
-    vehicle's pings; a row at or before the stored key is a replay and is
-    dropped.  The state grows with the number of vehicles, and a micro-batch
-    bounds how many rows one vehicle brings to one task.
-    """
-    key_cols = key_cols or ["seq"]
-    passthrough = passthrough or []
-    types = dict(stream.dtypes)
-    fields = ["taxi_id string"] + [f"{c} long" for c in key_cols] + [f"{c} {types[c]}" for c in passthrough]
-    schema = ", ".join(fields) + ", " + TRAJECTORY_FIELDS
-    cols = ["taxi_id", *key_cols, *passthrough, "ts", "longitude", "latitude"]
-    return stream.select(*cols).groupBy("taxi_id").applyInPandasWithState(
-        make_advance(key_cols, passthrough, cfg), schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-SUMMARY_STATE = (
-    "taxi_id string, pings long, last_key struct<k0:long,k1:long,k2:long>, last_id long, last_ts timestamp_ntz, "
-    "last_latitude double, last_longitude double, latest_key struct<k0:long,k1:long,k2:long>, latest_speed_kmh double, "
-    "speed_samples long, speed_sum double, total_km double, speeding_legs long, warning_pings long, violation_pings long"
-)
-
-
-def _batch_summary(rows: DataFrame, key_cols: list[str], id_col: str, cfg: FleetConfig) -> DataFrame:
-    padded = key_cols + ["__zero"] * (3 - len(key_cols))
-    rows = rows.withColumn("__zero", F.lit(0).cast("long"))
-    key = F.struct(*[F.col(c).cast("long").alias(f"k{i}") for i, c in enumerate(padded)])
-    ok = F.col("leg_status") == "ok"
-    last = F.struct(
-        key.alias("last_key"),
-        F.col(id_col).cast("long").alias("last_id"),
-        F.col("ts").alias("last_ts"),
-        F.col("latitude").alias("last_latitude"),
-        F.col("longitude").alias("last_longitude"),
-        "speed_samples",
-        "speed_sum",
-        "total_km",
-    )
-    agg = rows.groupBy("taxi_id").agg(
-        F.count(F.lit(1)).alias("pings"),
-        F.max_by(last, key).alias("l"),
-        F.max_by(F.struct(key.alias("latest_key"), F.col("speed_kmh").alias("latest_speed_kmh")), F.when(ok, key)).alias("s"),
-        F.count_if(F.col("speed_kmh") > F.lit(cfg.speed_limit_kmh)).alias("speeding_legs"),
-        F.count_if(F.col("zone") == "warning").alias("warning_pings"),
-        F.count_if(F.col("zone") == "violation").alias("violation_pings"),
-    )
-    return agg.select(
-        "taxi_id",
-        "pings",
-        "l.last_key",
-        "l.last_id",
-        "l.last_ts",
-        "l.last_latitude",
-        "l.last_longitude",
-        "s.latest_key",
-        "s.latest_speed_kmh",
-        "l.speed_samples",
-        "l.speed_sum",
-        "l.total_km",
-        "speeding_legs",
-        "warning_pings",
-        "violation_pings",
-    )
-
+# --- live monitors ----------------------------------------------------------------------
 
-def merge_summary(prev: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Absolute per-vehicle state after a batch: counts add up, last values come from the newest rows."""
-    if prev is None:
-        return batch
-    p, b = prev.alias("p"), batch.alias("b")
-    joined = p.join(b, "taxi_id", "full_outer")
-    newer = F.col("b.last_key").isNotNull()
 
-    def pick(c):
-        return F.when(newer, F.col(f"b.{c}")).otherwise(F.col(f"p.{c}")).alias(c)
+def monitor_pings(stream: DataFrame, out: str, checkpoint: str, cfg: FleetConfig = DEFAULT, available_now: bool = True) -> StreamingQuery:
+    """Start the live monitor over a stream of typed pings."""
+    return _start(stream, LiveTrajectory(out, cfg), checkpoint, available_now)
 
-    def add(c):
-        return (F.coalesce(F.col(f"p.{c}"), F.lit(0)) + F.coalesce(F.col(f"b.{c}"), F.lit(0))).cast("long").alias(c)
 
-    has_speed = F.col("b.latest_key").isNotNull()
-    return joined.select(
-        "taxi_id",
-        add("pings"),
-        pick("last_key"),
-        pick("last_id"),
-        pick("last_ts"),
-        pick("last_latitude"),
-        pick("last_longitude"),
-        F.when(has_speed, F.col("b.latest_key")).otherwise(F.col("p.latest_key")).alias("latest_key"),
-        F.when(has_speed, F.col("b.latest_speed_kmh")).otherwise(F.col("p.latest_speed_kmh")).alias("latest_speed_kmh"),
-        pick("speed_samples"),
-        pick("speed_sum"),
-        pick("total_km"),
-        add("speeding_legs"),
-        add("warning_pings"),
-        add("violation_pings"),
-    )
+def _ingest(batch: DataFrame, batch_id: int, out: str) -> DataFrame:
+    """Decode one micro-batch once, into ``locations`` (returned) and ``quarantine``."""
+    decoded = overwrite(msg.decode_messages(batch), f"{out}/decoded/batch_id={batch_id}")
+    overwrite(msg.rejected_messages(decoded), f"{out}/quarantine/batch_id={batch_id}")
+    return overwrite(msg.accepted_locations(decoded), f"{out}/locations/batch_id={batch_id}")
 
 
-def summary_view(state: DataFrame, id_name: str = "last_seq") -> DataFrame:
-    """The public per-vehicle summary from the stored summary state."""
-    return state.select(
-        "taxi_id",
-        "pings",
-        F.col("last_id").alias(id_name),
-        "last_ts",
-        "last_latitude",
-        "last_longitude",
-        "latest_speed_kmh",
-        F.when(F.col("speed_samples") > 0, F.col("speed_sum") / F.col("speed_samples")).alias("avg_speed_kmh"),
-        "total_km",
-        "speeding_legs",
-        "warning_pings",
-        "violation_pings",
-    )
+def ingest_messages(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Decode the log continuously into ``locations`` and a ``quarantine``, once per message."""
+    return _start(stream, lambda batch, batch_id: _ingest(batch, batch_id, out), checkpoint, available_now)
 
 
-class ServingWriter:
-    """``foreachBatch`` writer that keeps the enriched rows, alerts and summary views current.
+def log_trajectory(out: str, cfg: FleetConfig = DEFAULT) -> LiveTrajectory:
+    """The live trajectory of log messages, each vehicle's ordered by ``(log_time, partition, offset)``."""
+    return LiveTrajectory(out, cfg, LOG_ORDER, "seq.log_us")
 
-    Per micro-batch ``N``: the enriched rows replace ``enriched/batch_id=N``;
-    alerts derived from the stored rows replace ``alerts/batch_id=N`` and
-    their labelled log lines ``alert_log/batch_id=N``; and
-    summary version ``summary/v=N`` is the newest complete version before
-    ``N`` merged with this batch.  Rerunning batch ``N`` rewrites the same
-    folders with the same contents.
-    """
 
-    def __init__(self, out: str, key_cols: list[str], id_col: str = "seq", cfg: FleetConfig = DEFAULT):
-        self.out, self.key_cols, self.id_col, self.cfg = out, key_cols, id_col, cfg
-        self.retention = VersionRetention()
+def monitor_messages(
+    stream: DataFrame,
+    out: str,
+    checkpoint: str,
+    cfg: FleetConfig = DEFAULT,
+    available_now: bool = True,
+    store: Callable[[], object] | None = None,
+) -> StreamingQuery:
+    """The live monitor over the raw location log.
 
-    def __call__(self, batch: DataFrame, batch_id: int, stored: bool = False) -> None:
-        """``stored`` says that ``batch`` is already the stored ``enriched/batch_id=N`` table."""
-        spark = batch.sparkSession
-        rows = batch if stored else _replace(batch, f"{self.out}/enriched/batch_id={batch_id}")
-        batch_alerts = _replace(alerts.alert_messages(rows, self.cfg), f"{self.out}/alerts/batch_id={batch_id}")
-        _replace(alerts.labelled(batch_alerts), f"{self.out}/alert_log/batch_id={batch_id}")
-        prev = _latest_before(spark, f"{self.out}/summary", batch_id, SUMMARY_STATE)
-        merged = merge_summary(prev, _batch_summary(rows, self.key_cols, self.id_col, self.cfg))
-        target = version_path(f"{self.out}/summary", batch_id)
-        merged.write.mode("overwrite").parquet(target)
-        self.retention.wrote(spark, target)
-
-
-class PingMonitorWriter:
-    """``foreachBatch`` writer that runs the trajectory pass on each micro-batch of pings.
-
-    Each vehicle's carried state (last ping, count and sum of valid speeds,
-    total distance) is a versioned table: batch ``N`` reads the newest
-    complete state before ``N``, drops reports it has already processed, runs
-    :func:`fleetpulse.operators.trajectory.trajectory` with that state (the
-    same code and exact sums as a batch run, with busy vehicles split into
-    chunks), and writes state version ``N``.  The enriched rows then feed
-    :class:`ServingWriter`.  A rerun of batch ``N`` reads the same inputs and
-    rewrites the same outputs.
+    Keeps the location and quarantine tables below ``out/ingest`` and the
+    trajectory with its serving views below ``out``.  With ``store``, a client
+    factory (see :func:`fleetpulse.sinks.serving.export_entries`), every batch
+    also brings the key-value store up to date.
     """
-
-    def __init__(self, out: str, cfg: FleetConfig = DEFAULT):
-        self.out, self.cfg = out, cfg
-        self.serving = ServingWriter(out, ["seq"], "seq", cfg)
-        self.retention = VersionRetention()
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        pings = batch.select(*PING_COLUMNS).filter(F.col("taxi_id").isNotNull())
-        state = _latest_before(spark, f"{self.out}/state", batch_id, TRAJECTORY_STATE)
-        if state is not None:
-            done = state.select("taxi_id", F.col("last_seq").alias("_done"))
-            if state.count() <= self.cfg.max_broadcast_rows:
-                done = F.broadcast(done)
-            pings = pings.join(done, "taxi_id", "left").filter(
-                F.col("_done").isNull() | (F.col("seq") > F.col("_done"))
-            ).drop("_done")
-        rows = _replace(trajectory(pings, self.cfg, state), f"{self.out}/enriched/batch_id={batch_id}")
-        target = version_path(f"{self.out}/state", batch_id)
-        next_state(rows, state).write.mode("overwrite").parquet(target)
-        self.retention.wrote(spark, target)
-        self.serving(rows, batch_id, stored=True)
-
-
-def monitor_pings(stream: DataFrame, out: str, checkpoint: str, cfg: FleetConfig = DEFAULT, available_now: bool = True) -> StreamingQuery:
-    """Start the live monitor over a stream of typed pings."""
-    writer = stream.writeStream.foreachBatch(PingMonitorWriter(out, cfg)).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
-def ingest_messages(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Decode the log continuously into ``locations`` and a ``quarantine``, once per message."""
+    live = log_trajectory(out, cfg)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = msg.decode_messages(batch).persist()
-        try:
-            _replace(msg.accepted_locations(decoded), f"{out}/locations/batch_id={batch_id}")
-            _replace(msg.rejected_messages(decoded), f"{out}/quarantine/batch_id={batch_id}")
-        finally:
-            decoded.unpersist()
+        order = F.struct(F.unix_micros("log_time").alias("log_us"), "partition", "offset")
+        live(_ingest(batch, batch_id, f"{out}/ingest").withColumn("seq", order), batch_id)
+        if store is not None:
+            export_entries(live_entries(batch.sparkSession, live), store)
 
-    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(stream, write, checkpoint, available_now)
 
 
-MONITOR_KEYS = ["log_us", "partition_key", "offset"]
+def live_entries(spark: SparkSession, live: LiveTrajectory) -> DataFrame:
+    """All key-value store entries after the newest batch."""
+    return store_entries(live.summary(spark), alerts.number_feed(live.rows(spark, "speeding"), live.cfg))
 
 
-def monitor_messages(stream: DataFrame, out: str, checkpoint: str, cfg: FleetConfig = DEFAULT, available_now: bool = True) -> list[StreamingQuery]:
-    """The live monitor over the raw location log.
+def guard_replays(stream: DataFrame, out: str, checkpoint: str, cfg: FleetConfig = DEFAULT, available_now: bool = True) -> StreamingQuery:
+    """Follow deliveries that can be late or repeated; the first delivery of a report is the one that counts.
 
-    Two queries share the source: one keeps the location and quarantine
-    tables, the other orders each vehicle's accepted messages by
-    ``(log_time, partition, offset)`` and keeps the serving views.
+    ``deliveries`` keeps each report's first delivery and their number, per batch.
     """
-    ingest = ingest_messages(stream, f"{out}/ingest", f"{checkpoint}/ingest", available_now)
-    located = msg.accepted_locations(msg.decode_messages(stream)).select(
-        "taxi_id",
-        "ts",
-        "longitude",
-        "latitude",
-        "partition",
-        "offset",
-        "log_time",
-        F.unix_micros("log_time").alias("log_us"),
-        F.col("partition").cast("long").alias("partition_key"),
-        F.col("offset").alias("seq"),
-    )
-    enriched = enrich_stream(located, MONITOR_KEYS, ["partition", "log_time", "seq"], cfg)
-    writer = enriched.writeStream.foreachBatch(ServingWriter(out, MONITOR_KEYS, "offset", cfg)).option(
-        "checkpointLocation", f"{checkpoint}/monitor"
+    live = LiveTrajectory(f"{out}/trajectory", cfg)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        report = F.min_by(F.struct("ts", "longitude", "latitude"), F.col("delivery_id"))
+        first = batch.groupBy("taxi_id", "seq").agg(
+            report.alias("report"), F.min("delivery_id").alias("delivery_id"), F.count(F.lit(1)).alias("deliveries")
+        )
+        first = overwrite(first, f"{out}/deliveries/batch_id={batch_id}")
+        live(first.select("taxi_id", "seq", "report.*"), batch_id)
+
+    return _start(stream, write, checkpoint, available_now)
+
+
+def guarded_reports(spark: SparkSession, out: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """One row per report that :func:`guard_replays` took in: its deliveries, whether it was late, and its leg."""
+    schema = spark.createDataFrame([], "taxi_id string, seq long, delivery_id long, deliveries long").schema
+    seen = read_batches(spark, f"{out}/deliveries", schema).groupBy("taxi_id", "seq")
+    seen = seen.agg(F.min("delivery_id").alias("delivery_id"), F.sum("deliveries").alias("deliveries"))
+    seen = greatest_before(overwrite(seen, f"{out}/reports"), ["taxi_id"], "delivery_id", F.col("seq"), "ahead", cfg)
+    late = F.coalesce(F.col("ahead") > F.col("seq"), F.lit(False)).alias("late")
+    legs = LiveTrajectory(f"{out}/trajectory", cfg).rows(spark, "enriched")
+    return seen.join(legs, ["taxi_id", "seq"]).select(
+        "taxi_id", "seq", "delivery_id", "deliveries", late, "prev_seq", "elapsed_s", "leg_km", "leg_status", "speed_kmh",
+        "avg_speed_kmh", "total_km",
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return [ingest, writer.start()]
 
 
 def ingest_track_drops(stream: DataFrame, out: str, checkpoint: str, cfg: FleetConfig = DEFAULT, available_now: bool = True) -> StreamingQuery:
@@ -365,18 +195,10 @@ def ingest_track_drops(stream: DataFrame, out: str, checkpoint: str, cfg: FleetC
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        files = batch.select("path", "modified_at", "content")
-        _replace(tracks.track_rejects(files), f"{out}/track_rejects/batch_id={batch_id}")
-        rows = tracks.merge_tracks(files.withColumn("modified_at", F.col("modified_at")))
-        rows = rows.join(files.select("path", "modified_at"), "path")
-        ordered = ranked(
-            rows.withColumn("_pos", F.unix_micros("modified_at")),
-            ["taxi_id"],
-            F.col("_pos"),
-            [F.col("_pos"), F.col("path"), F.col("line_no")],
-            name="_rank",
-            cfg=cfg,
-        )
+        lines = overwrite(tracks.parse_lines(batch), f"{out}/lines/batch_id={batch_id}")
+        overwrite(lines.filter(~F.col("accepted")).select("path", "line_no", "line"), f"{out}/track_rejects/batch_id={batch_id}")
+        order = [F.col("modified_at"), F.col("path"), F.col("line_no")]
+        ordered = ranked(lines.filter(F.col("accepted")), ["taxi_id"], order, name="_rank", cfg=cfg)
         prev = _latest_before(spark, f"{out}/counts", batch_id, counts_schema)
         if prev is None:
             prev = spark.createDataFrame([], counts_schema)
@@ -390,57 +212,46 @@ def ingest_track_drops(stream: DataFrame, out: str, checkpoint: str, cfg: FleetC
             "path",
             "line_no",
         )
-        stored = _replace(pings, f"{out}/pings/batch_id={batch_id}")
+        stored = overwrite(pings, f"{out}/pings/batch_id={batch_id}")
         added = stored.groupBy("taxi_id").agg(F.count(F.lit(1)).alias("n"))
         new_counts = prev.join(added, "taxi_id", "full_outer").select(
             "taxi_id", (F.coalesce(F.col("rows"), F.lit(0)) + F.coalesce(F.col("n"), F.lit(0))).cast("long").alias("rows")
         )
         new_counts.write.mode("overwrite").parquet(version_path(f"{out}/counts", batch_id))
 
-    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(stream, write, checkpoint, available_now)
 
 
 # --- jobs over a folder of stored tables -------------------------------------------------
 
 
-def _ping_monitor_run(spark: SparkSession, tables: str, name: str) -> str:
+def _ping_monitor_run(spark: SparkSession, tables: str, name: str) -> LiveTrajectory:
     out = new_run_dir(spark, name)
     _run(monitor_pings(stored_table_stream(spark, tables, "pings.parquet", PINGS), f"{out}/views", f"{out}/checkpoint"))
-    return f"{out}/views"
-
-
-ENRICHED_SCHEMA = (
-    "taxi_id string, seq long, ts timestamp_ntz, longitude double, latitude double, elapsed_s long, leg_km double, "
-    "leg_status string, speed_kmh double, avg_speed_kmh double, total_km double, center_km double, zone string"
-)
-ALERT_SCHEMA = "taxi_id string, seq long, kind string, measure double, message string"
+    return LiveTrajectory(f"{out}/views")
 
 
 def stream_trajectory(spark: SparkSession, tables: str) -> DataFrame:
-    views_dir = _ping_monitor_run(spark, tables, "stream_trajectory")
-    return read_batches(spark, f"{views_dir}/enriched", spark.createDataFrame([], ENRICHED_SCHEMA).schema).select(
-        *ENRICHED_COLUMNS
-    )
+    return _ping_monitor_run(spark, tables, "stream_trajectory").rows(spark, "enriched").select(*ENRICHED_COLUMNS)
 
 
 def stream_alerts(spark: SparkSession, tables: str) -> DataFrame:
-    views_dir = _ping_monitor_run(spark, tables, "stream_alerts")
-    return read_batches(spark, f"{views_dir}/alerts", spark.createDataFrame([], ALERT_SCHEMA).schema)
+    return _ping_monitor_run(spark, tables, "stream_alerts").rows(spark, "alerts")
+
+
+def stream_notification_feed(spark: SparkSession, tables: str) -> DataFrame:
+    """The speeding feed after the last batch, newest first."""
+    return alerts.number_feed(_ping_monitor_run(spark, tables, "stream_notification_feed").rows(spark, "speeding"))
 
 
 def serving_sink(spark: SparkSession, tables: str) -> DataFrame:
-    views_dir = _ping_monitor_run(spark, tables, "serving_sink")
-    return summary_view(read_latest(spark, f"{views_dir}/summary", SUMMARY_STATE))
+    return _ping_monitor_run(spark, tables, "serving_sink").summary(spark)
 
 
 def stream_latest_location(spark: SparkSession, tables: str) -> DataFrame:
-    views_dir = _ping_monitor_run(spark, tables, "stream_latest_location")
-    s = read_latest(spark, f"{views_dir}/summary", SUMMARY_STATE)
-    return s.select(
+    return _ping_monitor_run(spark, tables, "stream_latest_location").state(spark).select(
         "taxi_id",
-        F.col("last_id").alias("seq"),
+        F.col("last_seq").alias("seq"),
         F.col("last_ts").alias("ts"),
         F.col("last_latitude").alias("latitude"),
         F.col("last_longitude").alias("longitude"),
@@ -448,8 +259,15 @@ def stream_latest_location(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_dashboard(spark: SparkSession, tables: str) -> DataFrame:
-    views_dir = _ping_monitor_run(spark, tables, "stream_dashboard")
-    return views.dashboard_from_summary(summary_view(read_latest(spark, f"{views_dir}/summary", SUMMARY_STATE)))
+    return views.dashboard_from_summary(_ping_monitor_run(spark, tables, "stream_dashboard").summary(spark))
+
+
+def stream_replay_guard(spark: SparkSession, tables: str) -> DataFrame:
+    """Every delivered report once, with its leg, however late or often it came."""
+    out = new_run_dir(spark, "stream_replay_guard")
+    stream = stored_table_stream(spark, tables, "ping_deliveries.parquet", PING_DELIVERIES)
+    _run(guard_replays(stream, f"{out}/views", f"{out}/checkpoint"))
+    return guarded_reports(spark, f"{out}/views")
 
 
 def stream_source(spark: SparkSession, tables: str) -> DataFrame:
@@ -479,12 +297,42 @@ def stream_ingest_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     return read_batches(spark, f"{out}/tables/locations", spark.createDataFrame([], LOCATION_SCHEMA).schema)
 
 
-def stream_monitor(spark: SparkSession, tables: str) -> DataFrame:
-    out = new_run_dir(spark, "stream_monitor")
+def _log_monitor_run(spark: SparkSession, tables: str, name: str) -> LiveTrajectory:
+    out = new_run_dir(spark, name)
     stream = stored_table_stream(spark, tables, "location_messages.parquet", MESSAGES)
-    for q in monitor_messages(stream, f"{out}/views", f"{out}/checkpoint"):
-        _run(q)
-    return summary_view(read_latest(spark, f"{out}/views/summary", SUMMARY_STATE), "last_offset")
+    _run(monitor_messages(stream, f"{out}/views", f"{out}/checkpoint"))
+    return log_trajectory(f"{out}/views")
+
+
+def log_summary(live: LiveTrajectory, spark: SparkSession) -> DataFrame:
+    """The per-vehicle summary of a log monitor, with the offset of each vehicle's last message."""
+    summary = live.summary(spark)
+    return summary.select(*(F.col("last_seq.offset").alias("last_offset") if c == "last_seq" else F.col(c) for c in summary.columns))
+
+
+def stream_monitor(spark: SparkSession, tables: str) -> DataFrame:
+    return log_summary(_log_monitor_run(spark, tables, "stream_monitor"), spark)
+
+
+def log_legs(live: LiveTrajectory, spark: SparkSession) -> DataFrame:
+    """One row per accepted message of a log monitor: its leg and the vehicle's message before it."""
+    return live.rows(spark, "enriched").select(
+        "seq.partition", "seq.offset", "taxi_id", F.col("prev_seq.partition").alias("prev_partition"),
+        F.col("prev_seq.offset").alias("prev_offset"), "elapsed_s", "leg_km", "leg_status", "speed_kmh", "avg_speed_kmh",
+        "total_km", "zone",
+    )
+
+
+def stream_monitor_cross_partition_order(spark: SparkSession, tables: str) -> DataFrame:
+    """The trajectory of every vehicle from the log, whichever partitions its messages came on."""
+    return log_legs(_log_monitor_run(spark, tables, "stream_monitor_cross_partition_order"), spark)
+
+
+def stream_store_export(spark: SparkSession, tables: str) -> DataFrame:
+    """The key-value store's entries after the last batch of the log, values also as numbers where they are any."""
+    entries = live_entries(spark, _log_monitor_run(spark, tables, "stream_store_export"))
+    worded = (F.col("store_key") == "taxi:notifications") | (F.col("field").eqNullSafe("timestamp") & F.col("store_key").startswith("taxi:location:"))
+    return entries.withColumn("number", F.when(~worded, F.col("value").try_cast("double")))
 
 
 TRACK_PINGS_SCHEMA = (

@@ -39,6 +39,8 @@ KEYS = {
     "taxi_summary": ["taxi_id"],
     "dashboard_snapshot": None,
     "visible_locations": ["taxi_id"],
+    "fleet_activity_hourly": ["hour"],
+    "area_excursions": ["taxi_id", "first_seq"],
 }
 
 

@@ -17,7 +17,7 @@ def test_ranked_equals_row_number(spark, odd):
     pings = dedupe_pings(read_pings(spark, f"{odd}/pings.parquet")).withColumn("pos", F.col("seq"))
     exact = pings.withColumn("r", F.row_number().over(Window.partitionBy("taxi_id").orderBy("seq")))
     for cfg in (FleetConfig(), FleetConfig(chunk_rows=13)):
-        got = ranked(pings, ["taxi_id"], F.col("pos"), [F.col("pos")], "r", cfg)
+        got = ranked(pings, ["taxi_id"], [F.col("pos")], "r", cfg)
         assert got.join(exact, ["taxi_id", "seq", "r"], "left_anti").count() == 0
         assert got.count() == exact.count()
 
@@ -71,17 +71,6 @@ class FileStore:
     def list_set(self, key, position, value):
         self._log("list_set", key, position, value)
 
-    def setnx(self, key, value):
-        import hashlib
-        import os
-
-        marker = os.path.join(self.folder, "guard-" + hashlib.sha1(key.encode()).hexdigest())
-        try:
-            os.close(os.open(marker, os.O_CREAT | os.O_EXCL))
-            return True
-        except FileExistsError:
-            return False
-
 
 def _replay(folder):
     import glob
@@ -113,8 +102,8 @@ def test_store_entries_and_export(spark, scratch):
     assert got[("taxi:location:C", "timestamp")] == "2024-01-01 08:00:05"
     assert float(got[("taxi:distance", "A")]) == traj.filter("taxi_id = 'A'").agg(F.max("total_km")).first()[0]
     single = entries.coalesce(1)
-    export_entries(single, lambda: FileStore(scratch), batch_id=1)
-    export_entries(single, lambda: FileStore(scratch), batch_id=1)
+    export_entries(single, lambda: FileStore(scratch))
+    export_entries(single, lambda: FileStore(scratch))
     data = _replay(scratch)
     assert data[NOTIFICATIONS] == {1: got[(NOTIFICATIONS, "1")], 2: got[(NOTIFICATIONS, "2")]}
     assert data["taxi:currently_driving"] == {"A", "B", "C", "D"}

@@ -29,7 +29,7 @@ def test_log_stream_jobs_equal_batch(spark, odd):
 
 def test_track_stream_job_equals_batch(spark, odd):
     files = batch.track_files_of(spark, odd)
-    merged = tracks.merge_tracks(files).join(files.select("path", "modified_at"), "path").withColumn("_pos", F.unix_micros("modified_at"))
-    expected = ranked(merged, ["taxi_id"], F.col("_pos"), [F.col("_pos"), F.col("path"), F.col("line_no")], "seq")
+    merged = tracks.merge_tracks(files).join(files.select("path", "modified_at"), "path")
+    expected = ranked(merged, ["taxi_id"], [F.col("modified_at"), F.col("path"), F.col("line_no")], "seq")
     got = jobs.stream_track_drops(spark, odd)
     assert_same(got, expected.select(*got.columns).toPandas(), ["taxi_id", "seq"])

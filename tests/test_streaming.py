@@ -3,15 +3,19 @@
 import os
 import time
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fleetpulse.operators import views
+from fleetpulse.config import FleetConfig
+from fleetpulse.operators import alerts, views
+from fleetpulse.operators.chunks import ranked
 from fleetpulse.operators.trajectory import trajectory
-from fleetpulse.schemas import ENRICHED_COLUMNS, MESSAGES, PINGS, TRACK_FILES
+from fleetpulse.schemas import ENRICHED_COLUMNS, MESSAGES, PING_DELIVERIES, PINGS, TRACK_FILES
 from fleetpulse.sources import messages as msg
 from fleetpulse.sources import tracks
 from fleetpulse.sources.tables import read_messages, read_pings, read_track_files
 from fleetpulse.streaming import jobs
+from fleetpulse.streaming.live import LiveTrajectory
 from tests.helpers import assert_same
 
 
@@ -38,56 +42,71 @@ def _ping_stream(spark, folder, max_files=1):
     return jobs.table_stream(spark, folder, "part-*.parquet", PINGS, max_files)
 
 
-def test_ping_monitor_equals_batch_across_batches_restart_and_replays(spark, odd, scratch):
+def _hold_back(landing, scratch, keep):
+    """Move all but the first ``keep`` files away, and return a function that puts them back."""
+    held = sorted(n for n in os.listdir(landing) if n.endswith(".parquet"))[keep:]
+    for name in held:
+        os.replace(f"{landing}/{name}", f"{scratch}/{name}")
+    return lambda: [os.replace(f"{scratch}/{name}", f"{landing}/{name}") for name in held]
+
+
+def test_ping_monitor_equals_batch_for_late_reports_restart_and_replays(spark, odd, scratch):
     pings = read_pings(spark, f"{odd}/pings.parquet")
-    landing = f"{scratch}/landing"
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/views", f"{scratch}/ckpt"
     os.makedirs(landing)
-    _drop_files(pings, landing, 4, "seq")
-    out, ckpt = f"{scratch}/views", f"{scratch}/ckpt"
-    # First run sees only the first two files (a stop after two batches).
-    moved = []
-    for name in sorted(os.listdir(landing))[2:]:
-        os.replace(f"{landing}/{name}", f"{scratch}/{name}")
-        moved.append(name)
+    # Reports come in an order that has nothing to do with seq; copies can land in different batches.
+    _drop_files(pings.withColumn("_o", F.abs(F.hash("seq", F.rand(7)) % 1000)), landing, 4, "_o")
+    put_back = _hold_back(landing, scratch, 2)
     jobs._run(jobs.monitor_pings(_ping_stream(spark, landing), out, ckpt))
-    for name in moved:
-        os.replace(f"{scratch}/{name}", f"{landing}/{name}")
-    # A replayed delivery of already processed reports arrives with the rest.
-    replay = f"{landing}/part-900.parquet"
+    put_back()
     tmp = f"{scratch}/_replay"
     pings.filter("seq % 7 = 0").coalesce(1).write.parquet(tmp)
-    os.replace(f"{tmp}/" + [n for n in os.listdir(tmp) if n.endswith(".parquet")][0], replay)
+    os.replace(f"{tmp}/" + [n for n in os.listdir(tmp) if n.endswith(".parquet")][0], f"{landing}/part-900.parquet")
     jobs._run(jobs.monitor_pings(_ping_stream(spark, landing), out, ckpt))
 
-    batch = trajectory(pings)
-    stream_rows = jobs.read_batches(spark, f"{out}/enriched", spark.createDataFrame([], jobs.ENRICHED_SCHEMA).schema)
-    assert_same(stream_rows.select(*ENRICHED_COLUMNS), batch.select(*ENRICHED_COLUMNS).toPandas(), ["taxi_id", "seq"])
+    batch, live = trajectory(pings).cache(), LiveTrajectory(out)
+    assert live.rows(spark, "enriched").select(*ENRICHED_COLUMNS).exceptAll(batch.select(*ENRICHED_COLUMNS)).count() == 0
+    assert live.rows(spark, "enriched").count() == batch.count()
+    assert_same(live.summary(spark), views.taxi_summary(batch).toPandas(), ["taxi_id"])
+    assert_same(live.rows(spark, "alerts"), alerts.alert_messages(batch).toPandas(), ["taxi_id", "seq", "kind"])
+    assert_same(alerts.number_feed(live.rows(spark, "speeding")), alerts.notification_feed(batch).toPandas(), ["position"])
 
-    summary = jobs.summary_view(jobs.read_latest(spark, f"{out}/summary", jobs.SUMMARY_STATE))
-    assert_same(summary, views.taxi_summary(batch).toPandas(), ["taxi_id"])
-    dash = views.dashboard_from_summary(summary).first()
-    expected = views.dashboard_from_summary(views.taxi_summary(batch)).first()
-    assert dash.currently_driving == expected.currently_driving
-    assert abs(dash.total_distance - expected.total_distance) < 1e-6
-    assert dash.area_violations == expected.area_violations
 
-    stream_alerts = jobs.read_batches(spark, f"{out}/alerts", spark.createDataFrame([], jobs.ALERT_SCHEMA).schema)
-    from fleetpulse.operators.alerts import alert_messages
+def test_rerun_of_a_batch_writes_the_same(spark, scratch):
+    from tests.fixtures import trajectory_pings
 
-    batch_alerts = alert_messages(batch)
-    assert stream_alerts.count() == batch_alerts.count()
-    assert stream_alerts.select("taxi_id", "seq", "kind").subtract(batch_alerts.select("taxi_id", "seq", "kind")).count() == 0
+    pings = trajectory_pings(spark)
+    live = LiveTrajectory(f"{scratch}/views")
+    live(pings.filter("seq % 2 = 1"), 0)
+    live(pings.filter("seq % 2 = 0"), 1)
+    first = live.summary(spark).toPandas(), live.rows(spark, "enriched").toPandas()
+    live(pings.filter("seq % 2 = 0"), 1)
+    assert_same(live.summary(spark), first[0], ["taxi_id"])
+    assert_same(live.rows(spark, "enriched"), first[1], ["taxi_id", "seq"])
 
 
-def test_rerun_of_a_batch_writes_the_same_version(spark, odd, scratch):
-    pings = read_pings(spark, f"{odd}/pings.parquet").filter("taxi_id < '3'")
-    rows = trajectory(pings)
-    writer = jobs.ServingWriter(f"{scratch}/views", ["seq"])
-    writer(rows, 0)
-    first = jobs.read_latest(spark, f"{scratch}/views/summary", jobs.SUMMARY_STATE).toPandas()
-    writer(rows, 0)
-    again = jobs.read_latest(spark, f"{scratch}/views/summary", jobs.SUMMARY_STATE)
-    assert_same(again, first, ["taxi_id"])
+def test_replay_guard_counts_the_first_delivery(spark, odd, scratch):
+    deliveries = spark.read.parquet(f"{odd}/ping_deliveries.parquet")
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    _drop_files(deliveries, landing, 3, "delivery_id")
+    stream = jobs.table_stream(spark, landing, "part-*.parquet", PING_DELIVERIES, 1)
+    jobs._run(jobs.guard_replays(stream, f"{scratch}/out", f"{scratch}/ckpt"))
+    ahead, first = {}, {}
+    for r in deliveries.orderBy("delivery_id").collect():
+        if (r.taxi_id, r.seq) in first:
+            first[r.taxi_id, r.seq][1] += 1
+            continue
+        first[r.taxi_id, r.seq] = [r, 1, ahead.get(r.taxi_id, r.seq) > r.seq]
+        ahead[r.taxi_id] = max(r.seq, ahead.get(r.taxi_id, r.seq))
+    for cfg in (FleetConfig(), FleetConfig(chunk_rows=50)):
+        got = {(r.taxi_id, r.seq): r for r in jobs.guarded_reports(spark, f"{scratch}/out", cfg).collect()}
+        assert {k: (r.delivery_id, r.deliveries, r.late) for k, r in got.items()} == {
+            k: (r.delivery_id, n, late) for k, (r, n, late) in first.items()
+        }
+    reports = spark.createDataFrame([tuple(r[c] for c in PINGS.names) for r, _, _ in first.values()], PINGS)
+    expected = {(r.taxi_id, r.seq): (r.prev_seq, r.leg_status, r.total_km) for r in trajectory(reports).collect()}
+    assert {k: (r.prev_seq, r.leg_status, r.total_km) for k, r in got.items()} == expected
 
 
 def test_log_ingest_stream_equals_batch_and_resumes(spark, odd, scratch):
@@ -105,23 +124,33 @@ def test_log_ingest_stream_equals_batch_and_resumes(spark, odd, scratch):
     assert quarantine.count() == msg.rejected_messages(decoded).count()
 
 
-def test_message_monitor_matches_batch_order(spark, odd, scratch):
+def test_message_monitor_takes_every_message_in_its_place(spark, odd, scratch):
     messages = read_messages(spark, f"{odd}/location_messages.parquet")
+    # Made up for the test: a valid message of the last second that the time format can name.
+    value = '{"timestamp": "9999-12-31 23:59:59", "longitude": 116.4, "latitude": 39.9, "taxi_id": "0"}'
+    last = messages.limit(1).withColumns({"value": F.encode(F.lit(value), "UTF-8"), "offset": F.lit(10**9).cast("long")})
+    messages = messages.union(last)
     landing = f"{scratch}/landing"
     os.makedirs(landing)
-    _drop_files(messages, landing, 1, "offset")
-    stream = jobs.table_stream(spark, landing, "part-*.parquet", MESSAGES, 1)
-    for q in jobs.monitor_messages(stream, f"{scratch}/views", f"{scratch}/ckpt"):
-        jobs._run(q)
-    got = jobs.summary_view(jobs.read_latest(spark, f"{scratch}/views/summary", jobs.SUMMARY_STATE), "last_offset")
-    from fleetpulse.operators.chunks import ranked
-
-    located = msg.accepted_locations(msg.decode_messages(messages)).withColumn("_pos", F.unix_micros("log_time"))
-    ordered = ranked(located, ["taxi_id"], F.col("_pos"), [F.col("_pos"), F.col("partition"), F.col("offset")], "seq")
-    traj = trajectory(ordered.select("taxi_id", "seq", "ts", "longitude", "latitude"))
-    expected = views.taxi_summary(traj).join(ordered.select("taxi_id", F.col("seq").alias("last_seq"), F.col("offset").alias("last_offset")), ["taxi_id", "last_seq"])
-    expected = expected.select(*[c if c != "last_seq" else "last_offset" for c in views.taxi_summary(traj).columns])
-    assert_same(got, expected.toPandas(), ["taxi_id"])
+    # Every partition is read at its own pace, so batches bring messages from before those already seen.
+    pace = F.row_number().over(Window.partitionBy("partition").orderBy("offset")) * (F.col("partition") + 1)
+    _drop_files(messages.withColumn("_o", pace), landing, 3, "_o")
+    put_back = _hold_back(landing, scratch, 1)
+    for _ in range(2):
+        stream = jobs.table_stream(spark, landing, "part-*.parquet", MESSAGES, 1)
+        jobs._run(jobs.monitor_messages(stream, f"{scratch}/views", f"{scratch}/ckpt"))
+        put_back, _done = (lambda: None), put_back()
+    live = jobs.log_trajectory(f"{scratch}/views")
+
+    located = msg.accepted_locations(msg.decode_messages(messages))
+    ordered = ranked(located, ["taxi_id"], [F.col("log_time"), F.col("partition"), F.col("offset")], "seq")
+    traj = trajectory(ordered).join(ordered.select("taxi_id", "seq", "partition", "offset"), ["taxi_id", "seq"]).cache()
+    got = jobs.log_legs(live, spark).select("partition", "offset", "leg_status", "leg_km", "avg_speed_kmh", "total_km", "zone")
+    assert got.count() == traj.count()
+    assert got.exceptAll(traj.select(*got.columns)).count() == 0
+    offsets = traj.select("taxi_id", F.col("seq").alias("last_seq"), F.col("offset").alias("last_offset"))
+    summary = jobs.log_summary(live, spark).drop("last_ts")
+    assert_same(summary, views.taxi_summary(traj).join(offsets, ["taxi_id", "last_seq"]).select(*summary.columns).toPandas(), ["taxi_id"])
 
 
 def test_track_drops_stream_equals_batch(spark, odd, scratch):
@@ -132,10 +161,8 @@ def test_track_drops_stream_equals_batch(spark, odd, scratch):
     stream = jobs.table_stream(spark, landing, "part-*.parquet", TRACK_FILES, 1)
     jobs._run(jobs.ingest_track_drops(stream, f"{scratch}/out", f"{scratch}/ckpt"))
     got = jobs.read_batches(spark, f"{scratch}/out/pings", spark.createDataFrame([], jobs.TRACK_PINGS_SCHEMA).schema)
-    from fleetpulse.operators.chunks import ranked
-
-    merged = tracks.merge_tracks(files).join(files.select("path", "modified_at"), "path").withColumn("_pos", F.unix_micros("modified_at"))
-    exp = ranked(merged, ["taxi_id"], F.col("_pos"), [F.col("_pos"), F.col("path"), F.col("line_no")], "seq")
+    merged = tracks.merge_tracks(files).join(files.select("path", "modified_at"), "path")
+    exp = ranked(merged, ["taxi_id"], [F.col("modified_at"), F.col("path"), F.col("line_no")], "seq")
     assert_same(got, exp.select(*got.columns).toPandas(), ["taxi_id", "seq"])
 
 
@@ -148,7 +175,5 @@ def test_writer_keeps_only_its_newest_versions(spark, odd, scratch):
     _drop_files(pings, landing, 5, "seq")
     out = f"{scratch}/views"
     jobs._run(jobs.monitor_pings(_ping_stream(spark, landing), out, f"{scratch}/ckpt"))
-    assert complete_versions(spark, f"{out}/summary") == [2, 3, 4]
     assert complete_versions(spark, f"{out}/state") == [2, 3, 4]
-    summary = jobs.summary_view(jobs.read_latest(spark, f"{out}/summary", jobs.SUMMARY_STATE))
-    assert_same(summary, views.taxi_summary(trajectory(pings)).toPandas(), ["taxi_id"])
+    assert_same(LiveTrajectory(out).summary(spark), views.taxi_summary(trajectory(pings)).toPandas(), ["taxi_id"])
