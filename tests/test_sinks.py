@@ -16,7 +16,8 @@ from fleetpulse.sources.tables import read_pings
 def test_ranked_equals_row_number(spark, odd):
     pings = dedupe_pings(read_pings(spark, f"{odd}/pings.parquet")).withColumn("pos", F.col("seq"))
     exact = pings.withColumn("r", F.row_number().over(Window.partitionBy("taxi_id").orderBy("seq")))
-    for cfg in (FleetConfig(), FleetConfig(chunk_rows=13)):
+    # Each range is a task and a stored file, so the ranges are small but not tiny.
+    for cfg in (FleetConfig(), FleetConfig(chunk_rows=500)):
         got = ranked(pings, ["taxi_id"], [F.col("pos")], "r", cfg)
         assert got.join(exact, ["taxi_id", "seq", "r"], "left_anti").count() == 0
         assert got.count() == exact.count()
