@@ -111,10 +111,11 @@ def numbered(docs: DataFrame, vocabulary: dict[str, int]) -> DataFrame:
     return stored(docs.mapInPandas(number, "doc_id long, words binary"), "decontamination-words")
 
 
-def index(docs: DataFrame, items: pd.DataFrame, vocabulary: dict[str, int], rank: int = 256, max_share: float = 0.1) -> Benchmark:
+def index(docs: DataFrame, items: pd.DataFrame, vocabulary: dict[str, int], rank: int = 256) -> Benchmark:
     """Latent space of some benchmark passages (``item_id``, ``text``, ``answer``), weighted by all of ``docs``.
 
-    ``docs`` comes from :func:`numbered`.  Words in more than ``max_share`` of the documents get no weight, as stop words.
+    ``docs`` comes from :func:`numbered`.  Every word has a weight of 1 at least, so that passages in many or all
+    documents are found too.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -132,7 +133,7 @@ def index(docs: DataFrame, items: pd.DataFrame, vocabulary: dict[str, int], rank
     n = np.zeros(len(vocabulary) + 2)
     n[seen["feature"]] = seen["n"]
     n = np.delete(n, -2)
-    weights = np.where(n[:-1] <= max(1, max_share * n[-1]), np.log((n[-1] + 1) / (n[:-1] + 1)) + 0.1, 0)
+    weights = np.log((n[-1] + 1) / (n[:-1] + 1)) + 1
     features = Features(vocabulary)
     numbers = [features.of(t) for t in items["text"]]
     rows, lengths = [], []

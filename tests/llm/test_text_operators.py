@@ -112,6 +112,15 @@ def test_paraphrased_and_split_passages_are_found_and_clean_text_is_not(spark):
     assert decontamination.contaminated(docs(spark, texts), bench.limit(0)).count() == 0
 
 
+def test_a_passage_in_most_documents_is_found(spark):
+    item = " ".join(f"notice{i}" for i in range(30)) + "."
+    texts = [prose(i, 50) + f" rare{i} " + (item if i % 4 else "") for i in range(12)]
+    others = [(i, prose(i, 20) + f" rare{i}.") for i in range(100, 104)]
+    bench = spark.createDataFrame([(0, item), *others], "item_id long, text string")
+    found = decontamination.contaminated(docs(spark, texts), bench).collect()
+    assert sorted((x.doc_id, x.item_id) for x in found) == [(i, 0) for i in range(12) if i % 4]
+
+
 def test_common_subsequence():
     r = np.random.default_rng(1)
     for _ in range(30):
