@@ -1,7 +1,8 @@
 """Benchmark decontamination by latent semantic retrieval.
 
 Benchmark passages become TF-IDF vectors and a randomised singular value decomposition gives the latent space that
-they span.  Every passage of every document is projected there and compared with all benchmark passages by cosine.
+they span.  Every passage of every document is projected there and compared with all benchmark passages: those that
+it holds a good share of are candidates, whatever else it holds.
 A candidate is confirmed when the longest common subsequence of words covers most of the benchmark passage, which
 also finds paraphrases that insert, drop or replace words, and when the passage's answer is there as well.
 """
@@ -65,15 +66,19 @@ def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
 
 @dataclass(frozen=True)
 class Benchmark:
-    """A block of benchmark passages: their words and answers as features, and the latent space."""
+    """A block of benchmark items: their words and answers as features, and the latent space.
+
+    ``latent`` has a unit vector for each passage of an item, ``lengths`` the length of its projection before that,
+    and ``owner`` the item's place in ``items``.
+    """
 
     item_ids: np.ndarray
     items: list[np.ndarray]
     answers: list[np.ndarray]
-    weights: np.ndarray
     basis: np.ndarray
     latent: np.ndarray
     lengths: np.ndarray
+    owner: np.ndarray
 
 
 def latent_basis(items: DataFrame, size: int, rank: int, rounds: int = 3, seed: int = 7) -> np.ndarray:
@@ -89,7 +94,7 @@ def latent_basis(items: DataFrame, size: int, rank: int, rounds: int = 3, seed:
             total = np.zeros_like(sketch)
             for batch in batches:
                 for at, values in zip(batch["features"], batch["values"]):
-                    np.add.at(total, at, values[:, None] * (values @ sketch[at]))
+                    total[at] += values[:, None] * (values @ sketch[at])
             yield pd.DataFrame({"part": [total.tobytes()]})
 
         product = np.zeros_like(sketch)
@@ -112,10 +117,9 @@ def numbered(docs: DataFrame, vocabulary: dict[str, int]) -> DataFrame:
 
 
 def index(docs: DataFrame, items: pd.DataFrame, vocabulary: dict[str, int], rank: int = 256) -> Benchmark:
-    """Latent space of some benchmark passages (``item_id``, ``text``, ``answer``), weighted by all of ``docs``.
+    """Latent space of some benchmark items (``item_id``, ``text``, ``answer``), weighted by all of ``docs``.
 
-    ``docs`` comes from :func:`numbered`.  Every word has a weight of 1 at least, so that passages in many or all
-    documents are found too.
+    ``docs`` comes from :func:`numbered`.  Every word has a weight of 1 at least, so that passages in many or all documents are found too.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -136,8 +140,9 @@ def index(docs: DataFrame, items: pd.DataFrame, vocabulary: dict[str, int], rank
     weights = np.log((n[-1] + 1) / (n[:-1] + 1)) + 1
     features = Features(vocabulary)
     numbers = [features.of(t) for t in items["text"]]
+    passages = [(i, x) for i, x in enumerate(numbers)]
     rows, lengths = [], []
-    for x in numbers:
+    for _, x in passages:
         at, times = np.unique(x[x >= 0], return_counts=True)
         values = times * weights[at]
         lengths.append(np.linalg.norm(values))
@@ -146,22 +151,25 @@ def index(docs: DataFrame, items: pd.DataFrame, vocabulary: dict[str, int], rank
     vectors = spark.createDataFrame(rows, "features array<int>, `values` array<double>").repartition(max(1, min(16, len(rows) // 500)))
     basis = latent_basis(vectors, len(vocabulary), rank) if vocabulary else np.zeros((0, 1))
     latent = np.array([np.array(v) @ basis[at] if at else np.zeros(basis.shape[1]) for at, v in rows])
-    latent /= np.maximum(np.linalg.norm(latent, axis=1), 1e-12)[:, None]
+    held = np.linalg.norm(latent, axis=1)
+    latent /= np.maximum(held, 1e-12)[:, None]
     return Benchmark(
         items["item_id"].to_numpy(np.int64), numbers, [features.of(t) for t in items["answer"]],
-        weights, (weights[:, None] * basis).astype(np.float32), latent.astype(np.float32), np.array(lengths, np.float32),
+        (weights[:, None] * basis).astype(np.float32), latent.astype(np.float32), (held * lengths).astype(np.float32),
+        np.array([i for i, _ in passages]),
     )
 
 
-def candidates(numbers: list[np.ndarray], bench: Benchmark, step: int, least: float) -> Iterator[tuple[int, int, int, float]]:
-    """(document, item, first word, cosine) of passages of 2 * ``step`` words, ``step`` apart, near an item.
+def candidates(numbers: list[np.ndarray], bench: Benchmark, step: int, least: float) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(document, first word, items, cosines) of passages of 2 * ``step`` words, ``step`` apart, that may hold items.
 
-    Besides a cosine of ``least``, the passage must hold that share of the item's own length along its direction.
+    Along the direction of one of the item's passages, such a passage is ``least`` times as long at least, both as the
+    latent space shows them.  Its cosine is no bar: rare words around a passage that many documents hold lower it.
     """
     blocks = np.cumsum([0, *(len(x) // step + 2 for x in numbers)])
     at = np.concatenate([first + np.arange(len(x)) // step for first, x in zip(blocks, numbers)] or [np.zeros(0, int)])
     feature = np.concatenate([*numbers, np.zeros(0, np.int32)]).astype(np.int64)
-    keep = (feature >= 0) & (bench.weights[feature] > 0)
+    keep = feature >= 0
     at, feature = at[keep].astype(np.int64), feature[keep]
     for low in range(0, len(at), 1 << 15):
         # Passages that cross into the next slice are looked at whole: the slice runs on until two blocks further.
@@ -177,13 +185,30 @@ def candidates(numbers: list[np.ndarray], bench: Benchmark, step: int, least: fl
         norm = np.sqrt((both * both).sum(1))
         for part in range(0, len(bench.latent), 4096):
             along = both @ bench.latent[part : part + 4096].T
-            i, j = np.nonzero((along >= least * norm[:, None]) & (along >= least * bench.lengths[part : part + 4096]) & (along > 0))
-            d = np.searchsorted(blocks, own[i], "right") - 1
-            yield from zip(d.tolist(), (part + j).tolist(), ((own[i] - blocks[d]) * step).tolist(), (along[i, j] / norm[i]).tolist())
+            i, j = np.nonzero((along >= least * bench.lengths[part : part + 4096]) & (along > 0))
+            cosine = along[i, j] / norm[i]
+            ends = np.flatnonzero(np.r_[i[1:] != i[:-1], True][: len(i)]) + 1
+            for start, end in zip(np.r_[0, ends[:-1]].tolist(), ends.tolist()):
+                block = own[i[start]]
+                d = int(np.searchsorted(blocks, block, "right")) - 1
+                yield d, int(block - blocks[d]) * step, bench.owner[part + j[start:end]], cosine[start:end]
+
+
+def words_there(items: list[np.ndarray], there: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """Share of each item's words that ``there`` has in any order, which no common subsequence exceeds.
+
+    ``seen`` has a False for each feature and one more, and is left that way.
+    """
+    seen[there] = True
+    seen[-1] = False
+    sizes = np.array([len(x) for x in items])
+    shares = np.add.reduceat(seen[np.concatenate(items)], np.cumsum(sizes) - sizes, dtype=np.int64) / sizes
+    seen[there] = False
+    return shares
 
 
 def contaminated(
-    docs: DataFrame, benchmark: DataFrame, answer: str | None = None, least_cosine: float = 0.35, least_overlap: float = 0.6,
+    docs: DataFrame, benchmark: DataFrame, answer: str | None = None, least_held: float = 0.35, least_overlap: float = 0.6,
     step: int = 32, items_at_once: int = 5000,
 ) -> DataFrame:
     """One row per document of ``docs`` and item of ``benchmark`` that the document holds.
@@ -200,17 +225,17 @@ def contaminated(
     for row in rows:
         block.append((row["item_id"], row["text"], row["answer"] or (SENTENCE.findall(row["text"]) or [row["text"]])[-1]))
         if len(block) == items_at_once:
-            results.append(_search(docs, block, least_cosine, least_overlap, step))
+            results.append(_search(docs, block, least_held, least_overlap, step))
             block = []
     if block or not results:
-        results.append(_search(docs, block, least_cosine, least_overlap, step))
+        results.append(_search(docs, block, least_held, least_overlap, step))
     out = results[0]
     for more in results[1:]:
         out = out.union(more)
     return out
 
 
-def _search(docs: DataFrame, block: list[tuple], least_cosine: float, least_overlap: float, step: int) -> DataFrame:
+def _search(docs: DataFrame, block: list[tuple], least_held: float, least_overlap: float, step: int) -> DataFrame:
     if not block:
         return docs.sparkSession.createDataFrame([], FOUND)
     vocabulary = {w: i for i, w in enumerate(sorted({w for _, text, _ in block for w in plain_words(text) if w}))}
@@ -218,20 +243,27 @@ def _search(docs: DataFrame, block: list[tuple], least_cosine: float, least_over
     bench = index(docs, pd.DataFrame(block, columns=["item_id", "text", "answer"]), vocabulary)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = np.zeros(len(vocabulary) + 1, bool)
         for batch in small_batches(batches):
             numbers = [np.frombuffer(w, np.int32) for w in batch["words"]]
             best: dict[tuple[int, int], tuple] = {}
-            for d, i, at, cosine in candidates(numbers, bench, step, least_cosine):
-                item, held = bench.items[i], best.get((d, i))
-                low = max(0, at - len(item))
-                there = numbers[d][low : at + 2 * step + len(item)]
-                overlap = common_subsequence(item, there[there >= 0]) / len(item)
-                if overlap < least_overlap or held and held[1] >= overlap:
-                    continue
-                in_answer = bench.answers[i][bench.answers[i] >= 0]
-                answered = common_subsequence(in_answer, there[there >= 0]) / max(1, len(in_answer)) if len(in_answer) else 1.0
-                if answered >= least_overlap:
-                    best[d, i] = cosine, overlap, answered, low, low + len(there)
+            for d, at, near, cosines in candidates(numbers, bench, step, least_held):
+                reach = max(len(bench.items[i]) for i in near)
+                around = numbers[d][max(0, at - reach) : at + 2 * step + reach]
+                likely = words_there([bench.items[i] for i in near], around, seen) >= least_overlap
+                for i, cosine in zip(near[likely].tolist(), cosines[likely].tolist()):
+                    item, held = bench.items[i], best.get((d, i))
+                    if held and held[1] == 1:
+                        continue
+                    low = max(0, at - len(item))
+                    there = numbers[d][low : at + 2 * step + len(item)]
+                    overlap = common_subsequence(item, there[there >= 0]) / len(item)
+                    if overlap < least_overlap or held and held[1] >= overlap:
+                        continue
+                    in_answer = bench.answers[i][bench.answers[i] >= 0]
+                    answered = common_subsequence(in_answer, there[there >= 0]) / max(1, len(in_answer)) if len(in_answer) else 1.0
+                    if answered >= least_overlap:
+                        best[d, i] = cosine, overlap, answered, low, low + len(there)
             ids = batch["doc_id"].tolist()
             found = [(ids[d], int(bench.item_ids[i]), *x) for (d, i), x in best.items()]
             yield pd.DataFrame(found, columns=[c.split()[0] for c in FOUND.split(", ")])

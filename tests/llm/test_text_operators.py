@@ -121,6 +121,14 @@ def test_a_passage_in_most_documents_is_found(spark):
     assert sorted((x.doc_id, x.item_id) for x in found) == [(i, 0) for i in range(12) if i % 4]
 
 
+def test_exact_copies_are_found_among_thousands_of_items(spark):
+    r = random.Random(4)
+    items = [" ".join(f"w{r.randrange(3000)}" for _ in range(r.randrange(15, 60))) for _ in range(5000)]
+    texts = [prose(i, 40) + " " + items[25 * i] + " " + prose(-i, 40) for i in range(0, 200, 4)]
+    found = decontamination.contaminated(docs(spark, texts), spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    assert sorted((x.doc_id, x.item_id) for x in found.collect()) == [(i, 100 * i) for i in range(50)]
+
+
 def test_common_subsequence():
     r = np.random.default_rng(1)
     for _ in range(30):
