@@ -116,10 +116,11 @@ def numbered(docs: DataFrame, vocabulary: dict[str, int]) -> DataFrame:
     return stored(docs.mapInPandas(number, "doc_id long, words binary"), "decontamination-words")
 
 
-def index(docs: DataFrame, items: pd.DataFrame, vocabulary: dict[str, int], rank: int = 256) -> Benchmark:
+def index(docs: DataFrame, items: pd.DataFrame, vocabulary: dict[str, int], longest: int, rank: int = 256) -> Benchmark:
     """Latent space of some benchmark items (``item_id``, ``text``, ``answer``), weighted by all of ``docs``.
 
-    ``docs`` comes from :func:`numbered`.  Every word has a weight of 1 at least, so that passages in many or all documents are found too.
+    ``docs`` comes from :func:`numbered`.  Items of more than ``longest`` words are cut into equal passages of up to
+    that many.  Every word has a weight of 1 at least, so that passages in many or all documents are found too.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -140,7 +141,7 @@ def index(docs: DataFrame, items: pd.DataFrame, vocabulary: dict[str, int], rank
     weights = np.log((n[-1] + 1) / (n[:-1] + 1)) + 1
     features = Features(vocabulary)
     numbers = [features.of(t) for t in items["text"]]
-    passages = [(i, x) for i, x in enumerate(numbers)]
+    passages = [(i, part) for i, x in enumerate(numbers) for part in np.array_split(x, max(1, -(-len(x) // longest)))]
     rows, lengths = [], []
     for _, x in passages:
         at, times = np.unique(x[x >= 0], return_counts=True)
@@ -240,7 +241,7 @@ def _search(docs: DataFrame, block: list[tuple], least_held: float, least_overla
         return docs.sparkSession.createDataFrame([], FOUND)
     vocabulary = {w: i for i, w in enumerate(sorted({w for _, text, _ in block for w in plain_words(text) if w}))}
     docs = numbered(docs, vocabulary)
-    bench = index(docs, pd.DataFrame(block, columns=["item_id", "text", "answer"]), vocabulary)
+    bench = index(docs, pd.DataFrame(block, columns=["item_id", "text", "answer"]), vocabulary, 2 * step)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = np.zeros(len(vocabulary) + 1, bool)

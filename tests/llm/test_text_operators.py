@@ -129,6 +129,14 @@ def test_exact_copies_are_found_among_thousands_of_items(spark):
     assert sorted((x.doc_id, x.item_id) for x in found.collect()) == [(i, 100 * i) for i in range(50)]
 
 
+def test_a_long_item_is_found_whole_but_not_by_one_part(spark):
+    words = [f"long{i}" for i in range(400)]
+    texts = [prose(1, 90) + " " + " ".join(words) + " " + prose(2, 90), prose(3, 90) + " " + " ".join(words[:150]), prose(4, 300)]
+    bench = spark.createDataFrame([(0, " ".join(words)), (1, prose(5, 30))], "item_id long, text string")
+    found = decontamination.contaminated(docs(spark, texts), bench).collect()
+    assert [(x.doc_id, x.item_id, x.overlap) for x in found] == [(0, 0, 1.0)]
+
+
 def test_common_subsequence():
     r = np.random.default_rng(1)
     for _ in range(30):
