@@ -1,7 +1,8 @@
 """Cross-entropy difference of two n-gram language models.
 
 A target model, counted over documents known to be good, and a background model, counted over all documents, share one
-vocabulary, one order and one smoothing, which draws chances of rare words and pairs towards those in all text.  A document's score is the mean over its tokens of the target loss less the
+vocabulary, one order and one smoothing, which draws chances of rare words and pairs towards those in all text.  All
+words and word pairs are counted.  A document's score is the mean over its tokens of the target loss less the
 background loss: the lower, the more it reads like the target.
 
 Documents are dealt into two halves by their text, and each half is scored by models counted over the other, so that
@@ -18,12 +19,17 @@ from fleetpulse.llm.common import stored, table
 MODELS = ("target_0", "target_1", "background_0", "background_1")
 
 
-def _tokens(docs: DataFrame) -> DataFrame:
-    """Rows of ``docs`` for each word: its hash ``word`` and that of the word before it, ``before`` (0 at the start)."""
-    words = F.transform(F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), ""), lambda w: F.xxhash64(w))
-    held = docs.withColumn("words", words)
-    pairs = F.arrays_zip(F.col("words").alias("word"), F.concat(F.array(F.lit(0).cast("long")), F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0)))).alias("before"))
-    return held.drop("text").withColumn("pair", F.explode(F.when(F.size("words") > 0, pairs))).select(*(c for c in docs.columns if c != "text"), "pair.word", "pair.before")
+def _word_hashes(text: str) -> Column:
+    """Hashes of the lower-case words in order; none for null."""
+    words = F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+    return F.transform(words, lambda w: F.xxhash64(w))
+
+
+def _tokens(docs: DataFrame, *columns: str) -> DataFrame:
+    """A row for each of ``words``: its hash ``word`` and that of the word before it, ``before`` (0 at the start)."""
+    before = F.concat(F.array(F.lit(0).cast("long")), F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0))))
+    pairs = F.arrays_zip(F.col("words").alias("word"), before.alias("before"))
+    return docs.where(F.size("words") > 0).select(*columns, F.explode(pairs).alias("pair")).select(*columns, "pair.word", "pair.before")
 
 
 def _counts() -> list[Column]:
@@ -34,78 +40,58 @@ def _counts() -> list[Column]:
             one(half(0)).alias("background_0"), one(half(1)).alias("background_1")]
 
 
-def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
-    """The rows counted more often than some number, the lowest that leaves at most ``most`` rows."""
-    n = F.col("background_0") + F.col("background_1")
-    sizes = counts.groupBy(n.alias("n")).agg(F.count("*").alias("rows")).orderBy(F.desc("n")).toLocalIterator()
-    total, least = 0, 1
-    for row in sizes:
-        total += row["rows"]
-        if total > most:
-            least = row["n"] + 1
-            break
-    return counts.where(n >= least)
-
-
-def cross_entropy_difference(
-    docs: DataFrame, target_ids: DataFrame, vocabulary_size: int = 1 << 14, listed_pairs: int = 400_000, mix: float = 0.7,
-) -> DataFrame:
+def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, mix: float = 0.7, max_broadcast_pairs: int = 100_000) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` and ``score`` of every document.
 
-    ``target_ids`` names the target documents (``doc_id``) and must be small enough to broadcast.  The vocabulary is
-    the ``vocabulary_size`` most frequent words; all others are one unknown word.  Word pairs are mixed with single
-    words by the share ``mix``; those not among the ``listed_pairs`` most frequent fall back to single words.  These
-    two settings bound the tables that are broadcast.  All counts are taken over all documents.
+    ``target_ids`` names the target documents (``doc_id``).  Word pairs are mixed with single words by the share
+    ``mix``; pairs that a model never saw fall back to single words.  The most frequent pairs, ``max_broadcast_pairs``
+    at most, are looked up by broadcast and all others by a shuffle, which no frequent pair can then unbalance.  That
+    number changes how the work is spread, never the scores.
 
     Null texts and texts without a word have no tokens, no losses and the score 0.  Rows with the same ID are scored
     as one document; other columns don't matter.
     """
     half = F.coalesce(F.xxhash64("text"), F.lit(0)).bitwiseAND(F.lit(1)).cast("int")
     ids = target_ids.select("doc_id", F.lit(True).alias("target")).distinct()
-    docs = docs.select("doc_id", "text", half.alias("half")).join(F.broadcast(ids), "doc_id", "left").withColumn("target", F.coalesce("target", F.lit(False)))
-    words = stored(_tokens(docs.drop("doc_id")).groupBy("word").agg(*_counts()), "model-words")
-    listed = stored(_most_frequent(words, vocabulary_size), "model-vocabulary")
-    totals = words.agg(*(F.sum(m).alias(m) for m in MODELS)).first().asDict()
-    known = listed.agg(*(F.sum(m).alias(m) for m in MODELS)).first().asDict()
-    size = listed.count() + 1
-    totals, known = ({m: float(x[m] or 0) for m in MODELS} for x in (totals, known))
+    docs = docs.select("doc_id", half.alias("half"), _word_hashes("text").alias("words")).join(F.broadcast(ids), "doc_id", "left")
+    docs = stored(docs.withColumn("target", F.coalesce("target", F.lit(False))), "model-documents")
+    pairs = stored(_tokens(docs, "half", "target").groupBy("before", "word").agg(*_counts()), "model-pairs")
+    words = stored(pairs.groupBy("word").agg(*(F.sum(m).alias(m) for m in MODELS)), "model-words")
+    totals = words.agg(F.count("*").alias("size"), *(F.sum(m).alias(m) for m in MODELS)).first().asDict()
+    size, totals = totals["size"] + 1, {m: float(totals[m] or 0) for m in MODELS}
     beneath = lambda m: "background" + m[-2:]
 
-    def chance(n: dict, m: str):
-        """Chance of a word counted ``n[m]`` times, drawn towards its share of all text by as many words as are known."""
-        share = (n[beneath(m)] + 0.1) / (totals[beneath(m)] + 0.1 * size)
-        return (n[m] + share * size) / (totals[m] + size)
-
-    # The unknown word stands for all that aren't listed; its hash is 1.
-    rest = {m: totals[m] - known[m] for m in MODELS}
-    columns = {m: F.col(m) for m in MODELS}
-    single = F.broadcast(listed.select("word", *(chance(columns, m).alias(f"p_{m}") for m in MODELS)))
-    first = F.broadcast(listed.select(F.col("word").alias("before"), F.lit(True).alias("known_before")))
-
-    def mapped(tokens: DataFrame) -> DataFrame:
-        tokens = tokens.join(single, "word", "left").join(first, "before", "left")
-        word = F.when(F.col("p_target_0").isNotNull(), F.col("word")).otherwise(1)
-        before = F.when(F.col("known_before") | (F.col("before") == 0), F.col("before")).otherwise(1)
-        return tokens.withColumns({"pair": F.xxhash64(before, word), "before": before})
-
-    pairs = mapped(_tokens(docs.drop("doc_id"))).groupBy("pair", "before").agg(*_counts())
-    pairs = stored(_most_frequent(stored(pairs, "model-pairs"), listed_pairs), "model-listed-pairs")
-    contexts = listed.select(F.col("word").alias("before"), *(F.col(m).alias(f"c_{m}") for m in MODELS))
-    pairs = pairs.join(F.broadcast(contexts), "before", "left")
-    times = lambda m: F.greatest(F.coalesce(f"c_{m}", F.lit(rest[m])), F.col(m), F.lit(1))
-    after = lambda m: (F.col(m) + 10 * F.col(beneath(m)) / times(beneath(m))) / (times(m) + 10)
-    listed_chance = F.broadcast(pairs.select("pair", *(after(m).alias(f"q_{m}") for m in MODELS)))
-
-    def loss(model: str) -> Column:
-        pick = lambda kind: F.when(F.col("half") == 0, F.col(f"{kind}_{model}_0")).otherwise(F.col(f"{kind}_{model}_1"))
-        other = F.when(F.col("half") == 0, chance(rest, f"{model}_0")).otherwise(chance(rest, f"{model}_1"))
-        return F.avg(-F.log(mix * F.coalesce(pick("q"), F.lit(0.0)) + (1 - mix) * F.coalesce(pick("p"), other)))
-
-    scored = mapped(_tokens(docs.drop("target"))).join(listed_chance, "pair", "left").groupBy("doc_id")
-    scored = scored.agg(F.count("*").alias("n_tokens"), loss("target").alias("target_loss"), loss("background").alias("background_loss"))
-    empty = docs.select("doc_id").distinct().join(scored.select("doc_id"), "doc_id", "left_anti")
-    none = F.lit(None).cast("double")
-    return scored.withColumn("score", F.col("target_loss") - F.col("background_loss")).union(empty.select("doc_id", F.lit(0).cast("long"), none, none, F.lit(0.0)))
+    def chance(m: str) -> Column:
+        """Chance of a word, drawn towards its share of all text by as many words as are known."""
+        share = (F.col(beneath(m)) + 0.1) / (totals[beneath(m)] + 0.1 * size)
+        return (F.col(m) + share * size) / (totals[m] + size)
+
+    def loss(m: str) -> Column:
+        """Loss of a word after another, whose pairs are drawn towards those in all text."""
+        share = F.col(beneath(m)) / F.greatest(F.col(f"c_{beneath(m)}"), F.lit(1))
+        return -F.log(mix * (F.col(m) + 10 * share) / (F.col(f"c_{m}") + 10) + (1 - mix) * F.col(f"p_{m}"))
+
+    single = words.select("word", *(chance(m).alias(f"p_{m}") for m in MODELS))
+    contexts = pairs.groupBy("before").agg(*(F.sum(m).alias(f"c_{m}") for m in MODELS))
+    n = F.col("background_0") + F.col("background_1")
+    losses = pairs.join(single, "word").join(contexts, "before").select("before", "word", n.alias("n"), *(loss(m).alias(f"l_{m}") for m in MODELS))
+    losses = stored(losses, "model-losses")
+    # No more than so many pairs can each make up that share of all tokens.
+    frequent = F.col("n") >= (totals["background_0"] + totals["background_1"]) / max_broadcast_pairs
+    common, tokens = F.broadcast(losses.where(frequent).drop("n")), _tokens(docs, "doc_id", "half")
+
+    def summed(found: DataFrame) -> DataFrame:
+        pick = lambda model: F.sum(F.when(F.col("half") == 0, F.col(f"l_{model}_0")).otherwise(F.col(f"l_{model}_1")))
+        return found.groupBy("doc_id").agg(F.count("*").alias("n_tokens"), pick("target").alias("target"), pick("background").alias("background"))
+
+    key, none = ["before", "word"], F.lit(None).cast("double")
+    rare = tokens.join(common.select(*key), key, "left_anti").join(losses.where(~frequent).drop("n"), key)
+    every = docs.select("doc_id", F.lit(0).cast("long").alias("n_tokens"), none.alias("target"), none.alias("background"))
+    scored = summed(tokens.join(common, key)).union(summed(rare)).union(every)
+    scored = scored.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "target", "background")))
+    mean = lambda c: F.when(F.col("n_tokens") > 0, F.col(c) / F.col("n_tokens"))
+    scored = scored.select("doc_id", "n_tokens", mean("target").alias("target_loss"), mean("background").alias("background_loss"))
+    return scored.withColumn("score", F.coalesce(F.col("target_loss") - F.col("background_loss"), F.lit(0.0)))
 
 
 def target_sample(labels: DataFrame, max_target: int = 50_000) -> DataFrame:

@@ -207,6 +207,17 @@ def test_language_models_prefer_text_like_the_target(spark):
     assert language_models.cross_entropy_difference(rows.limit(0), rows).count() == 0
 
 
+def test_language_models_know_every_word_and_pair(spark):
+    # 20,000 equally frequent words; only their order tells the target from the rest.
+    lines = [[f"w{50 * i + k}" for k in range(50)] for i in range(400)]
+    texts = [" ".join(w) + f" {c}" for w in lines for c in "abcdefgh"] + [" ".join(w[::-1]) + f" {c}" for w in lines for c in "abcdefgh"]
+    rows = docs(spark, texts)
+    found = language_models.cross_entropy_difference(rows, rows.where("doc_id < 3200")).toPandas().set_index("doc_id").sort_index()
+    assert found.score[:3200].mean() < found.score[3200:].mean() - 0.5
+    spread = language_models.cross_entropy_difference(rows, rows.where("doc_id < 3200"), max_broadcast_pairs=50).toPandas().set_index("doc_id").sort_index()
+    assert np.allclose(found, spread)
+
+
 def test_resampling_keeps_the_share_and_prefers_the_target(spark):
     rows = docs(spark, [prose(i, 60) if i % 2 else " ".join(w[::-1] for w in prose(i, 60).split()) for i in range(200)])
     found = resampling.resample(rows, rows.where("doc_id % 4 = 1"), share=0.5).toPandas()
