@@ -43,7 +43,7 @@ def _counts() -> list[Column]:
 def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, mix: float = 0.7, max_broadcast_pairs: int = 100_000) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` and ``score`` of every document.
 
-    ``target_ids`` names the target documents (``doc_id``).  Word pairs are mixed with single words by the share
+    ``target_ids`` names the target documents (``doc_id``), however many.  Word pairs are mixed with single words by the share
     ``mix``; pairs that a model never saw fall back to single words.  The most frequent pairs, ``max_broadcast_pairs``
     at most, are looked up by broadcast and all others by a shuffle, which no frequent pair can then unbalance.  That
     number changes how the work is spread, never the scores.
@@ -53,7 +53,7 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, mix: float
     """
     half = F.coalesce(F.xxhash64("text"), F.lit(0)).bitwiseAND(F.lit(1)).cast("int")
     ids = target_ids.select("doc_id", F.lit(True).alias("target")).distinct()
-    docs = docs.select("doc_id", half.alias("half"), _word_hashes("text").alias("words")).join(F.broadcast(ids), "doc_id", "left")
+    docs = docs.select("doc_id", half.alias("half"), _word_hashes("text").alias("words")).join(ids, "doc_id", "left")
     docs = stored(docs.withColumn("target", F.coalesce("target", F.lit(False))), "model-documents")
     pairs = stored(_tokens(docs, "half", "target").groupBy("before", "word").agg(*_counts()), "model-pairs")
     words = stored(pairs.groupBy("word").agg(*(F.sum(m).alias(m) for m in MODELS)), "model-words")
@@ -100,5 +100,6 @@ def target_sample(labels: DataFrame, max_target: int = 50_000) -> DataFrame:
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cross-entropy difference of every document, with the documents labelled as good as the target."""
-    return cross_entropy_difference(table(spark, tables_dir, "documents"), target_sample(table(spark, tables_dir, "labels")))
+    """Cross-entropy difference of every document, with all documents labelled as good as the target."""
+    good = table(spark, tables_dir, "labels").where("quality = 1 AND doc_id IS NOT NULL")
+    return cross_entropy_difference(table(spark, tables_dir, "documents"), good)

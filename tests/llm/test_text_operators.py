@@ -218,6 +218,13 @@ def test_language_models_know_every_word_and_pair(spark):
     assert np.allclose(found, spread)
 
 
+def test_all_good_documents_are_the_target(spark, scratch, monkeypatch):
+    docs(spark, [prose(i, 20) for i in range(9)]).write.parquet(f"{scratch}/documents.parquet")
+    spark.range(60_000).selectExpr("id AS doc_id", "int(id % 60 != 0) AS quality").write.parquet(f"{scratch}/labels.parquet")
+    monkeypatch.setattr(language_models, "cross_entropy_difference", lambda rows, target: target.select("doc_id"))
+    assert language_models.score_documents(spark, scratch).count() == 59_000
+
+
 def test_resampling_keeps_the_share_and_prefers_the_target(spark):
     rows = docs(spark, [prose(i, 60) if i % 2 else " ".join(w[::-1] for w in prose(i, 60).split()) for i in range(200)])
     found = resampling.resample(rows, rows.where("doc_id % 4 = 1"), share=0.5).toPandas()
