@@ -34,6 +34,11 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), "[\\x20\\x09-\\x0D]+"), "")
 
 
+def _more_words(line: Column, n: int) -> Column:
+    """Whether a line has more than ``n`` words; reads no further than it must."""
+    return line.rlike(f"^[\\x20\\x09-\\x0D]*+(?:[^\\x20\\x09-\\x0D]++[\\x20\\x09-\\x0D]++){{{n}}}[^\\x20\\x09-\\x0D]")
+
+
 def bad_line(line: Column) -> Column:
     """Whether a line fails a rule.
 
@@ -41,13 +46,13 @@ def bad_line(line: Column) -> Column:
     ``|`` for every third word, or one or two words without an end mark.  Boilerplate: a known notice in a line of up
     to 30 words.
     """
-    n = _count(line, " ") + 1
+    n = F.regexp_count(line, F.lit("[^\\x20\\x09-\\x0D]+"))
     return (
         (10 * _count(line, SYMBOLS) > F.length(_without(line, SPACE)))
         | ((F.regexp_count(line, F.lit("[!?]{2,}")) >= 2) & (3 * F.regexp_count(line, F.lit("[!?]{2,}")) >= n))
         | ((_count(line, "|»›•·") >= 2) & (3 * _count(line, "|»›•·") >= n))
-        | ((n <= 2) & ~line.rlike("[.!?…:;\"”»)]\\s*$"))
-        | ((n <= 30) & reduce(Column.__or__, (F.lower(line).contains(x) for x in NOTICES)))
+        | (~_more_words(line, 2) & ~line.rlike("[.!?…:;\"”»)]\\s*$"))
+        | (~_more_words(line, 30) & reduce(Column.__or__, (F.lower(line).contains(x) for x in NOTICES)))
     )
 
 

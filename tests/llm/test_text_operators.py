@@ -197,6 +197,13 @@ def test_cleaning_removes_lines_and_rejects_what_lost_too_much(spark):
     assert all(x.cleaned.n_words == len((t or "").encode().split()) for x, t in zip(rows, texts))
 
 
+def test_lines_count_words_whatever_the_white_space(spark):
+    good = prose(1, 70).strip() + "."
+    tabs, menu = "\t".join(f"cell{i}" for i in range(40)), "    Home   page"
+    found = cleaning.clean(docs(spark, [f"{good}\n{tabs}\n{menu}", tabs + "\t" + tabs.replace("cell", "more")])).orderBy("doc_id").collect()
+    assert found[0].cleaned.text == f"{good}\n{tabs}" and found[1].cleaned.kept
+
+
 def test_language_models_prefer_text_like_the_target(spark):
     ours, theirs = (lambda i: prose(i, 60)), (lambda i: " ".join(w[::-1] for w in prose(i, 60).split()))
     rows = docs(spark, [ours(i) if i % 2 else theirs(i) for i in range(200)] + [None, ""])
