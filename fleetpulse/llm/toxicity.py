@@ -27,6 +27,8 @@ from fleetpulse.llm.common import held_out, small_batches, stored, table
 SHARED = bytes(range(128, 168))
 #: Closes every window: the compressor doesn't look for matches in a block's last eight bytes.
 TAIL = b"01234567"
+#: So many toxic documents and no ordinary one make wording toxic.
+FEW = 3
 NOT_WORD = re.compile(r"[\W_]+")
 
 
@@ -91,7 +93,7 @@ def learn(
 
     Copies of a text count once.  Wording is toxic when a word, or the first 4 to 8 letters that it shares with
     others, turns up in toxic documents far beyond chance (8 standard deviations) and in more toxic than ordinary
-    ones.  The driver gets at most ``dictionary_words`` words for each dictionary and nine numbers per document.
+    ones, or when its smoothed log-odds reach those of ``FEW`` toxic and no ordinary document.  The driver gets at most ``dictionary_words`` words for each dictionary and nine numbers per document.
     With no toxic or no ordinary document, every text scores the share of toxic ones.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic"))
@@ -116,10 +118,12 @@ def learn(
     stems = F.explode(F.transform(F.sequence(F.lit(4), F.least(F.lit(8), F.length("word"))), lambda k: F.substring("word", F.lit(1), k)))
     share = (F.col("a") + F.col("b")) / (n1 + n0)
     beyond = (F.col("a") - share * n1) / F.sqrt(share * n1 * (1 - F.least(share, F.lit(0.999))) * n0 / (n1 + n0))
+    odds = F.log((F.col("a") + 0.5) / (n1 + 1)) - F.log((F.col("b") + 0.5) / (n0 + 1))
+    bar = math.log((FEW + 0.5) / (n1 + 1)) - math.log(0.5 / (n0 + 1))
     marked = (
         found.where(F.length("word") >= 4).select(stems.alias("stem"), "a", "b").groupBy("stem")
         .agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
-        .where((beyond >= 8) & (F.col("a") > F.col("b"))).select("stem")
+        .where(((beyond >= 8) & (F.col("a") > F.col("b"))) | (odds >= bar - 1e-9)).select("stem")
     )
     like = found.where(F.length("word") >= 4).select("word", "a", "b", stems.alias("stem")).join(marked, "stem")
     like = like.groupBy("word").agg(F.first("a").alias("a"), F.first("b").alias("b"))

@@ -64,6 +64,12 @@ def test_toxicity_on_held_out_rows(spark):
     assert toxicity.score(docs(spark, ["a"]), nobody).first().toxicity == 0.5
 
 
+def test_toxic_wording_of_few_documents_is_learnt(spark):
+    rows = [(prose(i, 60, ("blorgface",) if i < 3 else ("snurkhead",) if i < 6 else ()), int(i < 6)) for i in range(60)]
+    model = toxicity.learn(spark.createDataFrame(rows, "text string, toxic int"))
+    assert all(w in model.toxic and w not in model.ordinary for w in (b"<blorgface>", b"<snurkhead>"))
+
+
 def test_fingerprints_by_definition():
     text = "Ab cD\x0bé É x ab cd é É " * 4
     words = re.findall(rb"[^\x20\x09-\x0D]+", text.encode().lower())
