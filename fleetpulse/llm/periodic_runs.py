@@ -110,6 +110,8 @@ def find_runs(texts: list[list], least: int = 24, times: int = 3) -> list[list[t
 
     symbols, ends = joined(range(len(order)))
     at, periods = _hits(symbols, ends, least, times)
+    within = np.searchsorted(ends, at) == np.searchsorted(ends, at + periods)
+    at, periods = at[within], periods[within]
     if not len(at):
         return runs
     some, text = np.unique(np.searchsorted(ends, at), return_inverse=True)
