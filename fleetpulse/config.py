@@ -37,6 +37,9 @@ class FleetConfig:
     # Up to this many hot keys are tested by a hash-set membership inside the
     # plan instead of a join (keeps the plan join-free so its shuffle is reused).
     max_inline_keys: int = 10_000
+    # Folders that the live trajectory spreads its vehicles over; late reports
+    # read only those of their vehicles.  Fixed for the life of the tables.
+    history_buckets: int = 32
 
 
 DEFAULT = FleetConfig()

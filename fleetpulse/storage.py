@@ -41,7 +41,8 @@ def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # Without rows, a partitioned table has no file to take the columns from.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _fs(spark: SparkSession, path: str):

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.config import DEFAULT, FleetConfig
-from fleetpulse.operators import alerts, views
+from fleetpulse.operators import views
 from fleetpulse.operators.chunks import greatest_before, ranked
 from fleetpulse.schemas import ENRICHED_COLUMNS, MESSAGES, PING_DELIVERIES, PINGS, TRACK_FILES
-from fleetpulse.sinks.serving import export_entries, store_entries
+from fleetpulse.sinks.serving import RedisStore, TableStore, entry_changes
 from fleetpulse.sources import messages as msg
 from fleetpulse.sources import tracks
 from fleetpulse.storage import complete_versions, exists, is_dir, new_run_dir, overwrite, version_path
@@ -98,9 +98,11 @@ def _run(query: StreamingQuery) -> None:
 # --- live monitors ----------------------------------------------------------------------
 
 
-def monitor_pings(stream: DataFrame, out: str, checkpoint: str, cfg: FleetConfig = DEFAULT, available_now: bool = True) -> StreamingQuery:
-    """Start the live monitor over a stream of typed pings."""
-    return _start(stream, LiveTrajectory(out, cfg), checkpoint, available_now)
+def monitor_pings(
+    stream: DataFrame, out: str, checkpoint: str, cfg: FleetConfig = DEFAULT, available_now: bool = True, with_feed: bool = True
+) -> StreamingQuery:
+    """Start the live monitor over a stream of typed pings; ``with_feed`` also keeps the speeding feed."""
+    return _start(stream, LiveTrajectory(out, cfg, with_feed=with_feed), checkpoint, available_now)
 
 
 def _ingest(batch: DataFrame, batch_id: int, out: str) -> DataFrame:
@@ -115,9 +117,9 @@ def ingest_messages(stream: DataFrame, out: str, checkpoint: str, available_now:
     return _start(stream, lambda batch, batch_id: _ingest(batch, batch_id, out), checkpoint, available_now)
 
 
-def log_trajectory(out: str, cfg: FleetConfig = DEFAULT) -> LiveTrajectory:
+def log_trajectory(out: str, cfg: FleetConfig = DEFAULT, with_feed: bool = True) -> LiveTrajectory:
     """The live trajectory of log messages, each vehicle's ordered by ``(log_time, partition, offset)``."""
-    return LiveTrajectory(out, cfg, LOG_ORDER, "seq.log_us")
+    return LiveTrajectory(out, cfg, LOG_ORDER, "seq.log_us", with_feed)
 
 
 def monitor_messages(
@@ -126,29 +128,33 @@ def monitor_messages(
     checkpoint: str,
     cfg: FleetConfig = DEFAULT,
     available_now: bool = True,
-    store: Callable[[], object] | None = None,
+    store: RedisStore | TableStore | None = None,
 ) -> StreamingQuery:
     """The live monitor over the raw location log.
 
     Keeps the location and quarantine tables below ``out/ingest`` and the
-    trajectory with its serving views below ``out``.  With ``store``, a client
-    factory (see :func:`fleetpulse.sinks.serving.export_entries`), every batch
-    also brings the key-value store up to date.
+    trajectory with its serving views below ``out``.  With ``store``, every
+    batch also brings the key-value store up to date: it writes what the batch
+    changed and takes away what late messages made wrong.  A batch that fails
+    half-way writes the same again when it is repeated.
     """
-    live = log_trajectory(out, cfg)
+    live = log_trajectory(out, cfg, with_feed=store is not None)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         order = F.struct(F.unix_micros("log_time").alias("log_us"), "partition", "offset")
         live(_ingest(batch, batch_id, f"{out}/ingest").withColumn("seq", order), batch_id)
         if store is not None:
-            export_entries(live_entries(batch.sparkSession, live), store)
+            update_store(batch.sparkSession, live, store, batch_id)
 
     return _start(stream, write, checkpoint, available_now)
 
 
-def live_entries(spark: SparkSession, live: LiveTrajectory) -> DataFrame:
-    """All key-value store entries after the newest batch."""
-    return store_entries(live.summary(spark), alerts.number_feed(live.rows(spark, "speeding"), live.cfg))
+def update_store(spark: SparkSession, live: LiveTrajectory, store: RedisStore | TableStore, batch_id: int) -> None:
+    """Turn the store's state before batch ``batch_id`` into the one after it."""
+    before = live.last(spark, batch_id)
+    notes = live.feed.changes(spark, before, batch_id)
+    changes = entry_changes(live.summary(spark, batch_id), live.summary(spark, batch_id + 1), notes)
+    store.apply(changes, live.feed.length(spark, batch_id), batch_id)
 
 
 def guard_replays(stream: DataFrame, out: str, checkpoint: str, cfg: FleetConfig = DEFAULT, available_now: bool = True) -> StreamingQuery:
@@ -156,7 +162,7 @@ def guard_replays(stream: DataFrame, out: str, checkpoint: str, cfg: FleetConfig
 
     ``deliveries`` keeps each report's first delivery and their number, per batch.
     """
-    live = LiveTrajectory(f"{out}/trajectory", cfg)
+    live = LiveTrajectory(f"{out}/trajectory", cfg, with_feed=False)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         report = F.min_by(F.struct("ts", "longitude", "latitude"), F.col("delivery_id"))
@@ -225,9 +231,10 @@ def ingest_track_drops(stream: DataFrame, out: str, checkpoint: str, cfg: FleetC
 # --- jobs over a folder of stored tables -------------------------------------------------
 
 
-def _ping_monitor_run(spark: SparkSession, tables: str, name: str) -> LiveTrajectory:
+def _ping_monitor_run(spark: SparkSession, tables: str, name: str, with_feed: bool = False) -> LiveTrajectory:
     out = new_run_dir(spark, name)
-    _run(monitor_pings(stored_table_stream(spark, tables, "pings.parquet", PINGS), f"{out}/views", f"{out}/checkpoint"))
+    stream = stored_table_stream(spark, tables, "pings.parquet", PINGS)
+    _run(monitor_pings(stream, f"{out}/views", f"{out}/checkpoint", with_feed=with_feed))
     return LiveTrajectory(f"{out}/views")
 
 
@@ -241,7 +248,7 @@ def stream_alerts(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_notification_feed(spark: SparkSession, tables: str) -> DataFrame:
     """The speeding feed after the last batch, newest first."""
-    return alerts.number_feed(_ping_monitor_run(spark, tables, "stream_notification_feed").rows(spark, "speeding"))
+    return _ping_monitor_run(spark, tables, "stream_notification_feed", with_feed=True).speeding_feed(spark)
 
 
 def serving_sink(spark: SparkSession, tables: str) -> DataFrame:
@@ -330,7 +337,10 @@ def stream_monitor_cross_partition_order(spark: SparkSession, tables: str) -> Da
 
 def stream_store_export(spark: SparkSession, tables: str) -> DataFrame:
     """The key-value store's entries after the last batch of the log, values also as numbers where they are any."""
-    entries = live_entries(spark, _log_monitor_run(spark, tables, "stream_store_export"))
+    out = new_run_dir(spark, "stream_store_export")
+    stream, store = stored_table_stream(spark, tables, "location_messages.parquet", MESSAGES), TableStore(f"{out}/store")
+    _run(monitor_messages(stream, f"{out}/views", f"{out}/checkpoint", store=store))
+    entries = store.entries(spark)
     worded = (F.col("store_key") == "taxi:notifications") | (F.col("field").eqNullSafe("timestamp") & F.col("store_key").startswith("taxi:location:"))
     return entries.withColumn("number", F.when(~worded, F.col("value").try_cast("double")))
 

@@ -8,9 +8,10 @@ from fleetpulse.operators import alerts, views
 from fleetpulse.operators.chunks import ranked
 from fleetpulse.operators.trajectory import dedupe_pings, trajectory
 from fleetpulse.sinks.log import TableLog
-from fleetpulse.sinks.serving import NOTIFICATIONS, export_entries, store_entries
+from fleetpulse.sinks.serving import NOTIFICATIONS, RedisStore, TableStore, export_entries, store_entries
 from fleetpulse.sources.messages import encode_messages
 from fleetpulse.sources.tables import read_pings
+from tests.redis_log import RedisLog, contents
 
 
 def test_ranked_equals_row_number(spark, odd):
@@ -47,49 +48,6 @@ def test_log_offsets_rise_with_seq_per_vehicle(spark, odd, scratch):
     assert dense.filter("lo <> 0 OR hi <> n - 1").count() == 0
 
 
-class FileStore:
-    """Key-value client made up for the test; it records operations in files of a folder."""
-
-    def __init__(self, folder):
-        self.folder = folder
-
-    def _log(self, *op):
-        import json
-        import os
-
-        with open(os.path.join(self.folder, f"ops-{os.getpid()}.jsonl"), "a") as f:
-            f.write(json.dumps(op) + "\n")
-
-    def hset(self, key, field, value):
-        self._log("hset", key, field, value)
-
-    def sadd(self, key, member):
-        self._log("sadd", key, member)
-
-    def set(self, key, value):
-        self._log("set", key, value)
-
-    def list_set(self, key, position, value):
-        self._log("list_set", key, position, value)
-
-
-def _replay(folder):
-    import glob
-    import json
-
-    data = {}
-    for path in glob.glob(f"{folder}/ops-*.jsonl"):
-        for line in open(path):
-            op, key, *rest = json.loads(line)
-            if op == "hset" or op == "list_set":
-                data.setdefault(key, {})[rest[0]] = rest[1]
-            elif op == "sadd":
-                data.setdefault(key, set()).add(rest[0])
-            else:
-                data[key] = rest[0]
-    return data
-
-
 def test_store_entries_and_export(spark, scratch):
     from tests.fixtures import trajectory_pings
 
@@ -102,10 +60,13 @@ def test_store_entries_and_export(spark, scratch):
     assert ("taxi:area_violations_ids", "C") in got and ("taxi:speed", "B") not in got
     assert got[("taxi:location:C", "timestamp")] == "2024-01-01 08:00:05"
     assert float(got[("taxi:distance", "A")]) == traj.filter("taxi_id = 'A'").agg(F.max("total_km")).first()[0]
-    single = entries.coalesce(1)
-    export_entries(single, lambda: FileStore(scratch))
-    export_entries(single, lambda: FileStore(scratch))
-    data = _replay(scratch)
-    assert data[NOTIFICATIONS] == {1: got[(NOTIFICATIONS, "1")], 2: got[(NOTIFICATIONS, "2")]}
+    for _ in range(2):
+        export_entries(entries, RedisStore(lambda: RedisLog(scratch), pipeline_size=3))
+    data = contents(scratch)
+    assert data[NOTIFICATIONS] == [got[(NOTIFICATIONS, "1")], got[(NOTIFICATIONS, "2")]]
     assert data["taxi:currently_driving"] == {"A", "B", "C", "D"}
     assert data["taxi:speeding_incidents"] == "2"
+    table = TableStore(f"{scratch}/store")
+    assert table.entries(spark).count() == 0
+    export_entries(entries, table)
+    assert {(r.store_key, r.field): r.value for r in table.entries(spark).collect()} == got

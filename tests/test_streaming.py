@@ -69,7 +69,7 @@ def test_ping_monitor_equals_batch_for_late_reports_restart_and_replays(spark, o
     assert live.rows(spark, "enriched").count() == batch.count()
     assert_same(live.summary(spark), views.taxi_summary(batch).toPandas(), ["taxi_id"])
     assert_same(live.rows(spark, "alerts"), alerts.alert_messages(batch).toPandas(), ["taxi_id", "seq", "kind"])
-    assert_same(alerts.number_feed(live.rows(spark, "speeding")), alerts.notification_feed(batch).toPandas(), ["position"])
+    assert_same(live.speeding_feed(spark), alerts.notification_feed(batch).toPandas(), ["position"])
 
 
 def test_rerun_of_a_batch_writes_the_same(spark, scratch):
