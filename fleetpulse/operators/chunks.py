@@ -14,9 +14,11 @@ How the pieces are sized:
 * A key is hot when it has more than ``chunk_rows`` rows, so there are at most
   ``rows / chunk_rows`` hot keys.  That bound, together with a measured count,
   decides whether the hot-key table is broadcast.
-* A hot key's chunk span is chosen so that it splits into about
-  ``rows_of_key / chunk_rows`` chunks; the number of chunks is computed exactly
-  before the carry table is broadcast.
+* A hot key is cut where its rows are: at quantiles of the position, so that
+  each chunk has about ``chunk_rows`` rows however unevenly the positions are
+  spread.  The number of chunks is known before the carry table is broadcast.
+* Positions that leave few gaps, as arrival numbers do, are cut at multiples of
+  ``chunk_rows`` instead, which needs no quantiles and no join.
 * Everything else (non-hot keys) stays in a single chunk ``0``.
 """
 
@@ -69,15 +71,29 @@ class ChunkPlan:
         hot = F.broadcast(self.hot) if self.broadcast_hot else self.hot
         renamed = [f"_k{i}" for i in range(len(self.keys))]
         cond = [df[k] == hot[r] for k, r in zip(self.keys, renamed)]
-        joined = df.join(hot, cond, "left")
-        chunk = F.floor((self.position - F.col("_lo")) / F.col("_span")).cast("long")
         return (
-            joined.withColumn(CHUNK, F.coalesce(chunk, F.lit(0).cast("long")))
-            .withColumn(HOT, F.col("_span").isNotNull())
-            .drop("_lo", "_span", *renamed)
+            df.join(hot, cond, "left")
+            .withColumn(CHUNK, F.coalesce(_cuts_up_to(self.position), F.lit(0)).cast("long"))
+            .withColumn(HOT, F.col("_cuts").isNotNull())
+            .drop("_cuts", *renamed)
         )
 
 
+def _grouped(cuts: Column) -> Column:
+    """A sorted array as an array of arrays, about as many as each has values, so that a search looks at few."""
+    size = F.ceil(F.sqrt(F.size(cuts))).cast("int")
+    starts = F.sequence(F.lit(1), F.greatest(F.size(cuts), F.lit(1)), F.greatest(size, F.lit(1)))
+    return F.transform(starts, lambda i: F.slice(cuts, i, F.greatest(size, F.lit(1))))
+
+
+def _cuts_up_to(position: Column) -> Column:
+    """How many values of ``_cuts`` (see :func:`_grouped`) are at most ``position``."""
+    groups = F.size(F.filter("_cuts", lambda g: F.get(g, F.lit(0)) <= position))
+    last = F.get("_cuts", groups - 1)
+    before = (groups - 1) * F.size(F.get("_cuts", F.lit(0)))
+    return F.when(groups > 0, before + F.size(F.filter(last, lambda cut: cut <= position)))
+
+
 def plan_chunks(
     df: DataFrame, keys: list[str], position: Column, cfg: FleetConfig = DEFAULT, unique_position: bool = False
 ) -> ChunkPlan:
@@ -91,48 +107,41 @@ def plan_chunks(
     ``seq`` within a vehicle) and a single key column, a small set of hot
     keys is tested by hash-set membership and split into fixed ranges of
     ``chunk_rows`` positions, which holds at most ``chunk_rows`` rows each;
-    the plan then needs no join to assign chunks.  Runs one small
-    aggregate job to learn how many keys are hot.
+    the plan then needs no join to assign chunks.  Where that would make more
+    than twice the chunks that the rows need, the ranges follow the rows.
+    Runs one aggregate job to learn how many keys are hot, and another for
+    the quantiles of hot keys.
     """
     target = cfg.chunk_rows
     stats = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"), F.min(position).alias("_lo"), F.max(position).alias("_hi")
     )
-    span = F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(target) / F.col("_n"))).cast("long")
-    hot = stats.filter(F.col("_n") > target).withColumn("_span", span)
-    summary = hot.agg(
-        F.count(F.lit(1)).alias("hot_keys"),
-        F.sum(F.floor((F.col("_hi") - F.col("_lo")) / F.col("_span")) + 1).alias("chunks"),
-    ).first()
-    hot_keys = int(summary["hot_keys"] or 0)
-    chunks = int(summary["chunks"] or 0)
+    fixed = F.floor(F.col("_hi") / target) - F.floor(F.col("_lo") / target) + 1
+    hot = stats.filter(F.col("_n") > target).withColumns({"_parts": F.ceil(F.col("_n") / target), "_fixed": fixed})
+    found = hot.agg(F.count("*").alias("keys"), F.sum("_parts").alias("parts"), F.max("_parts").alias("most"), F.sum("_fixed").alias("fixed")).first()
+    hot_keys, limit = found["keys"], cfg.max_broadcast_rows
     if hot_keys == 0:
-        return ChunkPlan(keys, position, None, 0, 0, False, cfg.max_broadcast_rows)
+        return ChunkPlan(keys, position, None, 0, 0, False, limit)
     # The hot-key table is tiny (at most rows / chunk_rows entries).  Writing
     # it to the shared folder lets later plans read it instead of rescanning
     # the input, and as a file scan it lets Spark reuse one shuffle wherever
     # the plan needs it.
-    renamed = [F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]
-    path = new_run_dir(df.sparkSession, "hot-keys")
-    hot.select(*renamed, "_lo", "_span", "_hi").write.parquet(path)
-    hot = df.sparkSession.read.parquet(path)
-    if unique_position and len(keys) == 1 and 0 < hot_keys <= cfg.max_inline_keys:
-        fixed = F.floor(F.col("_hi") / target) - F.floor(F.col("_lo") / target) + 1
-        bound = hot.agg(F.sum(fixed)).first()[0]
+    renamed = [f"_k{i}" for i in range(len(keys))]
+    hot = hot.select(*(F.col(k).alias(r) for k, r in zip(keys, renamed)), "_parts")
+    hot = overwrite(hot, new_run_dir(df.sparkSession, "hot-keys"))
+    if unique_position and len(keys) == 1 and hot_keys <= cfg.max_inline_keys and found["fixed"] <= 2 * found["parts"] + hot_keys:
         # At most max_inline_keys IDs: a bounded list of keys, not data rows.
         ids = [r["_k0"] for r in hot.select("_k0").collect()]
-        return ChunkPlan(
-            keys, position, None, hot_keys, int(bound), False, cfg.max_broadcast_rows, inline_ids=ids, fixed_span=target
-        )
-    return ChunkPlan(
-        keys,
-        position,
-        hot.select(*[f"_k{i}" for i in range(len(keys))], "_lo", "_span") if hot_keys else None,
-        hot_keys,
-        chunks,
-        hot_keys <= cfg.max_broadcast_rows,
-        cfg.max_broadcast_rows,
-    )
+        return ChunkPlan(keys, position, None, hot_keys, found["fixed"], False, limit, inline_ids=ids, fixed_span=target)
+    few, most = hot_keys <= limit, found["most"]
+    wanted = F.broadcast(hot) if few else hot
+    rows = df.select(*keys, position.alias("_position")).join(wanted, [df[k] == wanted[r] for k, r in zip(keys, renamed)])
+    shares = [i / most for i in range(1, most)]
+    cuts = rows.groupBy(*renamed, "_parts").agg(F.percentile_approx("_position", shares, 20 * max(most, 500)).alias("_all"))
+    own = F.transform(F.sequence(F.lit(1), F.col("_parts") - 1), lambda i: F.get("_all", (F.floor(i * most / F.col("_parts")) - 1).cast("int")))
+    cuts = cuts.withColumn("_own", F.array_distinct(own)).select(*renamed, _grouped(F.col("_own")).alias("_cuts"))
+    cuts = overwrite(cuts, new_run_dir(df.sparkSession, "hot-key-cuts"))
+    return ChunkPlan(keys, position, cuts, hot_keys, found["parts"], few, limit)
 
 
 def ranked(df: DataFrame, keys: list[str], order: list[Column], name: str = "rank", cfg: FleetConfig = DEFAULT) -> DataFrame:

@@ -211,12 +211,13 @@ def dashboard_payload(dashboard: DataFrame) -> DataFrame:
     return dashboard.select(F.to_json(F.struct(*dashboard.columns)).alias("payload"))
 
 
-def visible_locations(latest: DataFrame, violators: DataFrame, hide_violators: bool = True) -> DataFrame:
+def visible_locations(zoned: DataFrame, hide_violators: bool = True) -> DataFrame:
     """Map rows: latest positions, minus every vehicle that ever left the outer area.
 
-    The only join of the serving layer: an anti join on ``taxi_id``.
+    One pass over the pings and their ``zone`` finds both, without a join.
     """
-    rows = latest.select("taxi_id", "latitude", "longitude", "ts")
-    if not hide_violators:
-        return rows
-    return rows.join(violators.select("taxi_id"), "taxi_id", "left_anti")
+    last = (F.max_by(c, F.col("seq")).alias(c) for c in ("latitude", "longitude", "ts"))
+    found = zoned.groupBy("taxi_id").agg(*last, F.max(F.col("zone") == "violation").alias("left_area"))
+    if hide_violators:
+        found = found.filter(~F.col("left_area"))
+    return found.drop("left_area")

@@ -251,9 +251,7 @@ def dashboard_payload(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def visible_locations(spark: SparkSession, tables: str, hide_violators: bool = True) -> DataFrame:
-    pings = pings_of(spark, tables)
-    violators = views.zone_taxis(with_zone(pings), "violation")
-    return views.visible_locations(views.latest_location(pings), violators, hide_violators)
+    return views.visible_locations(with_zone(pings_of(spark, tables)), hide_violators)
 
 
 def serving_store_export(spark: SparkSession, tables: str) -> DataFrame:

@@ -54,7 +54,7 @@ def ingest_location_log(spark: SparkSession, tables: str) -> DataFrame:
 def publish_messages(spark: SparkSession, tables: str, partitions: int = 8) -> DataFrame:
     """Export distinct pings as keyed JSON messages to a log table."""
     out = new_run_dir(spark, "publish_messages")
-    encoded = msg.encode_messages(dedupe_pings(pings_of(spark, tables)))
+    encoded = overwrite(msg.encode_messages(dedupe_pings(pings_of(spark, tables))), f"{out}/messages")
     return TableLog(f"{out}/log", partitions=partitions).publish(encoded)
 
 

@@ -38,12 +38,16 @@ def enrich_in_rounds(pings: DataFrame, bounds: list[int], out: str, cfg: FleetCo
     and only the state written by round ``k - 1``: last ping, count and sum
     of valid speeds, and total distance.  Each round appends its rows under
     ``out/rows/round=k`` and writes its state under ``out/state/round=k``.
-    The union of all rounds equals a single pass over all pings.
+    The union of all rounds equals a single pass over all pings.  The pings
+    are first stored by round, so that each round reads only its own.
     """
     spark = pings.sparkSession
     state = None
+    number = sum((F.when(F.col("seq") >= bound, 1).otherwise(0) for bound in bounds[1:-1]), F.lit(0))
+    within = pings.filter((F.col("seq") >= bounds[0]) & (F.col("seq") < bounds[-1])).withColumn("round", number)
+    within = overwrite(within, f"{out}/pings", ["round"])
     for k in range(len(bounds) - 1):
-        part = pings.filter((F.col("seq") >= bounds[k]) & (F.col("seq") < bounds[k + 1]))
+        part = within.filter(F.col("round") == k).drop("round")
         rows = overwrite(trajectory(part, cfg, state), f"{out}/rows/round={k}")
         state = overwrite(next_state(rows, state), f"{out}/state/round={k}")
     return spark.read.parquet(f"{out}/rows").select(*ENRICHED_COLUMNS)

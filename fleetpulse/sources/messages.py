@@ -104,9 +104,14 @@ def retried_messages(messages: DataFrame) -> DataFrame:
     Null keys group together, as do null values.  ``first_partition`` and
     ``first_offset`` name the copy with the earliest log time, then lowest
     partition and offset.
+
+    Messages are counted by hash first, so that only the bytes of repeated
+    ones are grouped.
     """
     order = F.struct("timestamp", "partition", "offset")
-    groups = messages.groupBy("key", "value").agg(
+    hashed = messages.withColumn("_hash", F.xxhash64("key", "value"))
+    repeated = hashed.groupBy("_hash").count().filter("count > 1").select("_hash")
+    groups = hashed.join(repeated, "_hash", "left_semi").groupBy("key", "value").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min_by(F.struct("partition", "offset"), order).alias("first"),
     )
