@@ -9,11 +9,13 @@ ends; what doesn't fill a last window is cut into lengths that are powers of two
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -29,30 +31,42 @@ SEPARATORS = re.compile("[\x1c-\x1f]")
 #: Texts without these have the same IDs in lower case: marks that join letters, the sigma of word ends, special tokens.
 CASED = re.compile("[\u0300-\u036f\u1ab0-\u1aff\u1dc0-\u1dff\u20d0-\u20ff\ufe20-\ufe2f\u03a3]|<\\|")
 #: Full stops and commas at a word's end are tokens of their own.
-END_MARKS = re.compile(r"(?<=[^\W_])([.,]+)(?=\s|$)")
+END_MARKS = re.compile(r"(?<=[^\W_])[.,]+\Z")
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
 class WordEncoder(dict):
-    """Token IDs of words as little-endian 32-bit bytes, kept for words seen before, ``most`` of them.
+    """Token IDs of words as little-endian 32-bit bytes, kept for words seen before, about ``most_bytes`` of them.
 
     The tokenizer ignores case and never joins text across white space, so a text's IDs are those of its words.  New
-    words are encoded many to a text, with a private character between them that marks where each one's IDs end.
+    words are encoded many to a text.  Words of letters end where a token with the tokenizer's word ending stands;
+    between others, a private character marks where each one's IDs end.
     """
 
     MARK = "\ue000"
+    #: Bytes that Python takes for an entry beside its characters and IDs.
+    ENTRY = 200
 
-    def __init__(self, tokenizer: str, most: int = 600_000):
+    def __init__(self, tokenizer: str, most_bytes: int = 80_000_000):
         super().__init__()
-        self.tokenizer, self.most = Tokenizer.from_str(tokenizer), most
+        self.tokenizer, self.most_bytes, self.held = Tokenizer.from_str(tokenizer), most_bytes, 0
         self.mark = np.array(self.tokenizer.encode(self.MARK, add_special_tokens=False).ids, np.uint32)
+        ending = json.loads(tokenizer)["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        if ending:
+            self.ends[[i for token, i in vocabulary.items() if token.endswith(ending)]] = True
 
     def texts(self, texts: list[str | None]) -> Iterator[bytes]:
         for at in range(0, len(texts), 256):
             split = [self.words(t or "") for t in texts[at : at + 256]]
-            if len(self) > self.most:
+            if self.held > self.most_bytes:
                 self.clear()
-            self._learn(list({w for words in split for w in words if w not in self}))
+                self.held = 0
+            known = len(self)
+            new = {w for words in split for w in words if w not in self}
+            self._learn(new)
+            self.held += self.ENTRY * (len(self) - known) + 3 * sum(map(len, new))
             yield from (b"".join(map(self.__getitem__, words)) for words in split)
 
     @staticmethod
@@ -60,9 +74,27 @@ class WordEncoder(dict):
         """Parts of a text whose IDs, one after the other, are the text's."""
         if SEPARATORS.search(text):
             return text.split(" ")
-        return text.split() if CASED.search(text) else END_MARKS.sub(r" \1", text.lower()).split()
-
-    def _learn(self, words: list[str]) -> None:
+        cased = "<|" in text if text.isascii() else CASED.search(text)
+        return text.split() if cased else text.lower().split()
+
+    def _learn(self, words: set[str]) -> None:
+        marked = {w: found.start() for w in words if w[-1:] in (".", ",") and is_normalized("NFC", w) and (found := END_MARKS.search(w))}
+        parts = {part for w, at in marked.items() for part in (w[:at], w[at:])}
+        new = [w for w in (words - marked.keys()) | parts if w not in self]
+        letters = [w for w in new if w.isalpha()] if self.ends.any() else []
+        lines = [letters[i : i + 64] for i in range(0, len(letters), 64)]
+        for line, found in zip(lines, self.tokenizer.encode_batch_fast([" ".join(line) for line in lines], add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            ends = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+            if len(ends) == len(line):
+                raw = ids.tobytes()
+                self.update((word, raw[start:end]) for word, start, end in zip(line, [0, *ends], ends))
+        self._learn_marked([w for w in new if w not in self])
+        for word, at in marked.items():
+            self[word] = self[word[:at]] + self[word[at:]]
+
+    def _learn_marked(self, words: list[str]) -> None:
+        """IDs of any words, which the private character keeps apart."""
         plain = [w for w in words if self.MARK not in w] if len(self.mark) else []
         lines = [plain[i : i + 64] for i in range(0, len(plain), 64)]
         joined = [f" {self.MARK} ".join([*line, ""]) for line in lines]
@@ -146,7 +178,7 @@ def layout(lengths: np.ndarray, window: int) -> list[list[tuple[int, int, int]]]
 
 def pack(
     docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text", window: int = 2048, end_id: int = 1,
-    buffer_tokens: int = 1 << 23,
+    buffer_tokens: int = 1 << 21,
 ) -> DataFrame:
     """One row per piece of a document: where it starts there, where it lies in which sequence, and its token ``ids``.
 
