@@ -16,9 +16,10 @@ SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 #: Notices that sites repeat on every page, in lower case.
 NOTICES = (
-    "all rights reserved", "click here", "cookie", "enable javascript", "log in", "privacy policy", "sign up",
-    "subscribe to our", "terms of service", "terms of use",
+    "all rights reserved", "click here", "cookie policy", "cookie settings", "enable javascript", "log in",
+    "privacy policy", "sign up", "subscribe to our", "terms of service", "terms of use", "uses cookies",
 )
+NOTICE = r"\b(?:" + "|".join(NOTICES) + r")\b"
 
 
 def _without(text: Column, characters: str) -> Column:
@@ -43,8 +44,8 @@ def bad_line(line: Column) -> Column:
     """Whether a line fails a rule.
 
     Punctuation: over a tenth symbols, or a mark like ``!!`` for every third word.  Navigation: a separator such as
-    ``|`` for every third word, or one or two words without an end mark.  Boilerplate: a known notice in a line of up
-    to 30 words.
+    ``|`` for every third word, or one or two words without an end mark.  Boilerplate: known notices, as whole words,
+    make up a fifth of a line of up to 30 words; prose that mentions one in passing stays.
     """
     n = F.regexp_count(line, F.lit("[^\\x20\\x09-\\x0D]+"))
     return (
@@ -52,7 +53,8 @@ def bad_line(line: Column) -> Column:
         | ((F.regexp_count(line, F.lit("[!?]{2,}")) >= 2) & (3 * F.regexp_count(line, F.lit("[!?]{2,}")) >= n))
         | ((_count(line, "|»›•·") >= 2) & (3 * _count(line, "|»›•·") >= n))
         | (~_more_words(line, 2) & ~line.rlike("[.!?…:;\"”»)]\\s*$"))
-        | (~_more_words(line, 30) & reduce(Column.__or__, (F.lower(line).contains(x) for x in NOTICES)))
+        | (~_more_words(line, 30) & reduce(Column.__or__, (F.lower(line).contains(x) for x in NOTICES))
+           & (5 * F.length(F.regexp_replace(F.lower(line), NOTICE, "")) <= 4 * F.length(line)))
     )
 
 
@@ -86,10 +88,12 @@ def clean(docs: DataFrame, text: str = "text", most_lost: float = 0.5, into: str
     docs = docs.withColumn(into, F.struct(*(col(c).alias(c) for c in FIGURES), F.when(col("runs").isNull(), 0).otherwise(covered).cast("long").alias("n_repeat_words")))
     failed = (col("n_words") < 50) | (100 * col("n_repeat_words") > 50 * col("n_words"))
     lost = col("word_chars") - F.length(_without(col("text"), SPACE))
-    return docs.withColumn(into, F.struct(
+    verdict = F.struct(
         *(col(c).alias(c) for c in FIGURES), col("n_repeat_words").alias("n_repeat_words"), failed.alias("base_failed"),
         (~failed & (lost <= most_lost * col("word_chars"))).alias("kept"),
-    ))
+    )
+    # Filters stop at the explode; moved below it, they would work out every step anew for each use of its column.
+    return docs.withColumn(into, F.explode(F.array(verdict)))
 
 
 FIGURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "text")
