@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from fleetpulse.llm import decontamination, language, near_duplicates, packing, toxicity
 from fleetpulse.llm.common import free_name, stored, table
 
+#: From this score on, a document is marked as toxic.
+TOXIC = 0.3
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages that ``docs`` names; texts without letters or far from all profiles go."""
@@ -19,10 +22,10 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are likelier ordinary than toxic."""
+    """Documents that aren't marked as toxic; null and empty texts stay if ordinary ones do."""
     name = free_name(docs, "toxicity")
     model = toxicity.learn(toxicity.labelled_sample(docs, table(spark, sf_dir, "labels")))
-    return toxicity.score(docs, model, into=name).where(F.col(name) < 0.5).drop(name)
+    return toxicity.score(docs, model, into=name).where(F.col(name) < TOXIC).drop(name)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,13 +41,16 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def unseen_by_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
+    """Documents that hold no passage of the benchmark; null and empty texts hold none."""
     found = decontamination.contaminated(docs, table(spark, sf_dir, "benchmark"))
     return docs.join(stored(found.select("doc_id").distinct(), "pipeline-leaks"), "doc_id", "left_anti").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of training sequences with their token IDs; TOKENIZER_DIR names the folder of the tokenizer."""
+    """Pieces of training sequences with their token IDs; TOKENIZER_DIR names the folder of the tokenizer.
+
+    A null or empty text is packed as its end token.
+    """
     return packing.pack(docs, packing.tokenizer_text(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
 
 
