@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,3 +41,13 @@ def small_batches(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[
     for batch in batches:
         for at in range(0, len(batch), rows):
             yield batch.iloc[at : at + rows]
+
+
+def give_back() -> None:
+    """Return memory that Python has freed to the system.
+
+    Python workers live on from stage to stage, and would otherwise keep what the largest of them took.
+    """
+    pa.default_memory_pool().release_unused()
+    if hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetpulse.llm.common import table
+from fleetpulse.llm.common import give_back, table
 
 #: str.split takes these for white space, the tokenizer doesn't.
 SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -190,6 +190,7 @@ def pack(
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         end, held, names, size = np.array([end_id], "<u4").tobytes(), [], [], 0
         number = TaskContext.get().partitionId() << 40
+        give_back()
 
         def flush() -> pd.DataFrame:
             nonlocal number
@@ -213,6 +214,8 @@ def pack(
                     held, names, size = [], [], 0
         if held:
             yield flush()
+        batch = held = names = None
+        give_back()
 
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInPandas(packed, PIECES)
 
