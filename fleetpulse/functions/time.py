@@ -37,3 +37,14 @@ def format_ts(ts: Column) -> Column:
     do not exist in that zone (a spring-forward hour).
     """
     return F.substring(ts.cast("timestamp_ntz").cast("string"), 1, 19)
+
+
+def micros_ntz(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a zoneless timestamp."""
+    since = (ts - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).cast("interval second")
+    return (since.cast("decimal(18,6)") * 1_000_000).cast("long")
+
+
+def utc_hour(ts: Column) -> Column:
+    """Start of the UTC clock hour of a timestamp, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)

@@ -191,3 +191,14 @@ SELECT taxi_id, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS pings,
        arg_max(ts, seq) AS last_ts, max(center_km) AS max_center_km, any_value(end_seq) > max(seq) AS returned
 FROM r WHERE zone = 'violation' GROUP BY taxi_id, run
 """
+
+TRAFFIC_SPEEDS_SQL = TRAJECTORY_CTE + """, speeds AS (
+    SELECT CAST(floor(latitude * 100) AS BIGINT) AS cell_lat, CAST(floor(longitude * 100) AS BIGINT) AS cell_lon,
+           CAST(hour(ts) AS INTEGER) AS hour, taxi_id, speed_kmh
+    FROM traj WHERE leg_status = 'ok'
+), usual AS (
+    SELECT cell_lat, cell_lon, median(speed_kmh) AS usual_kmh FROM speeds GROUP BY ALL
+)
+SELECT cell_lat, cell_lon, hour, count(*) AS legs, count(DISTINCT taxi_id) AS taxis, median(speed_kmh) AS median_kmh, usual_kmh
+FROM speeds JOIN usual USING (cell_lat, cell_lon) GROUP BY cell_lat, cell_lon, hour, usual_kmh
+"""

@@ -98,20 +98,25 @@ def rejected_messages(decoded: DataFrame) -> DataFrame:
     return decoded.filter(~F.col("accepted")).select("partition", "offset", "key", "value")
 
 
+def messages_with_copies(messages: DataFrame) -> DataFrame:
+    """Messages whose key and value share their hash with another message's.
+
+    Counting by hash first leaves only these to be compared by their bytes.
+    """
+    hashed = messages.withColumn("_hash", F.xxhash64("key", "value"))
+    repeated = hashed.groupBy("_hash").count().filter("count > 1").select("_hash")
+    return hashed.join(repeated, "_hash", "left_semi").drop("_hash")
+
+
 def retried_messages(messages: DataFrame) -> DataFrame:
     """Producer retries: groups of messages with identical key and value bytes.
 
     Null keys group together, as do null values.  ``first_partition`` and
     ``first_offset`` name the copy with the earliest log time, then lowest
     partition and offset.
-
-    Messages are counted by hash first, so that only the bytes of repeated
-    ones are grouped.
     """
     order = F.struct("timestamp", "partition", "offset")
-    hashed = messages.withColumn("_hash", F.xxhash64("key", "value"))
-    repeated = hashed.groupBy("_hash").count().filter("count > 1").select("_hash")
-    groups = hashed.join(repeated, "_hash", "left_semi").groupBy("key", "value").agg(
+    groups = messages_with_copies(messages).groupBy("key", "value").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min_by(F.struct("partition", "offset"), order).alias("first"),
     )

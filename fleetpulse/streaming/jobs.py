@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -122,6 +122,10 @@ def log_trajectory(out: str, cfg: FleetConfig = DEFAULT, with_feed: bool = True)
     return LiveTrajectory(out, cfg, LOG_ORDER, "seq.log_us", with_feed)
 
 
+def _log_order() -> Column:
+    return F.struct(F.unix_micros("log_time").alias("log_us"), "partition", "offset")
+
+
 def monitor_messages(
     stream: DataFrame,
     out: str,
@@ -141,8 +145,7 @@ def monitor_messages(
     live = log_trajectory(out, cfg, with_feed=store is not None)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        order = F.struct(F.unix_micros("log_time").alias("log_us"), "partition", "offset")
-        live(_ingest(batch, batch_id, f"{out}/ingest").withColumn("seq", order), batch_id)
+        live(_ingest(batch, batch_id, f"{out}/ingest").withColumn("seq", _log_order()), batch_id)
         if store is not None:
             update_store(batch.sparkSession, live, store, batch_id)
 
@@ -157,6 +160,38 @@ def update_store(spark: SparkSession, live: LiveTrajectory, store: RedisStore |
     store.apply(changes, live.feed.length(spark, batch_id), batch_id)
 
 
+def watch_silences(stream: DataFrame, out: str, checkpoint: str, cfg: FleetConfig = DEFAULT, available_now: bool = True) -> StreamingQuery:
+    """Follow the location log for :func:`silent_vehicles`, which can be asked after every batch."""
+    live = log_trajectory(out, cfg, with_feed=False)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        overwrite(batch.agg(F.max("timestamp").alias("newest")), f"{out}/clock/batch_id={batch_id}")
+        live(_ingest(batch, batch_id, f"{out}/ingest").withColumn("seq", _log_order()), batch_id)
+
+    return _start(stream, write, checkpoint, available_now)
+
+
+def silent_vehicles(spark: SparkSession, out: str, minutes: float = 30.0, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Silences of more than ``minutes`` up to now: since when and where, and when the vehicle reported again.
+
+    ``resumed_at`` is null while a silence lasts; "now" is the newest log time
+    of any message, readable or not.  Messages that come late from a slow
+    partition take their place, so a silence that they disprove is gone.
+    """
+    live, limit = log_trajectory(out, cfg, with_feed=False), int(minutes * 60_000_000)
+    clock = read_batches(spark, f"{out}/clock", spark.createDataFrame([], "newest timestamp, batch_id long").schema)
+    now = clock.filter(F.col("batch_id") <= live.last(spark)).agg(F.unix_micros(F.max("newest"))).first()[0]
+    time = lambda us, name: F.timestamp_micros(us).alias(name)
+    ended = live.rows(spark, "enriched").filter(F.col("seq.log_us") - F.col("prev_seq.log_us") > limit).select(
+        "taxi_id", time("prev_seq.log_us", "silent_since"), F.col("prev_longitude").alias("last_longitude"),
+        F.col("prev_latitude").alias("last_latitude"), time("seq.log_us", "resumed_at"),
+    )
+    lasting = live.state(spark).filter(F.lit(now) - F.col("last_seq.log_us") > limit).select(
+        "taxi_id", time("last_seq.log_us", "silent_since"), "last_longitude", "last_latitude", F.lit(None).cast("timestamp")
+    )
+    return ended.union(lasting)
+
+
 def guard_replays(stream: DataFrame, out: str, checkpoint: str, cfg: FleetConfig = DEFAULT, available_now: bool = True) -> StreamingQuery:
     """Follow deliveries that can be late or repeated; the first delivery of a report is the one that counts.
 
@@ -345,6 +380,14 @@ def stream_store_export(spark: SparkSession, tables: str) -> DataFrame:
     return entries.withColumn("number", F.when(~worded, F.col("value").try_cast("double")))
 
 
+def stream_silent_vehicles(spark: SparkSession, tables: str) -> DataFrame:
+    """Every silence of a vehicle in the location log, those that still last included."""
+    out = new_run_dir(spark, "stream_silent_vehicles")
+    stream = stored_table_stream(spark, tables, "location_messages.parquet", MESSAGES)
+    _run(watch_silences(stream, f"{out}/views", f"{out}/checkpoint"))
+    return silent_vehicles(spark, f"{out}/views")
+
+
 TRACK_PINGS_SCHEMA = (
     "taxi_id string, seq long, ts timestamp_ntz, longitude double, latitude double, path string, line_no long"
 )
