@@ -45,6 +45,23 @@ def dedupe_pings(pings: DataFrame) -> DataFrame:
     return pings.select(*PING_COLUMNS).dropDuplicates(["taxi_id", "seq"])
 
 
+def number_pings(pings: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """One row per report, numbered by ``seq`` within its vehicle.
+
+    ``number`` counts from 1 within each ``(taxi_id, _chunk)``; a vehicle has
+    one chunk, or several in the order of ``seq`` if it is busy.  Collapsing
+    copies and numbering take a single shuffle of the pings.
+    """
+    base = pings.select(*PING_COLUMNS)
+    plan = plan_chunks(base, ["taxi_id"], F.col("seq"), cfg, unique_position=True)
+    # Reports without a seq come first, as they do within a chunk.
+    chunked = plan.apply(base).withColumn(CHUNK, F.coalesce(CHUNK, F.lit(-(2**63))))
+    w = Window.partitionBy("taxi_id", CHUNK).orderBy("seq")
+    copy = (F.row_number().over(w) > 1) & F.lag("seq").over(w).eqNullSafe(F.col("seq"))
+    numbered = chunked.select(*PING_COLUMNS, CHUNK, F.dense_rank().over(w).cast("long").alias("number"), copy.alias("_copy"))
+    return numbered.filter(~F.col("_copy")).drop("_copy")
+
+
 def with_legs(df: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
     """Add the leg measures of each row against ``prev_seq, prev_ts, prev_longitude, prev_latitude``.
 

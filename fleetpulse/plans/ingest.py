@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.config import DEFAULT, FleetConfig
+from fleetpulse.operators.chunks import CHUNK
 from fleetpulse.plans.batch import messages_of, pings_of, track_files_of
-from fleetpulse.operators.trajectory import dedupe_pings
+from fleetpulse.operators.trajectory import number_pings
 from fleetpulse.sinks.log import TableLog
 from fleetpulse.sources import messages as msg
 from fleetpulse.sources import tracks
@@ -54,8 +55,10 @@ def ingest_location_log(spark: SparkSession, tables: str) -> DataFrame:
 def publish_messages(spark: SparkSession, tables: str, partitions: int = 8) -> DataFrame:
     """Export distinct pings as keyed JSON messages to a log table."""
     out = new_run_dir(spark, "publish_messages")
-    encoded = overwrite(msg.encode_messages(dedupe_pings(pings_of(spark, tables))), f"{out}/messages")
-    return TableLog(f"{out}/log", partitions=partitions).publish(encoded)
+    # Typed rows take a fraction of the room of their messages, so those are only made on the way into the log.
+    numbered = overwrite(number_pings(pings_of(spark, tables)), f"{out}/pings")
+    encoded = msg.encode_messages(numbered, CHUNK, "number")
+    return TableLog(f"{out}/log", partitions=partitions).publish(encoded, numbered=True)
 
 
 def replay_tracks_to_log(spark: SparkSession, tables: str, partitions: int = 8) -> DataFrame:

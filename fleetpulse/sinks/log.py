@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.config import DEFAULT, FleetConfig
-from fleetpulse.operators.chunks import ranked
+from fleetpulse.operators.chunks import CHUNK, ranked
 from fleetpulse.storage import overwrite
 
 
@@ -27,29 +27,36 @@ def log_partition(key_col: str, partitions: int):
     return F.pmod(F.xxhash64(F.col(key_col)), F.lit(partitions)).cast("int")
 
 
-def assign_offsets(messages: DataFrame, partitions: int, dense_seq: bool = False, cfg: FleetConfig = DEFAULT) -> DataFrame:
+def assign_offsets(
+    messages: DataFrame, partitions: int, dense_seq: bool = False, cfg: FleetConfig = DEFAULT, numbered: bool = False
+) -> DataFrame:
     """Add ``partition`` and ``offset`` to ``taxi_id, seq, key, value`` rows.
 
     ``offset`` is the message's position in its partition when vehicles are
     laid out one after another (by ``taxi_id``) and each vehicle's messages in
     ``seq`` order.  It is the vehicle's base (a running count over the small
     per-vehicle table) plus its rank within the vehicle, computed per chunk
-    for busy vehicles.  ``dense_seq`` says that ``seq`` already runs 1..n.
+    for busy vehicles.  ``dense_seq`` says that ``seq`` already runs 1..n, and
+    ``numbered`` that the messages bring the ``_chunk`` and ``number`` of
+    :func:`fleetpulse.operators.trajectory.number_pings`; neither ranks anew.
     """
+    keys = ["taxi_id", CHUNK] if numbered else ["taxi_id"]
     parted = messages.withColumn("partition", log_partition("taxi_id", partitions))
     # Per-vehicle message counts do not depend on the ranks, so they come
     # straight from the messages (a partial aggregate).
-    counts = parted.groupBy("partition", "taxi_id").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("partition").orderBy("taxi_id").rowsBetween(Window.unboundedPreceding, -1)
-    bases = counts.select("taxi_id", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
+    counts = parted.groupBy("partition", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("partition").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    bases = counts.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
     vehicles = counts.count()
-    if dense_seq:
+    if numbered:
+        parted = parted.withColumnRenamed("number", "_r")
+    elif dense_seq:
         parted = parted.withColumn("_r", F.col("seq"))
     else:
         parted = ranked(parted, ["taxi_id"], [F.col("seq")], name="_r", cfg=cfg)
     if vehicles <= cfg.max_broadcast_rows:
         bases = F.broadcast(bases)
-    out = parted.join(bases, "taxi_id")
+    out = parted.join(bases, keys)
     return out.withColumn("offset", (F.col("_base") + F.col("_r") - 1).cast("long")).drop("_r", "_base")
 
 
@@ -61,13 +68,15 @@ class TableLog:
     topic: str = DEFAULT.topic
     partitions: int = 8
 
-    def publish(self, messages: DataFrame, dense_seq: bool = False, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    def publish(
+        self, messages: DataFrame, dense_seq: bool = False, cfg: FleetConfig = DEFAULT, numbered: bool = False
+    ) -> DataFrame:
         """Write every message, then return them with their partition and offset.
 
         The write is one Spark job that commits atomically; success is only
         reported after every task's output is committed.
         """
-        placed = assign_offsets(messages, self.partitions, dense_seq, cfg)
+        placed = assign_offsets(messages, self.partitions, dense_seq, cfg, numbered)
         rows = placed.select(
             "taxi_id",
             "seq",

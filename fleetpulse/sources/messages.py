@@ -142,11 +142,12 @@ def message_value(ts: Column, longitude: Column, latitude: Column, taxi_id: Colu
     return F.encode(payload, "UTF-8")
 
 
-def encode_messages(pings: DataFrame) -> DataFrame:
-    """``taxi_id, seq, key, value``: each ping as a keyed JSON message."""
+def encode_messages(pings: DataFrame, *kept: str) -> DataFrame:
+    """``taxi_id, seq, key, value``: each ping as a keyed JSON message; columns ``kept`` stay beside it."""
     return pings.select(
         "taxi_id",
         "seq",
         F.encode(F.col("taxi_id"), "UTF-8").alias("key"),
         message_value(F.col("ts"), F.col("longitude"), F.col("latitude"), F.col("taxi_id")).alias("value"),
+        *kept,
     )

@@ -28,6 +28,21 @@ def test_publishing_removes_repeated_reports_once(spark, odd, monkeypatch):
     assert sum("pings.parquet" in plan for plan in plans) == 1
 
 
+def test_publishing_shuffles_and_stages_typed_rows_not_their_messages(spark, odd, monkeypatch):
+    written = []
+
+    def noted(df, *args):
+        written.append((df.columns, _plan(df)))
+        return overwrite(df, *args)
+
+    monkeypatch.setattr(ingest, "overwrite", noted)
+    monkeypatch.setattr(log, "overwrite", noted)
+    ingest.publish_messages(spark, odd)
+    assert ["value" in columns for columns, _ in written] == [False, True]
+    assert written[0][1].count("Exchange hashpartitioning") == 1
+    assert "to_json" not in written[0][1]
+
+
 def test_each_round_reads_only_its_own_pings(spark, odd, scratch, monkeypatch):
     plans, trajectory = [], monitor.trajectory
     monkeypatch.setattr(monitor, "trajectory", lambda part, *args: (plans.append(_plan(part)), trajectory(part, *args))[1])

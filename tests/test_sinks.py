@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from fleetpulse.config import FleetConfig
 from fleetpulse.operators import alerts, views
-from fleetpulse.operators.chunks import ranked
-from fleetpulse.operators.trajectory import dedupe_pings, trajectory
+from fleetpulse.operators.chunks import CHUNK, ranked
+from fleetpulse.operators.trajectory import dedupe_pings, number_pings, trajectory
 from fleetpulse.sinks.log import TableLog
 from fleetpulse.sinks.serving import NOTIFICATIONS, RedisStore, TableStore, export_entries, store_entries
 from fleetpulse.sources.messages import encode_messages
@@ -48,6 +48,15 @@ def test_log_offsets_rise_with_seq_per_vehicle(spark, odd, scratch):
     assert dense.filter("lo <> 0 OR hi <> n - 1").count() == 0
 
 
+def test_numbered_reports_get_the_offsets_that_ranked_messages_get(spark, odd, scratch):
+    pings, columns = read_pings(spark, f"{odd}/pings.parquet"), ["taxi_id", "seq", "partition", "offset"]
+    ranked_log = TableLog(f"{scratch}/ranked", partitions=4).publish(encode_messages(dedupe_pings(pings)))
+    for rows in (2_000_000, 100):
+        messages = encode_messages(number_pings(pings, FleetConfig(chunk_rows=rows)), CHUNK, "number")
+        log = TableLog(f"{scratch}/numbered-{rows}", partitions=4).publish(messages, numbered=True)
+        assert sorted(log.select(*columns).collect()) == sorted(ranked_log.select(*columns).collect())
+
+
 def test_store_entries_and_export(spark, scratch):
     from tests.fixtures import trajectory_pings
 
