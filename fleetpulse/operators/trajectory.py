@@ -135,7 +135,11 @@ def _carry(summary: DataFrame, cfg: FleetConfig) -> DataFrame:
 
 
 def trajectory(
-    pings: DataFrame, cfg: FleetConfig = DEFAULT, state: DataFrame | None = None, position: str | None = None
+    pings: DataFrame,
+    cfg: FleetConfig = DEFAULT,
+    state: DataFrame | None = None,
+    position: str | None = None,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """The full per-ping trajectory table.
 
@@ -151,12 +155,23 @@ def trajectory(
     raw_speed_kmh, leg_status, speed_kmh, avg_speed_kmh, speed_samples,
     speed_sum, exact_km, total_km, center_km, zone``.  ``speed_sum`` and
     ``exact_km`` are the exact running sums that a later round continues.
+
+    ``bucket``, an expression of ``taxi_id``, makes the one shuffle lay the
+    rows out by it: they come with a column ``bucket``, each task holding few
+    buckets in order, ready to be stored by bucket.  It needs ``state`` unset.
     """
+    if bucket is not None and state is not None:
+        raise ValueError("rows that continue a state can't be laid out by bucket")
     # A report without a vehicle ID cannot form legs.
     base = pings.select(*PING_COLUMNS).filter(F.col("taxi_id").isNotNull())
     plan = plan_chunks(base, ["taxi_id"], F.col(position or "seq"), cfg, unique_position=position is None)
-    chunked = plan.apply(base)
-    w = Window.partitionBy("taxi_id", CHUNK).orderBy("seq")
+    chunked, keys = plan.apply(base), ["taxi_id", CHUNK]
+    if bucket is not None:
+        keys = ["bucket", *keys]
+        chunked = chunked.withColumn("bucket", bucket)
+        # A constant chunk is no key to the optimizer, which would then shuffle again.
+        chunked = chunked.repartitionByRange(*(keys if plan.split else keys[:-1]))
+    w = Window.partitionBy(*keys).orderBy("seq")
     lagged = chunked.select(
         "*", *[F.lag(c).over(w).alias("_p_" + c) for c in ("seq", "ts", "longitude", "latitude")]
     )
@@ -192,7 +207,7 @@ def trajectory(
         inner = with_legs(distinct.withColumns(named_prev), cfg)
         if state is None:
             inner = inner.filter(F.col(HOT))
-        summary = inner.groupBy("taxi_id", CHUNK).agg(
+        summary = inner.groupBy(*keys).agg(
             F.min_by(F.struct("seq", "ts", "longitude", "latitude"), F.col("seq")).alias("_first"),
             F.max_by(F.struct("seq", "ts", "longitude", "latitude"), F.col("seq")).alias("_last"),
             _exact(F.sum(_exact(F.col("leg_km")))).alias("_km"),
@@ -238,7 +253,7 @@ def trajectory(
     # sum over a chunk continues exactly where the previous chunk stopped.
     chunk_first = F.col("_p_seq").isNull()
     ok = F.col("leg_status") == OK
-    run = Window.partitionBy("taxi_id", CHUNK).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    run = Window.partitionBy(*keys).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     zero = _exact(F.lit(0))
     km_term = _exact(F.coalesce(_exact(F.col("leg_km")), zero) + F.when(chunk_first, F.coalesce(F.col("_base_km"), zero)).otherwise(zero))
     n_term = F.when(ok, 1).otherwise(0) + F.when(chunk_first, F.coalesce(F.col("_base_n"), F.lit(0))).otherwise(0)
@@ -253,10 +268,10 @@ def trajectory(
             "speed_sum": _exact(F.sum(sum_term).over(run)),
         }
     )
-    return _finish(out, ok, cfg)
+    return _finish(out, ok, cfg, [] if bucket is None else ["bucket"])
 
 
-def _finish(out: DataFrame, ok: Column, cfg: FleetConfig) -> DataFrame:
+def _finish(out: DataFrame, ok: Column, cfg: FleetConfig, kept: list[str]) -> DataFrame:
     cols = [
         *PING_COLUMNS,
         "prev_seq",
@@ -273,6 +288,7 @@ def _finish(out: DataFrame, ok: Column, cfg: FleetConfig) -> DataFrame:
         "speed_sum",
         "exact_km",
         F.col("exact_km").cast("double").alias("total_km"),
+        *kept,
     ]
     return with_zone(out.select(*cols), cfg)
 

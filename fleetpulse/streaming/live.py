@@ -63,7 +63,9 @@ class LiveTrajectory:
         last = self.last(spark, batch_id)
         if last >= 0:
             pings, state, withdrawn = self._with_state(pings, batch_id)
-        rows = self._store_rows(trajectory(pings, self.cfg, state, self.position), batch_id)
+        # Without a state to join, the pass itself can lay its rows out as they are stored.
+        bucket = self._bucket() if state is None else None
+        rows = self._store_rows(trajectory(pings, self.cfg, state, self.position, bucket), batch_id)
         found = self._store(alerts.alert_messages(rows, self.cfg), "alerts", batch_id)
         self._store(alerts.labelled(found), "alert_log", batch_id)
         if self.feed is not None:
@@ -87,8 +89,9 @@ class LiveTrajectory:
 
     def _store_rows(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Trajectory rows in one folder for each bucket, sorted by vehicle; Spark splits a bucket that is too large."""
-        rows = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
-        rows = rows.sortWithinPartitions("bucket", "taxi_id", "seq")
+        if "bucket" not in rows.columns:
+            rows = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+            rows = rows.sortWithinPartitions("bucket", "taxi_id", "seq")
         return overwrite(rows, f"{self.out}/enriched/batch_id={batch_id}", ["bucket"]).drop("bucket")
 
     def _with_state(self, pings: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame, DataFrame | None]:

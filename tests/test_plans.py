@@ -1,9 +1,12 @@
 """What the jobs' plans promise: how often they read their input and remove repeated reports."""
 
+import pytest
+
 from fleetpulse.plans import batch, ingest, monitor
 from fleetpulse.plans.batch import pings_of
 from fleetpulse.sinks import log
 from fleetpulse.storage import overwrite
+from fleetpulse.streaming import jobs, live
 
 
 def _plan(df) -> str:
@@ -49,3 +52,17 @@ def test_each_round_reads_only_its_own_pings(spark, odd, scratch, monkeypatch):
     pings = pings_of(spark, odd)
     monitor.enrich_in_rounds(pings, monitor.seq_bounds(pings, 3), f"{scratch}/rounds")
     assert len(plans) == 3 and all("PartitionFilters: [isnotnull(round" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("job", [jobs.stream_trajectory])
+def test_a_first_batch_is_shuffled_once_on_its_way_into_the_buckets(spark, odd, monkeypatch, job):
+    plans = []
+
+    def noted(df, path, *args):
+        if "/enriched/" in path:
+            plans.append(_plan(df))
+        return overwrite(df, path, *args)
+
+    monkeypatch.setattr(live, "overwrite", noted)
+    job(spark, odd)
+    assert [plan.count("Exchange") for plan in plans] == [1]
