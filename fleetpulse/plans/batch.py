@@ -44,6 +44,16 @@ def _traj(spark: SparkSession, tables: str, cfg: FleetConfig = DEFAULT) -> DataF
     return trajectory(pings_of(spark, tables), cfg)
 
 
+def _speeds(spark: SparkSession, tables: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Every ping with its leg's measures, for queries that filter by them.
+
+    Spark moves a filter below plain columns and works out the distance again
+    for each mention of it; it can't do so with the output of ``inline``.
+    """
+    leg = F.struct("elapsed_s", "leg_km", "raw_speed_kmh", "leg_status", "speed_kmh")
+    return _traj(spark, tables, cfg).select("taxi_id", "seq", "ts", F.inline(F.array(leg)))
+
+
 def _zoned(spark: SparkSession, tables: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
     """Distinct pings with centre distance and zone; needs no ordered pass."""
     return with_zone(_dedupe(pings_of(spark, tables)), cfg)
@@ -94,16 +104,16 @@ def forward_legs(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def plausible_speeds(spark: SparkSession, tables: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
-    t = _traj(spark, tables, cfg)
+    t = _speeds(spark, tables, cfg)
     return t.filter(F.col("leg_status") == OK).select("taxi_id", "seq", "raw_speed_kmh")
 
 
 def speed(spark: SparkSession, tables: str) -> DataFrame:
-    return _traj(spark, tables).filter(F.col("leg_status") == OK).select("taxi_id", "seq", "ts", "speed_kmh")
+    return _speeds(spark, tables).filter(F.col("leg_status") == OK).select("taxi_id", "seq", "ts", "speed_kmh")
 
 
 def rejected_legs(spark: SparkSession, tables: str) -> DataFrame:
-    t = _traj(spark, tables)
+    t = _speeds(spark, tables)
     return t.filter(F.col("leg_status").isin("non_increasing_time", "implausible_speed")).select(
         "taxi_id", "seq", "leg_status", "elapsed_s", "leg_km", "raw_speed_kmh"
     )
@@ -127,7 +137,7 @@ def enriched_pings(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def speeding_events(spark: SparkSession, tables: str) -> DataFrame:
-    return alerts.speeding_events(_traj(spark, tables))
+    return alerts.speeding_events(_speeds(spark, tables))
 
 
 def area_warnings(spark: SparkSession, tables: str) -> DataFrame:

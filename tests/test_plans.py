@@ -66,3 +66,8 @@ def test_a_first_batch_is_shuffled_once_on_its_way_into_the_buckets(spark, odd,
     monkeypatch.setattr(live, "overwrite", noted)
     job(spark, odd)
     assert [plan.count("Exchange") for plan in plans] == [1]
+
+
+@pytest.mark.parametrize("job", [batch.plausible_speeds, batch.speed, batch.rejected_legs, batch.speeding_events])
+def test_filters_by_speed_work_out_each_distance_once(spark, odd, job):
+    assert not [line for line in _plan(job(spark, odd)).splitlines() if "Filter" in line and "ATAN2" in line]
