@@ -54,7 +54,7 @@ def test_each_round_reads_only_its_own_pings(spark, odd, scratch, monkeypatch):
     assert len(plans) == 3 and all("PartitionFilters: [isnotnull(round" in plan for plan in plans)
 
 
-@pytest.mark.parametrize("job", [jobs.stream_trajectory])
+@pytest.mark.parametrize("job", [jobs.stream_trajectory, jobs.stream_alerts])
 def test_a_first_batch_is_shuffled_once_on_its_way_into_the_buckets(spark, odd, monkeypatch, job):
     plans = []
 
