@@ -74,13 +74,31 @@ def with_legs(df: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
         haversine_km(F.col("prev_latitude"), F.col("prev_longitude"), F.col("latitude"), F.col("longitude"), cfg.earth_radius_km),
     )
     out = df.withColumns({"elapsed_s": elapsed, "leg_km": leg_km})
-    out = out.withColumn("raw_speed_kmh", F.when(F.col("elapsed_s") > 0, F.col("leg_km") / (F.col("elapsed_s") / F.lit(3600.0))))
+    out = out.withColumn("raw_speed_kmh", _raw_speed())
     out = out.withColumn(
         "leg_status", leg_status_of(F.col("prev_seq"), F.col("elapsed_s"), F.col("raw_speed_kmh"), cfg)
     )
     return out.withColumn("speed_kmh", F.when(F.col("leg_status") == OK, F.col("raw_speed_kmh")))
 
 
+def _raw_speed() -> Column:
+    return F.when(F.col("elapsed_s") > 0, F.col("leg_km") / (F.col("elapsed_s") / F.lit(3600.0)))
+
+
+def _avg_speed() -> Column:
+    return F.when(F.col("leg_status") == OK, F.col("speed_sum").cast("double") / F.col("speed_samples"))
+
+
+#: Columns that :func:`with_derived` works out from the others, so that stored trajectories can leave them out.
+DERIVED = ("raw_speed_kmh", "speed_kmh", "avg_speed_kmh", "total_km")
+
+
+def with_derived(rows: DataFrame) -> DataFrame:
+    """Trajectory rows stored without the columns :data:`DERIVED`, with these added: exactly the values of the pass."""
+    out = rows.withColumns({"raw_speed_kmh": _raw_speed(), "avg_speed_kmh": _avg_speed(), "total_km": F.col("exact_km").cast("double")})
+    return out.withColumn("speed_kmh", F.when(F.col("leg_status") == OK, F.col("raw_speed_kmh")))
+
+
 def leg_status_of(prev_seq: Column, elapsed_s: Column, raw_speed: Column, cfg: FleetConfig = DEFAULT) -> Column:
     """'first', 'non_increasing_time', 'implausible_speed' or 'ok'; both ends of 0..cap are ok."""
     return (
@@ -268,10 +286,10 @@ def trajectory(
             "speed_sum": _exact(F.sum(sum_term).over(run)),
         }
     )
-    return _finish(out, ok, cfg, [] if bucket is None else ["bucket"])
+    return _finish(out, cfg, [] if bucket is None else ["bucket"])
 
 
-def _finish(out: DataFrame, ok: Column, cfg: FleetConfig, kept: list[str]) -> DataFrame:
+def _finish(out: DataFrame, cfg: FleetConfig, kept: list[str]) -> DataFrame:
     cols = [
         *PING_COLUMNS,
         "prev_seq",
@@ -283,7 +301,7 @@ def _finish(out: DataFrame, ok: Column, cfg: FleetConfig, kept: list[str]) -> Da
         "raw_speed_kmh",
         "leg_status",
         "speed_kmh",
-        F.when(ok, F.col("speed_sum").cast("double") / F.col("speed_samples")).alias("avg_speed_kmh"),
+        _avg_speed().alias("avg_speed_kmh"),
         "speed_samples",
         "speed_sum",
         "exact_km",

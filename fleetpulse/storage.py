@@ -31,13 +31,16 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/fleetpulse/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None, compression: str | None = None) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``df`` and return the table as read back.
 
     Reading back cuts the lineage, so later steps start from the stored rows
     rather than recomputing them, and a rerun replaces instead of appending.
+    ``compression`` names a Parquet codec other than the session's.
     """
     writer = df.write.mode("overwrite")
+    if compression:
+        writer = writer.option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

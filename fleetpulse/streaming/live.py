@@ -9,7 +9,8 @@ A report can arrive after later ones of its vehicle.  The vehicle's rows from
 that place on are then computed anew with the batch pass, and ``rewrites``
 notes the place: rows of older batches from there on no longer count.
 Trajectory rows are stored by vehicle in a fixed number of buckets, so late and
-repeated reports read the buckets of their vehicles only.
+repeated reports read the buckets of their vehicles only.  Speeds and sums that
+follow from other columns are worked out on reading instead of being stored.
 """
 
 from __future__ import annotations
@@ -19,13 +20,15 @@ from pyspark.sql import functions as F
 
 from fleetpulse.config import DEFAULT, FleetConfig
 from fleetpulse.operators import alerts
-from fleetpulse.operators.trajectory import EXACT, next_state, totals, trajectory
+from fleetpulse.operators.trajectory import DERIVED, EXACT, next_state, totals, trajectory, with_derived
 from fleetpulse.schemas import PING_COLUMNS
 from fleetpulse.storage import VersionRetention, complete_versions, delete_tree, exists, overwrite, version_path
 from fleetpulse.streaming.feed import LiveFeed
 
 #: A message's place in its vehicle's order.
 LOG_ORDER = "struct<log_us:bigint,partition:int,offset:bigint>"
+#: Codec of the live tables, which stay for good: alert texts take about half the space that the default leaves them.
+CODEC = "zstd"
 
 
 class LiveTrajectory:
@@ -47,8 +50,7 @@ class LiveTrajectory:
         self.schemas = {
             "enriched": f"taxi_id string, seq {seq}, ts timestamp_ntz, longitude double, latitude double, prev_seq {seq}, "
             "prev_ts timestamp_ntz, prev_longitude double, prev_latitude double, elapsed_s bigint, leg_km double, "
-            f"raw_speed_kmh double, leg_status string, speed_kmh double, avg_speed_kmh double, {sums}, exact_km {EXACT}, "
-            "total_km double, center_km double, zone string, bucket int",
+            f"leg_status string, {sums}, exact_km {EXACT}, center_km double, zone string, bucket int",
             "alerts": f"taxi_id string, seq {seq}, kind string, measure double, message string",
             "alert_log": f"label string, taxi_id string, seq {seq}, message string",
             "rewrites": f"taxi_id string, from_seq {seq}",
@@ -77,7 +79,7 @@ class LiveTrajectory:
             delete_tree(spark, self.working.pop())
 
     def _store(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
-        return overwrite(df, f"{self.out}/{name}/batch_id={batch_id}")
+        return overwrite(df, f"{self.out}/{name}/batch_id={batch_id}", None, CODEC)
 
     def _hold(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
         """Store a table that only this batch reads; it goes once the batch counts."""
@@ -92,7 +94,8 @@ class LiveTrajectory:
         if "bucket" not in rows.columns:
             rows = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
             rows = rows.sortWithinPartitions("bucket", "taxi_id", "seq")
-        return overwrite(rows, f"{self.out}/enriched/batch_id={batch_id}", ["bucket"]).drop("bucket")
+        stored = overwrite(rows.drop(*DERIVED), f"{self.out}/enriched/batch_id={batch_id}", ["bucket"], CODEC)
+        return with_derived(stored).drop("bucket")
 
     def _with_state(self, pings: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame, DataFrame | None]:
         """Pings to compute, the state before them, and the speeding events that they replace."""
@@ -148,9 +151,9 @@ class LiveTrajectory:
 
     def rows(self, spark: SparkSession, name: str, before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
         """Rows of table ``name`` that count after the newest batch (below ``before``); of ``buckets`` only, if given."""
-        last = self.last(spark, before)
+        last, whole = self.last(spark, before), with_derived if name == "enriched" else lambda stored: stored
         if last < 0:
-            return spark.createDataFrame([], self.schemas[name]).drop("bucket")
+            return whole(spark.createDataFrame([], self.schemas[name]).drop("bucket"))
         rows = self._written(spark, name, last, buckets)
         if exists(spark, f"{self.out}/rewrites"):
             # Of a vehicle's rewrites, only those count from whose place on no later one has written again.
@@ -161,7 +164,7 @@ class LiveTrajectory:
             )
             replaced = F.exists("_later", lambda x: (x["batch_id"] > F.col("batch_id")) & (x["from_seq"] <= F.col("seq")))
             rows = rows.join(later, "taxi_id", "left").filter(~F.coalesce(replaced, F.lit(False))).drop("_later")
-        return rows.drop("batch_id", "bucket")
+        return whole(rows.drop("batch_id", "bucket"))
 
     def speeding_feed(self, spark: SparkSession) -> DataFrame:
         """The speeding feed after the newest batch, newest entry first."""

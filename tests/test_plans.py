@@ -71,3 +71,18 @@ def test_a_first_batch_is_shuffled_once_on_its_way_into_the_buckets(spark, odd,
 @pytest.mark.parametrize("job", [batch.plausible_speeds, batch.speed, batch.rejected_legs, batch.speeding_events])
 def test_filters_by_speed_work_out_each_distance_once(spark, odd, job):
     assert not [line for line in _plan(job(spark, odd)).splitlines() if "Filter" in line and "ATAN2" in line]
+
+
+def test_live_rows_are_stored_without_what_follows_from_other_columns(spark, odd, monkeypatch):
+    stored = []
+
+    def noted(df, path, *args):
+        if "/enriched/" in path:
+            stored.append(df.columns)
+        return overwrite(df, path, *args)
+
+    monkeypatch.setattr(live, "overwrite", noted)
+    found = jobs.stream_trajectory(spark, odd)
+    assert len(stored) == 1 and not set(stored[0]) & {"raw_speed_kmh", "speed_kmh", "avg_speed_kmh", "total_km"}
+    expected = batch.enriched_pings(spark, odd).select(*found.columns)
+    assert found.exceptAll(expected).count() == expected.exceptAll(found).count() == 0
