@@ -27,7 +27,7 @@ from fleetpulse.streaming.feed import LiveFeed
 
 #: A message's place in its vehicle's order.
 LOG_ORDER = "struct<log_us:bigint,partition:int,offset:bigint>"
-#: Codec of the live tables, which stay for good: alert texts take about half the space that the default leaves them.
+#: Codec of the live tables, which stay for good: alerts take under two thirds of the space that they do with the default.
 CODEC = "zstd"
 
 
