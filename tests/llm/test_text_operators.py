@@ -1,8 +1,10 @@
 """Text operators against plain-Python versions, round trips and held-out rows. All texts are made up for the tests."""
 
+import glob
 import os
 import random
 import re
+import tempfile
 from collections import Counter
 
 import numpy as np
@@ -231,6 +233,49 @@ def test_language_models_know_every_word_and_pair(spark):
     assert np.allclose(found, spread)
 
 
+def plain_losses(rows, target_ids, mix=0.7):
+    """Summed target and background losses of each (ID, text, half), counted over the other half."""
+    words = {i: re.findall(r"[^\W_]+", (text or "").lower()) for i, text, _ in rows}
+    half, known = {i: h for i, _, h in rows}, len({w for ws in words.values() for w in ws}) + 1
+    single, before, pairs = Counter(), Counter(), Counter()
+    for i, ws in words.items():
+        for model in ["background"] + ["target"] * (i in target_ids):
+            single.update((model, 1 - half[i], w) for w in [*ws, *[None] * len(ws)])
+            before.update((model, 1 - half[i], b) for b in [None, *ws][: len(ws)])
+            pairs.update((model, 1 - half[i], b, w) for b, w in zip([None, *ws], ws))
+
+    def loss(m, h, b, w):
+        share = (single["background", h, w] + 0.1) / (single["background", h, None] + 0.1 * known)
+        chance = (single[m, h, w] + share * known) / (single[m, h, None] + known)
+        pair = pairs[m, h, b, w] + 10 * pairs["background", h, b, w] / max(before["background", h, b], 1)
+        return -np.log(mix * pair / (before[m, h, b] + 10) + (1 - mix) * chance)
+
+    mean = lambda i, m: np.mean([loss(m, half[i], b, w) for b, w in zip([None, *words[i]], words[i])]) if words[i] else np.nan
+    return np.array([[len(words[i]), mean(i, "target"), mean(i, "background")] for i in words])
+
+
+@pytest.mark.parametrize("block_words", [20, 2_000_000])
+def test_language_models_equal_plain_ones(spark, block_words):
+    rows = docs(spark, [*(prose(i, 30) for i in range(60)), prose(1, 30), None, "", "... !!", "a", "word " * 300])
+    halves = [tuple(x) for x in rows.selectExpr("doc_id", "text", "int(coalesce(xxhash64(text), 0) & 1)").collect()]
+    target = rows.where("doc_id % 3 = 0").select("doc_id")
+    found = language_models.cross_entropy_difference(rows, target.union(target), block_words=block_words).toPandas().sort_values("doc_id")
+    want = plain_losses(halves, set(range(0, len(halves), 3)))
+    assert np.allclose(found[["n_tokens", "target_loss", "background_loss"]].astype(float), want, equal_nan=True)
+    assert np.allclose(found.score, np.nan_to_num(want[:, 1] - want[:, 2]))
+
+
+def test_language_models_take_little_disk(spark):
+    # Nearly all pairs are different.
+    r = np.random.default_rng(1)
+    texts = [" ".join(f"w{k}" for k in r.integers(0, 5000, 2000)) for _ in range(200)]
+    folders = [spark.sparkContext.getConf().get("spark.local.dir") or os.environ.get("SPARK_LOCAL_DIRS") or tempfile.gettempdir(), spark.sparkContext.getCheckpointDir().removeprefix("file:")]
+    files = lambda: {f: os.path.getsize(f) for d in folders for kind in ("blockmgr-*/**/*.data", "**/model-*/*.parquet") for f in glob.glob(f"{d}/{kind}", recursive=True)}
+    rows, old = docs(spark, texts), files()
+    assert len(language_models.cross_entropy_difference(rows, rows.where("doc_id < 60")).collect()) == 200
+    assert sum(size for f, size in files().items() if f not in old) < 18 * 200 * 2000
+
+
 def test_all_good_documents_are_the_target(spark, scratch, monkeypatch):
     docs(spark, [prose(i, 20) for i in range(9)]).write.parquet(f"{scratch}/documents.parquet")
     spark.range(60_000).selectExpr("id AS doc_id", "int(id % 60 != 0) AS quality").write.parquet(f"{scratch}/labels.parquet")
